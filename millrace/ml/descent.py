@@ -1,27 +1,21 @@
 """Fit linear classifiers by full-batch gradient descent with a chosen step size.
 
-``pyspark.ml`` picks its own steps, so it cannot show how step size and iterations affect a model. Here the
-examples are packed once into matrices that stay on the executors. Each iteration is then one pass over
-them, and that pass serves all the models of a sweep at once.
+``pyspark.ml`` picks its own steps, so it cannot show how step size and iterations affect a model. Here an
+iteration is one pass over the examples, and that pass serves all the models of a sweep at once.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from millrace.ml.blocks import ExampleBlocks, packed
 from millrace.ml.linear import LinearModel
-from millrace.operators.materialize import cached
 
 LOSSES = ("logistic", "hinge")
 
-# The gradients of up to this many tasks are fetched as they are; more are first summed by a shuffle.
-MAX_FETCHED_GRADIENTS = 256
-
 
 @dataclass(frozen=True)
 class Descent:
@@ -46,44 +40,20 @@ def fit_by_descent(examples: DataFrame, width: int, settings: Sequence[Descent])
     """Fit one model per entry of ``settings`` to examples with ``width`` features and labels 0 and 1."""
     weights = np.zeros((len(settings), width))
     free = np.array([[s.positions is None or i in s.positions for i in range(width)] for s in settings])
-    with cached(_pack(examples)) as blocks:
-        tasks = blocks.rdd.getNumPartitions()
+    hinge = np.array([s.loss == "hinge" for s in settings])
+    with packed(examples, width) as blocks:
         for t in range(1, max(s.iterations for s in settings) + 1):
             running = [i for i, s in enumerate(settings) if t <= s.iterations]
-            hinge = np.array([settings[i].loss == "hinge" for i in running])
-            for i, gradient in zip(running, _mean_gradients(blocks, tasks, weights[running], hinge)):
+            for i, gradient in zip(running, _loss_gradients(blocks, weights[running], hinge[running])):
                 weights[i] -= settings[i].step / math.sqrt(t) * (gradient + settings[i].l2 * weights[i]) * free[i]
     return [LinearModel(tuple(row.tolist())) for row in weights]
 
 
-def _pack(examples: DataFrame) -> DataFrame:
-    """Blocks of feature rows. Those labelled 0 are negated, as both losses depend only on label times margin."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            features = batch["features"].flatten().to_numpy().reshape(batch.num_rows, -1)
-            signs = np.where(batch["label"].to_numpy() == 1, 1.0, -1.0)
-            yield pa.record_batch({"block": [(features * signs[:, None]).tobytes()]})
-
-    return examples.select("features", "label").mapInArrow(pack, "block binary")
-
-
-def _mean_gradients(blocks: DataFrame, tasks: int, weights: np.ndarray, hinge: np.ndarray) -> np.ndarray:
+def _loss_gradients(blocks: ExampleBlocks, weights: np.ndarray, hinge: np.ndarray) -> np.ndarray:
     """The gradient of the mean loss for each row of ``weights``."""
 
-    def sum_gradients(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gradients, count = np.zeros_like(weights), 0
-        for block in (block for batch in batches for block in batch["block"]):
-            signed = np.frombuffer(block.as_buffer()).reshape(-1, weights.shape[1])
-            margins = weights @ signed.T
-            pull = np.where(hinge[:, None], margins < 1, (1 - np.tanh(margins / 2)) / 2)
-            gradients -= pull @ signed
-            count += len(signed)
-        yield pa.record_batch({"cell": np.arange(gradients.size + 1), "total": np.append(gradients, count)})
-
-    partial = blocks.mapInArrow(sum_gradients, "cell bigint, total double")
-    if tasks > MAX_FETCHED_GRADIENTS:
-        partial = partial.groupBy("cell").agg(F.sum("total").alias("total"))
-    cells = partial.toArrow()
-    totals = np.bincount(cells["cell"].to_numpy(), cells["total"].to_numpy(), weights.size + 1)
-    return totals[:-1].reshape(weights.shape) / max(totals[-1], 1)
+    def block_sum(signed: np.ndarray) -> np.ndarray:
+        margins = weights @ signed.T
+        return -np.where(hinge[:, None], margins < 1, (1 - np.tanh(margins / 2)) / 2) @ signed
+
+    return blocks.mean(block_sum)

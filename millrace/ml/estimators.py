@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from millrace.operators.materialize import cached
 
+# An estimator runs many short jobs, in which a task with few rows costs more to schedule than to run.
+MIN_ROWS_PER_TASK = 25_000
+MIN_TASKS = 4
+
 
 def with_vectors(examples: DataFrame) -> DataFrame:
     """Turn the array ``features`` into the vector type that ``pyspark.ml`` expects."""
@@ -16,7 +20,8 @@ def with_vectors(examples: DataFrame) -> DataFrame:
 def fit(estimator: Estimator, examples: DataFrame) -> Model | None:
     """Fit an estimator, preparing the examples only once for all its passes. ``None`` without examples."""
     with cached(with_vectors(examples.select("label", "features"))) as training:
-        return estimator.fit(training) if training.count() else None
+        rows = training.count()
+        return estimator.fit(training.coalesce(max(MIN_TASKS, rows // MIN_ROWS_PER_TASK))) if rows else None
 
 
 def predict(model: Model | None, examples: DataFrame) -> DataFrame:

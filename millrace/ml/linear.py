@@ -3,15 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import array_literal
 from millrace.functions.vectors import dot
 
-# Up to this width a dot product is written out term by term, which Spark compiles to straight code.
-MAX_UNROLLED_WIDTH = 128
-
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -26,24 +25,24 @@ class LinearModel:
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Add the margin as ``score``, and the ``prediction``."""
-        scored = score_with_each(examples, [self]).drop("model")
+        scored = examples.withColumn("score", dot("features", array_literal(self.weights, "double")) + self.intercept)
         return scored.withColumn("prediction", (F.col("score") > 0).cast("int"))
 
+    def score_as_probability(self, examples: DataFrame) -> DataFrame:
+        """Like ``score``, for a margin that is a log odds: ``score`` is the probability of label 1."""
+        scored = self.score(examples).withColumn("score", 1 / (1 + F.exp(-F.col("score"))))
+        return scored.withColumn("prediction", (F.col("score") > 0.5).cast("int"))
+
 
 def score_with_each(examples: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
     """One row per example and model, with the model's position in ``model`` and its margin in ``score``."""
-    width = len(models[0].weights)
-    parameters = array_literal([[*model.weights, model.intercept] for model in models], "array<double>")
-    if width <= MAX_UNROLLED_WIDTH:
-        margin = F.expr(_sum_text([*(f"features[{i}] * _w[{i}]" for i in range(width)), f"_w[{width}]"]))
-    else:
-        margin = dot(F.array_append("features", 1.0), "_w")
-    return examples.select("*", F.posexplode(parameters).alias("model", "_w")).withColumn("score", margin).drop("_w")
-
-
-def _sum_text(terms: Sequence[str]) -> str:
-    """The terms added in a balanced tree. Spark's analyzer needs one pass for each level of a sum."""
-    if len(terms) == 1:
-        return terms[0]
-    middle = len(terms) // 2
-    return f"({_sum_text(terms[:middle])} + {_sum_text(terms[middle:])})"
+    weights, intercepts = np.array([m.weights for m in models]), np.array([m.intercept for m in models])
+
+    @F.arrow_udf("array<double>")
+    def margins(features: pa.Array) -> pa.Array:
+        rows = features.flatten().to_numpy().reshape(len(features), weights.shape[1])
+        # A matrix product may add up equal rows in different orders, and they would then no longer tie.
+        scores = np.column_stack([(rows * model).sum(axis=1) for model in weights]) + intercepts
+        return pa.FixedSizeListArray.from_arrays(scores.ravel(), len(weights)).cast(pa.list_(pa.float64()))
+
+    return examples.select("*", F.posexplode_outer(margins("features")).alias("model", "score"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import join_lookup
-from millrace.operators.materialize import snapshot
+from millrace.operators.materialize import checkpoint
 
 
 @dataclass(frozen=True)
@@ -85,7 +85,7 @@ def find_violations(tuples: DataFrame, tables: Sequence[Table]) -> DataFrame:
     as existing for the other tuples.
     """
     fits = F.coalesce(*[F.when(table.holds_tuple(), True) for table in tables], F.lit(False))
-    known = snapshot(tuples.where(fits).select("line_id", "table_name", "field_values")).frame
+    known = checkpoint(tuples.where(fits).select("line_id", "table_name", "field_values"))
     return _value_violations(known, tables).union(_key_violations(known, tables))
 
 

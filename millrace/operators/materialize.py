@@ -38,17 +38,19 @@ class Snapshot:
         return Snapshot(self.frame.union(other.frame), self.rows + other.rows, self.size_bytes + other.size_bytes, {})
 
 
-def snapshot(df: DataFrame, **totals: Column) -> Snapshot:
-    """Compute a table once and checkpoint it, so that it survives the loss of any executor.
-
-    The same pass measures its rows, its size in memory and any numeric aggregates in ``totals``.
-    """
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute a table once and store it in the shared folder, where it survives the loss of any executor."""
     shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def snapshot(df: DataFrame, **totals: Column) -> Snapshot:
+    """Checkpoint a table, and in the same pass measure its rows, its size and any numeric aggregates in ``totals``."""
     row_bytes = sum((_value_bytes(df[field.name], field.dataType) for field in df.schema), F.lit(_WORD_BYTES))
     # An ``Observation`` object would leave the session unserializable in Spark 4.1, which breaks every
     # ``pyspark.ml`` model that keeps a training summary. Metrics observed by name have no such effect.
     observed = df.observe("snapshot", F.count("*"), F.sum(row_bytes), *totals.values())
-    frame = observed.checkpoint()
+    frame = checkpoint(observed)
     measured = observed._jdf.queryExecution().observedMetrics().apply("snapshot")
     rows, size_bytes, *others = (measured.get(i) for i in range(2 + len(totals)))
     return Snapshot(frame, rows, size_bytes or 0, dict(zip(totals, others)))

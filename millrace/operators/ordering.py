@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import ColumnOrName, array_literal, as_column, sort_key
-from millrace.operators.materialize import Snapshot, local_frame
+from millrace.operators.materialize import Snapshot, local_frame, with_computed_once
 from millrace.operators.reshape import repeat_rows
 
 # Ranges are kept between these sizes, in rows, as long as that needs no more than MAX_RANGES.
@@ -49,11 +49,13 @@ class _Ranges:
         self.cuts = F.sort_array(array_literal(cuts, keys.schema["key"].dataType))
         self.lower_cut, self.upper_cut = F.get(self.cuts, F.col(_RANGE) - 1), F.get(self.cuts, F.col(_RANGE))
 
-        # A binary search for the number of cuts at or below the row's key.
-        self.frame = df.withColumn(_RANGE, F.lit(0))
+        # A binary search for the number of cuts at or below the row's key. Each step uses the one before
+        # twice, so the result must not be copied into the filters that follow.
+        searched = df.withColumn(_RANGE, F.lit(0))
         for step in (2**power for power in reversed(range(len(cuts).bit_length()))):
             passed = F.get(self.cuts, F.col(_RANGE) + (step - 1)) <= self.key
-            self.frame = self.frame.withColumn(_RANGE, F.col(_RANGE) + F.when(passed, step).otherwise(0))
+            searched = searched.withColumn(_RANGE, F.col(_RANGE) + F.when(passed, step).otherwise(0))
+        self.frame = with_computed_once(searched, **{_RANGE: F.col(_RANGE)})
 
     def one_task_per_range(self, df: DataFrame) -> DataFrame:
         """Shuffle rows of ``frame`` so that ``window`` needs no further shuffle."""

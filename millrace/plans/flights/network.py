@@ -1,7 +1,5 @@
 """The flight network: airports as vertices, and one edge for each flight between two listed airports."""
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from millrace.functions.parsing import to_integer
 from millrace.operators.graph import Graph
 from millrace.operators.grouping import first_per_key
 from millrace.operators.joins import join_lookup, join_roles
-from millrace.operators.materialize import Snapshot, snapshot, with_overall
+from millrace.operators.materialize import snapshot, with_overall
 from millrace.operators.ordering import top_k
 from millrace.plans.flights.departures import LONG_DELAY, route_totals
 
@@ -21,6 +19,11 @@ DEPARTURE_YEAR = 2014
 _ENDS = {"origin": "src", "destination": "dst"}
 
 
+def _columns_at(end: str) -> list[str]:
+    """What an airport's columns are called at one end of a flight."""
+    return [end, f"city_{end}", f"state_{end}", f"country_{end}"]
+
+
 class FlightNetwork:
     """Reports on departures and an airport list, both as raw as they came.
 
@@ -28,27 +31,23 @@ class FlightNetwork:
     """
 
     def __init__(self, departures: DataFrame, airports: DataFrame, year: int = DEPARTURE_YEAR):
-        self._departures, self._airport_list, self._year = departures, airports, year
-
-    @cached_property
-    def _airports(self) -> Snapshot:
-        """One row per code. A code that is listed again would otherwise multiply its flights."""
-        listed = self._airport_list.where(F.col("iata") != "").select(
+        self._departures, self._year = departures, year
+        listed = airports.where(F.col("iata") != "").select(
             F.col("iata").alias("id"), "city", F.col("state_code").alias("state"), "country"
         )
-        return snapshot(first_per_key(listed, ["id"], nulls_last("city", "state")))
-
-    def _locate(self, rows: DataFrame) -> DataFrame:
-        """The rows whose two ends are listed, with the city, state and country of each."""
-        return join_roles(rows.withColumnsRenamed(_ENDS), self._airports, "id", {"src": "_src", "dst": "_dst"})
+        # A code that is listed again would otherwise multiply its flights.
+        self._airports = first_per_key(listed, ["id"], nulls_last("city", "state"))
 
     def _flights(self, departures: DataFrame) -> DataFrame:
-        return self._locate(departures).withColumns({name: to_integer(name) for name in ("delay", "distance")})
+        """The departures whose two ends are listed, typed, and with the city, state and country of each end."""
+        roles = {end: f"_{end}" for end in _ENDS.values()}
+        located = join_roles(departures.withColumnsRenamed(_ENDS), snapshot(self._airports), "id", roles)
+        return located.withColumns({name: to_integer(name) for name in ("delay", "distance")})
 
     def vertices(self) -> DataFrame:
         """The listed airports that any departure names, even one whose other end is unknown."""
         named = self._departures.select(F.stack(F.lit(2), *_ENDS).alias("id")).distinct()
-        return self._airports.frame.join(named, "id", "semi")
+        return self._airports.join(named, "id", "semi")
 
     def edges(self) -> DataFrame:
         """One typed and located row per flight, with an ``edge_id`` of its own."""
@@ -60,11 +59,14 @@ class FlightNetwork:
 
     def routes(self) -> DataFrame:
         """One located row per directed pair of airports, with its flight counts and delay figures."""
-        return self._locate(route_totals(self._departures))
+        routes = route_totals(self._departures).withColumnsRenamed(_ENDS)
+        for end in _ENDS.values():
+            routes = routes.join(self._airports.toDF(*_columns_at(end)), end)
+        return routes
 
     def graph(self) -> Graph:
         """The network as a general graph."""
-        return Graph(self._airports.frame, self.routes().select("src", "dst", F.col("n_flights").alias("n_edges")))
+        return Graph(self._airports, self.routes().select("src", "dst", F.col("n_flights").alias("n_edges")))
 
     def create_views(self) -> None:
         """Offer ``flight_vertices`` and ``flight_edges`` to SQL queries."""
@@ -109,15 +111,14 @@ class FlightNetwork:
         """Of the airports whose arrivals per departure lie from ``low`` to ``high``, the ``k`` lowest."""
         ratio = (F.col("in_degree") / F.col("out_degree")).alias("degree_ratio")
         balanced = self.graph().degrees().select("id", ratio).where(F.col("degree_ratio").between(low, high))
-        hubs = join_lookup(balanced, self._airports, "id").select(F.col("id").alias("iata"), "city", "degree_ratio")
+        hubs = balanced.join(self._airports, "id").select(F.col("id").alias("iata"), "city", "degree_ratio")
         return top_k(hubs, k, ["degree_ratio", "iata"])
 
     def direct_flights(self, start: Column, goal: Column) -> DataFrame:
         """Every flight between airports that meet two conditions on ``id``, ``city``, ``state`` or ``country``."""
-        flights = self._departures.withColumnsRenamed(_ENDS)
+        flights, airports = self._departures.withColumnsRenamed(_ENDS), snapshot(self._airports)
         for end, condition in (("src", start), ("dst", goal)):
-            airports = self._airports.where(condition).renamed([end, f"city_{end}", f"state_{end}", f"country_{end}"])
-            flights = join_lookup(flights, airports, end)
+            flights = join_lookup(flights, airports.where(condition).renamed(_columns_at(end)), end)
         return flights.select("src", "city_src", "dep_date", to_integer("delay").alias("delay"), "dst", "city_dst")
 
     def shortest_routes(

@@ -8,7 +8,7 @@ from millrace.functions.containers import list_mean, list_sum, list_tail, positi
 from millrace.functions.dates import UNKNOWN_YEAR, trailing_year
 from millrace.ml.embeddings import nearest_to, word_vectors
 from millrace.operators.cleaning import fill_with_median
-from millrace.operators.materialize import snapshot
+from millrace.operators.materialize import checkpoint
 from millrace.operators.profiling import integer_mean_and_median
 
 # The year in which the ratings were given, from which ages are counted.
@@ -46,7 +46,7 @@ def title_terms() -> Column:
 
 def similar_title_words(movies: DataFrame, word: str, k: int, seed: int) -> DataFrame:
     """The ``k`` title words whose learned vectors lie nearest to that of ``word``; none if it is too rare."""
-    vectors = snapshot(word_vectors(movies.select(title_terms().alias("terms")).dropna(), seed)).frame
+    vectors = checkpoint(word_vectors(movies.select(title_terms().alias("terms")), seed))
     return nearest_to(vectors, "word", "word_vector", vectors.where(F.col("word") == word), k)
 
 

@@ -2,28 +2,31 @@
 
 import time
 from collections.abc import Callable
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.ml.bayes import fit_naive_bayes, without_negatives
 from millrace.ml.descent import Descent, fit_by_descent
+from millrace.ml.elastic_net import ElasticNet, fit_elastic_nets, most_accurate
 from millrace.ml.estimators import fit, predict_probability
 from millrace.ml.trees import MAX_BINS
 from millrace.operators.materialize import cached
-from millrace.operators.sampling import is_drawn
+from millrace.operators.sampling import is_drawn, random_split
 from millrace.plans.pages.features import CONTENT_COLUMNS, NUMERIC_COLUMNS, standardized, to_examples
 
 DEFAULT_SEED = 12345
 TREE_DEPTH = 5
 
-# How many candidates of a grid are fitted at the same time.
-GRID_PARALLELISM = 8
+LOGISTIC_GRID = [
+    ElasticNet(reg_param, fit_intercept, elastic_net)
+    for reg_param in (0.1, 0.01)
+    for fit_intercept in (True, False)
+    for elastic_net in (0.0, 0.25, 0.5, 0.75, 1.0)
+]
 
 
 @dataclass(frozen=True)
@@ -68,28 +71,14 @@ def _boosted_trees(pages: DataFrame, seed: int) -> Classification:
 
 
 def _tuned_logistic(pages: DataFrame, seed: int) -> Classification:
-    """Compare twenty settings on a validation split, then refit the most accurate one."""
+    """Compare the grid's candidates on a fifth of the training pages, then refit the most accurate one to all."""
+    width = len(CONTENT_COLUMNS)
     examples = _hold_out(pages, 0.2, seed)
-    logistic = LogisticRegression()
-    names = {logistic.regParam: "reg_param", logistic.fitIntercept: "fit_intercept", logistic.elasticNetParam: "elastic_net"}
-    grid = (
-        ParamGridBuilder()
-        .addGrid(logistic.regParam, [0.1, 0.01])
-        .addGrid(logistic.fitIntercept, [True, False])
-        .addGrid(logistic.elasticNetParam, [0.0, 0.25, 0.5, 0.75, 1.0])
-        .build()
-    )
-    search = TrainValidationSplit(
-        estimator=logistic,
-        estimatorParamMaps=grid,
-        evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
-        trainRatio=0.8,
-        parallelism=GRID_PARALLELISM,
-        seed=seed,
-    )
-    tuned = fit(search, examples.where(~F.col("is_test")))
-    best = grid[tuned.validationMetrics.index(max(tuned.validationMetrics))] if tuned else grid[0]
-    return Classification(predict_probability(tuned, examples), {names[param]: best[param] for param in names})
+    with cached(examples.where(~F.col("is_test"))) as training:
+        fitting, validation = random_split(training, ["urlid"], [0.8, 0.2], seed + 1)
+        winner = LOGISTIC_GRID[most_accurate(fit_elastic_nets(fitting, width, LOGISTIC_GRID), validation)]
+        (model,) = fit_elastic_nets(training, width, [winner])
+    return Classification(model.score_as_probability(examples), asdict(winner))
 
 
 def _naive_bayes(pages: DataFrame, seed: int) -> Classification:

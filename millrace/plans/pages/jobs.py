@@ -7,7 +7,7 @@ from millrace.functions.parsing import to_integer
 from millrace.functions.text import strip_quotes
 from millrace.ml import metrics
 from millrace.ml.descent import Descent
-from millrace.operators.materialize import snapshot
+from millrace.operators.materialize import checkpoint
 from millrace.plans.pages import experiments, features
 from millrace.plans.pages.classifiers import DEFAULT_SEED, classify
 from millrace.plans.reports import Report, one_row
@@ -53,7 +53,7 @@ def classify_pages(spark: SparkSession, algorithm: str, pages: str, output: str,
     result.scored.write.parquet(f"{output}/scores")
     scored = spark.read.parquet(f"{output}/scores")
 
-    exported = snapshot(as_single_file(scored, ["urlid"]).select("prediction", "label")).frame
+    exported = checkpoint(as_single_file(scored, ["urlid"]).select("prediction", "label"))
     write_delimited(exported, f"{output}/predictions_with_labels", header=True)
     write_lines(exported, "prediction", f"{output}/predictions")
     write_lines(exported, "label", f"{output}/labels")
@@ -84,6 +84,6 @@ def measure_scores(
 ) -> Report:
     """Write the ROC, precision and F1 curves of any scored Parquet table, and report its areas and best threshold."""
     FileSystem(spark).require_absent(output)
-    counts = snapshot(metrics.score_counts(spark.read.parquet(table), label, score)).frame
+    counts = checkpoint(metrics.score_counts(spark.read.parquet(table), label, score))
     metrics.threshold_table(counts).write.parquet(output)
     return one_row(metrics.ranking_metrics(counts, cutoff)) | one_row(metrics.best_f1(spark.read.parquet(output)))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.text import join_fields
-from millrace.operators.materialize import snapshot
+from millrace.operators.materialize import checkpoint
 from millrace.operators.reshape import parse_fields
 from millrace.plans.ratings import activity, splits
 from millrace.sources.delimited import write_delimited
@@ -57,7 +57,7 @@ def hold_out_ratings(
 
 def _by_user_and_movie(ratings: DataFrame) -> DataFrame:
     """Sort once for all sets: a filter keeps the order of what it reads."""
-    return snapshot(ratings.orderBy("user_id", "movie_id", "line_id")).frame
+    return checkpoint(ratings.orderBy("user_id", "movie_id", "line_id"))
 
 
 def _write_split(ordered: DataFrame, is_test: Column, folder: str) -> None:

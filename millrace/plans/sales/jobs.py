@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.ml.metrics import regression_metrics
-from millrace.operators.materialize import snapshot
+from millrace.operators.materialize import checkpoint
 from millrace.operators.positions import with_position
 from millrace.plans.reports import Report, one_row
 from millrace.plans.sales import forecast, preparation, profile
@@ -44,7 +44,7 @@ def load_delimited(
 def profile_sales(spark: SparkSession, sets: list[str], output: str) -> None:
     """Write summary statistics, distinct counts, category frequencies and sales per type of outlet."""
     FileSystem(spark).require_absent(output)
-    sales = snapshot(read_sales(spark, sets)).frame
+    sales = checkpoint(read_sales(spark, sets))
     for report in (profile.describe, profile.distinct_counts, profile.category_frequencies, profile.sales_by_outlet_type):
         write_delimited(report(sales), f"{output}/{report.__name__}", header=True)
 
@@ -52,7 +52,7 @@ def profile_sales(spark: SparkSession, sets: list[str], output: str) -> None:
 def prepare_sales(spark: SparkSession, sets: list[str], output: str) -> Report:
     """Write training and test features and the row counts per category, and report what was missing."""
     FileSystem(spark).require_absent(output)
-    sales = snapshot(read_sales(spark, sets)).frame
+    sales = checkpoint(read_sales(spark, sets))
     for name, rows in zip(("train", "test"), preparation.split_by_target(preparation.features(sales))):
         rows.write.parquet(f"{output}/{name}")
     filled = preparation.with_derived_columns(preparation.impute(sales))
@@ -68,7 +68,7 @@ def prepare_sales(spark: SparkSession, sets: list[str], output: str) -> Report:
 def predict_sales(spark: SparkSession, sets: list[str], output: str) -> Report:
     """Fit a linear model to raw sales files, write its predictions, and report its errors beside a baseline's."""
     FileSystem(spark).require_absent(output)
-    sales = snapshot(read_sales(spark, sets)).frame
+    sales = checkpoint(read_sales(spark, sets))
     forecast.linear_predictions(sales).write.parquet(output)
     return {
         "model": one_row(regression_metrics(spark.read.parquet(output), TARGET)),

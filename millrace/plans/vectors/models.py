@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.ml import metrics
 from millrace.ml.estimators import fit, predict, predict_probability
-from millrace.operators.materialize import cached, snapshot, with_overall
+from millrace.operators.materialize import cached, checkpoint, with_overall
 from millrace.operators.sampling import is_drawn
 from millrace.sources.libsvm import with_dense_features
 
@@ -47,7 +47,7 @@ def fit_elastic_net(
     logistic = LogisticRegression(maxIter=iterations, regParam=penalty, elasticNetParam=l1_share)
     with cached(with_dense_features(vectors.select("line_id", "label", "indices", "values"), width)) as examples:
         model = fit(logistic, examples)
-        scored = snapshot(predict_probability(model, examples).select("line_id", "label", "score")).frame
+        scored = checkpoint(predict_probability(model, examples).select("line_id", "label", "score"))
     return LogisticSummary(model.summary.objectiveHistory if model else [], scored)
 
 

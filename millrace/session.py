@@ -4,6 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Mapping
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -34,11 +35,16 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+    in_use = context.getCheckpointDir()
+    if configured:
+        if not in_use or urlsplit(configured).path.rstrip("/") not in in_use:
+            context.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    if not in_use:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="millrace-"))
-    return (configured or context.getCheckpointDir()).rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -9,35 +9,37 @@ from millrace.functions.text import count_lf_lines, last_lf_lines
 from millrace.operators.materialize import local_frame
 
 _SCHEMA = "file_name string, n_bytes bigint, content binary"
+_BLOOM_FILTER = {"parquet.bloom.filter.enabled#file_name": True, "parquet.bloom.filter.adaptive.enabled": True}
 
-
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file of a folder, whole: ``file_name``, ``n_bytes`` and ``content``.
-
-    As everywhere in Spark, names that start with a dot or an underscore are hidden.
-    """
-    files = spark.read.format("binaryFile").load(folder)
-    contents = files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
-    # Spark lists empty files but gives them no row, so the names come from its listing.
-    names = [(unquote(uri.rpartition("/")[2]),) for uri in files.inputFiles()]
-    content = F.coalesce("content", F.lit(b""))
-    return (
-        local_frame(spark, names, "file_name string")
-        .join(contents.hint("merge"), "file_name", "left")
-        .select("file_name", F.octet_length(content).cast("bigint").alias("n_bytes"), content.alias("content"))
-    )
+# Spark gives a task only 32 small files, which would pack them into small files again.
+FILES_PER_TASK = 2000
 
 
 class DocumentStore:
-    """A Parquet table of documents. Its files are sorted by name, so a fetch skips most of the contents."""
+    """A Parquet table of documents. It keeps a Bloom filter on names, so a fetch skips nearly all contents."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = spark.read.schema(_SCHEMA).parquet(path)
 
     @classmethod
     def ingest(cls, spark: SparkSession, folder: str, path: str) -> "DocumentStore":
-        """Store every file of ``folder`` in a new table at ``path``."""
-        read_documents(spark, folder).sortWithinPartitions("file_name").write.parquet(path)
+        """Store every file of ``folder``, whole, in a new table at ``path``. No content is shuffled.
+
+        As everywhere in Spark, names that start with a dot or an underscore are hidden.
+        """
+        files = spark.read.format("binaryFile").load(folder)
+        listed = files._jdf.inputFiles()
+        contents = files.select(
+            F.substring_index("path", "/", -1).alias("file_name"), F.col("length").alias("n_bytes"), "content"
+        )
+        tasks = max(spark.sparkContext.defaultParallelism, len(listed) // FILES_PER_TASK)
+        contents.coalesce(tasks).write.options(**_BLOOM_FILTER).parquet(path)
+
+        # Spark lists empty files but gives them no row.
+        stored = cls(spark, path).listing()
+        if stored.count() < len(listed):
+            blanks = local_frame(spark, [(unquote(uri.rpartition("/")[2]), 0, b"") for uri in listed], _SCHEMA)
+            blanks.join(stored, "file_name", "anti").write.mode("append").parquet(path)
         return cls(spark, path)
 
     def listing(self) -> DataFrame:

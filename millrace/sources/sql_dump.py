@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType
 from millrace.functions.parsing import DECIMAL, matches_whole, parse_as
 from millrace.operators.constraints import Table
 from millrace.operators.joins import join_lookup
-from millrace.operators.materialize import snapshot
+from millrace.operators.materialize import checkpoint
 from millrace.operators.ordering import fill_forward
 from millrace.sources.batches import BatchFolder
 
@@ -48,7 +48,7 @@ def store_dump(lines: DataFrame, tables: Sequence[Table], folder: str) -> None:
     ones for ``read_stored``. Set-aside tuples form the table ``rejected``, with file, line and reason.
     """
     candidates = parse_dump(lines).where(F.col("line").rlike(rf"\A(?:{_PREFIX})?+\("))
-    judged = snapshot(candidates).frame.withColumn("reason", _reason_to_reject(tables))
+    judged = checkpoint(candidates).withColumn("reason", _reason_to_reject(tables))
     starts = lines.groupBy("file_name").agg(F.min("line_id").alias("first_id"))
     rejected = join_lookup(judged.where(F.col("reason").isNotNull()), starts, "file_name")
     line_no = (F.col("line_id") - F.col("first_id") + 1).alias("line_no")

@@ -21,6 +21,6 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     keep the cluster busy by itself is left as it is, so large tables are never shuffled for this.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() > cores or len(scan.inputFiles()) >= cores:
+    if scan.select().rdd.getNumPartitions() > cores or len(scan.inputFiles()) >= cores:
         return scan
     return scan.repartition(cores, *keys)
