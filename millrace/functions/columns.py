@@ -1,7 +1,7 @@
 """Small helpers for building column expressions."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once even where ``use`` needs it for every entry of a list."""
+    return F.transform(F.array(value), use)[0]
+
+
 def is_among(column: ColumnOrName, values: Sequence) -> Column:
     """Like ``isin``, but never null, and ``None`` among the values stands for null."""
     column = as_column(column)

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import ColumnOrName, as_column
+from millrace.functions.columns import ColumnOrName, as_column, evaluate_once
 
 
 def positions_of(values: ColumnOrName, wanted: object) -> Column:
@@ -29,6 +29,23 @@ def list_mean(values: ColumnOrName) -> Column:
     return F.try_divide(list_sum(values, "double"), F.array_size(F.array_compact(values)))
 
 
+def count_entries(values: ColumnOrName) -> Column:
+    """Each distinct ``value`` of a list without nulls, in ascending order, with its ``count``."""
+
+    def runs(ordered: Column) -> Column:
+        def counted(ends: Column) -> Column:
+            def run(end: Column, i: Column) -> Column:
+                length = end - F.coalesce(F.get(ends, i - 1), F.lit(-1))
+                return F.struct(F.get(ordered, end).alias("value"), length.alias("count"))
+
+            return F.transform(ends, run)
+
+        ends = F.transform(ordered, lambda value, i: F.when(~value.eqNullSafe(F.get(ordered, i + 1)), i))
+        return evaluate_once(F.array_compact(ends), counted)
+
+    return evaluate_once(F.sort_array(values), runs)
+
+
 def merge_maps(older: ColumnOrName, newer: ColumnOrName) -> Column:
     """The entries of both maps. On a shared key the newer value wins, even a null one."""
     return F.map_concat(F.map_filter(older, lambda key, _: ~F.map_contains_key(newer, key)), newer)

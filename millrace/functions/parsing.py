@@ -6,7 +6,7 @@ spares Spark from raising and catching an exception for every bad value.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType
+from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType, StringType
 
 from millrace.functions.columns import ColumnOrName, as_column
 
@@ -51,11 +51,13 @@ def finite_or_null(number: ColumnOrName) -> Column:
 
 
 def parse_as(text: ColumnOrName, data_type: DataType) -> Column:
-    """Read text as any type, by the rules above where one applies."""
+    """Read text as any type, by the rules above where one applies. A date is ``yyyy-MM-dd``."""
     if isinstance(data_type, StringType):
         return as_column(text)
     if isinstance(data_type, IntegralType):
         return to_integer(text, data_type)
     if isinstance(data_type, DoubleType):
         return to_number(text)
+    if isinstance(data_type, DateType):
+        return cast_matching(text, "[0-9]{4}-[0-9]{2}-[0-9]{2}", data_type)
     return as_column(text).try_cast(data_type)

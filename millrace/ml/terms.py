@@ -4,6 +4,7 @@ from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.containers import count_entries
 from millrace.operators.encoding import Dictionary
 from millrace.operators.joins import join_lookup
 from millrace.operators.materialize import local_frame
@@ -14,11 +15,13 @@ HASH_SLOTS = 2**20
 def tf_idf_by_term(documents: DataFrame, key: str, terms: Column) -> DataFrame:
     """Per document and distinct ``term``: its count ``tf``, its documents ``df`` and its ``weight``.
 
-    The weight is ``tf * ln((N + 1) / (df + 1))`` for ``N`` documents.
+    The weight is ``tf * ln((N + 1) / (df + 1))`` for ``N`` documents. Terms are counted within their
+    document's row, so they are shuffled at most once, and not at all if the vocabulary can be broadcast.
     """
     frequencies = documents.select(F.explode(F.array_distinct(terms)).alias("term"))
     frequencies = frequencies.groupBy("term").agg(F.count("*").alias("df"))
-    counts = documents.select(key, F.explode(terms).alias("term")).groupBy(key, "term").agg(F.count("*").alias("tf"))
+    counts = documents.select(key, F.inline(count_entries(terms)).alias("term", "tf"))
+    counts = counts.withColumn("tf", F.col("tf").cast("bigint"))
     weight = F.col("tf") * F.ln((documents.count() + 1) / (F.col("df") + 1))
     return join_lookup(counts, frequencies, "term", weight="df").withColumn("weight", weight)
 

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import is_among
 from millrace.operators.materialize import Snapshot, snapshot
-from millrace.session import broadcast_limit, task_slots
+from millrace.session import broadcast_limit, shuffle_partitions, task_slots
 
 MAX_HOT_KEYS = 1000
 HOT_KEY_SAMPLE = 0.01
 
+# While a task's share of a shuffled lookup is this small, it is hashed, which spares sorting the facts.
+MAX_HASHED_BYTES_PER_TASK = 32 * 2**20
+
 _KEY, _SALT, _OTHER_SALT = "_other_key", "_salt", "_other_salt"
 
 
@@ -52,6 +55,8 @@ def join_lookup(
         return facts.join(other, _same_key(key, null_safe), how).drop(_KEY)
     hot = hot_keys(lookup.frame, key, weight) if weight else hot_keys(facts, key)
     other = lookup.frame.select(key).distinct() if how in ("semi", "anti") else lookup.frame
+    if lookup.size_bytes <= MAX_HASHED_BYTES_PER_TASK * shuffle_partitions(facts.sparkSession):
+        other = other.hint("shuffle_hash")
     return _salted_join(facts, other, key, hot, how, null_safe).drop(_KEY)
 
 

@@ -9,7 +9,7 @@ from millrace.ml.terms import tf_idf_by_term, tf_idf_hashed
 from millrace.operators import text
 from millrace.operators.materialize import snapshot
 from millrace.plans.reports import Report, one_row
-from millrace.sources.filesystem import FileSystem
+from millrace.sources.filesystem import FileSystem, input_files
 from millrace.sources.text_files import read_lines, read_whole_files, write_lines
 
 
@@ -29,7 +29,7 @@ def total_texts(spark: SparkSession, texts: str, *, containing: list[str] | None
     """Report the files, lines, words and characters of a folder, and the lines that contain given strings."""
     lines = read_lines(spark, texts)
     searches = {f"lines_with_{wanted}": wanted for wanted in containing or ()}
-    return {"n_files": len(lines.inputFiles()), **one_row(lines.agg(*text.line_totals(searches)))}
+    return {"n_files": len(input_files(lines)), **one_row(lines.agg(*text.line_totals(searches)))}
 
 
 def search_texts(spark: SparkSession, texts: str, wanted: str, output: str) -> None:

@@ -1,10 +1,13 @@
 """Orders together with their items."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import days_later
 from millrace.functions.numeric import product_of, tiered_charge
+from millrace.operators.custom import reduce_by_key
 from millrace.operators.joins import join_children
 
 # The tariff: a fee that is lower for large amounts, a tax, and a flat delivery charge that dear items are spared.
@@ -36,6 +39,13 @@ def reductions(items: DataFrame) -> DataFrame:
     )
 
 
+def pack_sizes(items: DataFrame) -> DataFrame:
+    """Per order, the largest ``pack_size`` in which all its whole quantities could be shipped; null without any."""
+    quantity = F.col("l_quantity").try_cast("int")
+    whole = F.when(quantity == F.col("l_quantity"), F.abs(quantity.cast("bigint")))
+    return reduce_by_key(items.select("l_orderkey", whole.alias("pack_size")), ["l_orderkey"], "pack_size", math.gcd)
+
+
 def charges(items: DataFrame) -> DataFrame:
     """Each item's fee, taxed amount, delivery charge and delivery day."""
     amount = F.col("l_extendedprice")

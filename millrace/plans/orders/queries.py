@@ -24,6 +24,11 @@ def order_reductions(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.reductions(load_table(spark, data_dir, "lineitem"))
 
 
+def order_pack_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The greatest common divisor of each order's quantities, a reduction that Spark has no aggregate for."""
+    return items.pack_sizes(load_table(spark, data_dir, "lineitem"))
+
+
 def line_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the tariff charges for each item, and when the item is delivered."""
     return items.charges(load_table(spark, data_dir, "lineitem"))

@@ -11,6 +11,13 @@ ORDER_REDUCTIONS = """
 SELECT l_orderkey, count(*) AS n_items, sum(l_quantity) AS quantity_sum, product(l_linenumber) AS line_product
 FROM lineitem GROUP BY l_orderkey"""
 
+ORDER_PACK_SIZES = """
+SELECT l_orderkey, CASE WHEN count(q) > 0 THEN list_reduce(list(q) FILTER (q NOTNULL), lambda a, b: gcd(a, b)) END
+           AS pack_size
+FROM (SELECT l_orderkey, CASE WHEN TRY_CAST(l_quantity AS INTEGER) = l_quantity THEN abs(l_quantity)::BIGINT END AS q
+      FROM lineitem)
+GROUP BY l_orderkey"""
+
 LINE_CHARGES = """
 SELECT l_orderkey, l_linenumber, l_extendedprice * CASE WHEN l_extendedprice > 1000 THEN 0.05 ELSE 0.1 END AS fee,
        l_extendedprice * 1.1 AS taxed_amount,

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import nulls_last
 from millrace.functions.dates import hour_of_epoch, time_of_day, trailing_year
 from millrace.functions.parsing import to_integer
+from millrace.functions.sql import register_sql_functions
 from millrace.operators.grouping import ordered_lists, with_leading_span
 from millrace.operators.joins import join_lookup
 from millrace.operators.materialize import with_overall
@@ -40,6 +41,17 @@ def with_time_of_day(ratings: DataFrame) -> DataFrame:
     return hours.withColumn("time_of_day", time_of_day("hour_of_day"))
 
 
+def count_per_time_of_day(ratings: DataFrame) -> DataFrame:
+    """The number and the mean of the ratings given in each part of the day."""
+    spark = ratings.sparkSession
+    register_sql_functions(spark)
+    query = """
+        SELECT time_of_day, count(*) AS n_ratings, avg(rating) AS mean_rating
+        FROM (SELECT time_of_day(hour_of_epoch(rated_at)) AS time_of_day, rating FROM {ratings})
+        GROUP BY time_of_day"""
+    return spark.sql(query, ratings=ratings)
+
+
 def histories(ratings: DataFrame, opening: str = "<>") -> DataFrame:
     """Each user's movies as a list, and their ratings as one string after ``opening``, both in file order."""
     known = ratings.where(F.col("user_id").isNotNull())

@@ -31,7 +31,7 @@ def profile_ratings(spark: SparkSession, ratings: str, output: str) -> None:
     rows = read_ratings(spark, ratings)
     reports = {
         "per_value": activity.distribution(rows).orderBy("rating"),
-        "per_time_of_day": activity.with_time_of_day(rows).groupBy("time_of_day").agg(F.count("*").alias("n_ratings")),
+        "per_time_of_day": activity.count_per_time_of_day(rows),
         "per_user": activity.count_per_user(rows).orderBy("n_ratings", "user_id"),
     }
     for name, report in reports.items():

@@ -27,6 +27,11 @@ def rating_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.with_time_of_day(_ratings(spark, data_dir)).select("line_id", "hour_of_day", "time_of_day")
 
 
+def ratings_per_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many ratings are given in each part of the day, and how kind they are."""
+    return activity.count_per_time_of_day(_ratings(spark, data_dir))
+
+
 def rating_fields_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings in long form: one row per record and field."""
     return flatten_fields(_ratings(spark, data_dir), ["line_id"], activity.FIELDS)

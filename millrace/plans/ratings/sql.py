@@ -17,6 +17,10 @@ SELECT line_id, coalesce((rated_at % 86400 + 86400) % 86400 // 3600, 0)::INTEGER
        END AS time_of_day
 FROM movie_ratings"""
 
+RATINGS_PER_TIME_OF_DAY = f"""
+SELECT time_of_day, count(*) AS n_ratings, avg(rating) AS mean_rating
+FROM movie_ratings JOIN ({RATING_TIME_OF_DAY}) USING (line_id) GROUP BY time_of_day"""
+
 RATING_FIELDS_FLATTEN = """
 SELECT *, field_value::VARCHAR AS field_text
 FROM (SELECT line_id, unnest([0, 1, 2, 3]) AS field_index, unnest([user_id, movie_id, rating, rated_at]) AS field_value

@@ -72,7 +72,7 @@ SELECT line_id, coalesce(item_weight, 0) AS item_weight, coalesce(item_visibilit
        item_outlet_sales
 FROM filled"""
 
-BASELINE_REGRESSION_METRICS = """
+REGRESSION_METRICS = """
 WITH predicted AS (
     SELECT item_outlet_sales AS y, avg(y) OVER (PARTITION BY outlet_type) AS p, avg(y) OVER () AS m
     FROM outlet_sales WHERE y NOTNULL

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.operators.constraints import find_violations
 from millrace.plans.staff import assignments
 from millrace.plans.staff.schema import TABLES
-from millrace.sources.sql_dump import dump_tuples
+from millrace.sources.sql_dump import dump_tuples, vet_tuples
 from millrace.sources.tables import load_table
 
 
@@ -14,11 +14,22 @@ def sql_dump_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return dump_tuples(load_table(spark, data_dir, "sql_dump_lines"))
 
 
+def dump_rejected_tuples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tuples that a load sets aside, and why: cut, of an unknown table, or of the wrong length or type."""
+    vetted = vet_tuples(load_table(spark, data_dir, "sql_dump_lines"), TABLES)
+    return vetted.dropna(subset="reason").select("line_id", "file_name", "table_name", "reason", "line")
+
+
 def staff_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every breach of a key, not-null or value rule by a tuple of the dump."""
     return find_violations(sql_dump_load(spark, data_dir), TABLES)
 
 
+def latest_assignment_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest start and the latest end among each employee's assignments."""
+    return assignments.latest_dates(load_table(spark, data_dir, "dept_emp"))
+
+
 def current_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """The department that each employee is in, or was in last."""
     return assignments.current(load_table(spark, data_dir, "dept_emp"))

@@ -1,10 +1,13 @@
 """What the staff queries return, in DuckDB's SQL."""
 
+from millrace.plans.sql import integer_sql
+
 _VALUE = r"(?:NULL|[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)|''(?:[^''\\]|\\.)*'')"
+_BODY = rf"\({_VALUE}(,{_VALUE})*\)[,;]"
 
 _TUPLES = rf"""
 WITH bodies AS (
-    SELECT line_id, regexp_replace(line, '^INSERT INTO `[^`]+` VALUES ', '') AS body,
+    SELECT *, regexp_replace(line, '^INSERT INTO `[^`]+` VALUES ', '') AS body,
            last_value(nullif(regexp_extract(line, '^INSERT INTO `([^`]+)` VALUES ', 1), '') IGNORE NULLS)
                OVER (PARTITION BY file_name ORDER BY line_id) AS table_name
     FROM sql_dump_lines
@@ -12,11 +15,27 @@ WITH bodies AS (
     SELECT line_id, table_name,
            list_transform(regexp_extract_all(body, '{_VALUE}'), lambda v: CASE
                WHEN v[1] = '''' THEN regexp_replace(v[2:-2], '\\(.)', '\1', 'g') ELSE nullif(v, 'NULL') END) AS f
-    FROM bodies WHERE table_name NOTNULL AND regexp_full_match(body, '\({_VALUE}(,{_VALUE})*\)[,;]')
+    FROM bodies WHERE table_name NOTNULL AND regexp_full_match(body, '{_BODY}')
 )"""
 
 SQL_DUMP_LOAD = f"{_TUPLES} SELECT line_id, table_name, f AS field_values FROM tuples"
 
+DUMP_REJECTED_TUPLES = f"""{_TUPLES}, declared(table_name, types) AS (
+    VALUES ('departments', ['text', 'text']), ('employees', ['bigint', 'date', 'text', 'text', 'text', 'date']),
+           ('dept_manager', ['bigint', 'text', 'date', 'date']), ('titles', ['bigint', 'text', 'date', 'date']),
+           ('salaries', ['bigint', 'int', 'date', 'date'])
+)
+SELECT line_id, file_name, table_name,
+       CASE WHEN NOT regexp_full_match(body, '{_BODY}') THEN 'broken tuple'
+            WHEN types ISNULL THEN 'unknown table'
+            WHEN len(f) <> len(types) THEN 'wrong length'
+            WHEN list_filter(f, lambda v, i: v NOTNULL AND CASE types[i]
+                WHEN 'bigint' THEN {integer_sql("v", "BIGINT")} ISNULL WHEN 'int' THEN {integer_sql("v")} ISNULL
+                WHEN 'date' THEN TRY_CAST(v AS DATE)::VARCHAR IS DISTINCT FROM v END) <> [] THEN 'wrong type'
+       END AS reason, line
+FROM bodies LEFT JOIN tuples USING (line_id, table_name) LEFT JOIN declared USING (table_name)
+WHERE starts_with(body, '(') AND reason NOTNULL"""
+
 STAFF_CONSTRAINT_CHECK = f"""{_TUPLES}, shapes(table_name, width, required, key_fields) AS (
     VALUES ('departments', 2, 2, [1]), ('employees', 6, 6, [1]), ('dept_manager', 4, 4, [1, 2]),
            ('titles', 4, 3, [1, 2, 3]), ('salaries', 4, 4, [1, 3])
@@ -41,6 +60,9 @@ SELECT line_id, 'department_exists', table_name FROM t
 ANTI JOIN (SELECT f[1] AS dept_no FROM t WHERE table_name = 'departments') ON dept_no = f[2]
 WHERE table_name = 'dept_manager' AND f[2] NOTNULL"""
 
+LATEST_ASSIGNMENT_DATES = """
+SELECT emp_no, max(from_date) AS from_date, max(to_date) AS to_date FROM dept_emp GROUP BY emp_no"""
+
 CURRENT_DEPARTMENT = """
 SELECT * FROM dept_emp
 QUALIFY from_date = max(from_date) OVER (PARTITION BY emp_no) AND to_date = max(to_date) OVER (PARTITION BY emp_no)"""

@@ -12,7 +12,7 @@ WITH shaped AS (
     WHERE list_filter(ix, lambda x, i: x > 40 OR x <= coalesce(ix[i - 1], 0) OR NOT isfinite(v[i])) = []
 )"""
 
-STANDARD_SCALED_VECTORS = f"""{_BINARY_VECTORS}, cells AS (
+LIBSVM_STANDARD_SCALE = f"""{_BINARY_VECTORS}, cells AS (
     SELECT line_id, i::INTEGER AS feature_index, label, coalesce(v[list_position(ix, i)], 0) AS raw_value
     FROM vectors, range(1, 41) features(i)
 )
@@ -20,7 +20,7 @@ SELECT *, coalesce(raw_value / nullif(stddev_samp(raw_value) OVER w, 0), 0) AS s
        coalesce((raw_value - avg(raw_value) OVER w) / nullif(stddev_samp(raw_value) OVER w, 0), 0) AS centered_value
 FROM cells WINDOW w AS (PARTITION BY feature_index)"""
 
-UNIT_VECTORS = f"""{_BINARY_VECTORS}
+NORMALIZE_VECTORS = f"""{_BINARY_VECTORS}
 SELECT line_id, i::INTEGER AS feature_index, x / sqrt(sum(x * x) OVER (PARTITION BY line_id)) AS unit_value
 FROM (SELECT line_id, unnest(ix) AS i, unnest(v) AS x FROM vectors) WHERE x <> 0"""
 

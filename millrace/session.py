@@ -52,9 +52,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session's joins and aggregations shuffle to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks a stage needs to keep the whole cluster busy."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.text import count_lf_lines, last_lf_lines
 from millrace.operators.materialize import local_frame
+from millrace.sources.filesystem import input_files
 
 _SCHEMA = "file_name string, n_bytes bigint, content binary"
 _BLOOM_FILTER = {"parquet.bloom.filter.enabled#file_name": True, "parquet.bloom.filter.adaptive.enabled": True}
@@ -28,7 +29,7 @@ class DocumentStore:
         As everywhere in Spark, names that start with a dot or an underscore are hidden.
         """
         files = spark.read.format("binaryFile").load(folder)
-        listed = files._jdf.inputFiles()
+        listed = input_files(files)
         contents = files.select(
             F.substring_index("path", "/", -1).alias("file_name"), F.col("length").alias("n_bytes"), "content"
         )

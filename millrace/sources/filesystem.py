@@ -1,6 +1,13 @@
 """The few file operations that Spark has no DataFrame call for, done through its Hadoop client."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def input_files(scan: DataFrame) -> Sequence[str]:
+    """Like ``DataFrame.inputFiles``, but the names stay in the JVM until asked for, so counting them is free."""
+    return scan._jdf.inputFiles()
 
 
 class FileSystem:
@@ -19,6 +26,11 @@ class FileSystem:
         storage, path = self._locate(uri)
         return storage.exists(path)
 
+    def size_of(self, uri: str) -> int:
+        """The bytes of a file."""
+        storage, path = self._locate(uri)
+        return storage.getFileStatus(path).getLen()
+
     def require_absent(self, *uris: str) -> None:
         """Stop a job before it does any work if one of its outputs is already there."""
         for uri in uris:

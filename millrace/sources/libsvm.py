@@ -21,18 +21,14 @@ def parse_sparse_vectors(lines: DataFrame, width: int, labels: Sequence[int] | N
     A valid line has finite values, and indices that rise within 1 to ``width``. If ``labels`` are given,
     it also has one of them, and ``label`` is an integer.
     """
-    tokens = F.array_remove(F.split(F.replace("line", F.lit(":"), F.lit(" ")), " "), "")
-    numbers = F.col("_numbers")
-    shaped = with_computed_once(lines.where(matches_whole("line", _LINE)), _numbers=tokens.cast("array<double>"))
     parsed = with_computed_once(
-        shaped.drop("line"),
-        label=numbers[0],
-        indices=F.filter(numbers, lambda _, i: i % 2 == 1),
-        values=F.filter(numbers, lambda _, i: (i % 2 == 0) & (i > 0)),
+        lines.where(matches_whole("line", _LINE)),
+        label=F.substring_index(F.ltrim("line"), " ", 1).cast("double"),
+        indices=F.regexp_extract_all("line", F.lit(" ([0-9]++):")).try_cast("array<int>"),
+        values=F.regexp_extract_all("line", F.lit(":([^ ]++)")).cast("array<double>"),
     )
-    finite = (F.array_min(numbers) > float("-inf")) & (F.array_max(numbers) < float("inf"))
-    valid = parsed.where(finite & _rise_within(F.col("indices"), width)).drop("_numbers")
-    valid = valid.withColumn("indices", F.col("indices").try_cast("array<int>"))
+    infinite = F.arrays_overlap(F.array_append("values", F.col("label")), F.lit([float("inf"), float("-inf")]))
+    valid = parsed.where(~infinite & _rise_within(F.col("indices"), width)).drop("line")
     if labels is None:
         return valid
     return valid.where(F.col("label").isin(*labels)).withColumn("label", F.col("label").try_cast("int"))
@@ -44,5 +40,5 @@ def with_dense_features(vectors: DataFrame, width: int) -> DataFrame:
 
 
 def _rise_within(indices: Column, width: int) -> Column:
-    fenced = F.concat(F.array(F.lit(0.0)), indices, F.array(F.lit(width + 1.0)))
+    fenced = F.concat(F.array(F.lit(0)), indices, F.array(F.lit(width + 1)))
     return F.array_distinct(F.sort_array(fenced)) == fenced

@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType
 from millrace.functions.parsing import DECIMAL, matches_whole, parse_as
 from millrace.operators.constraints import Table
 from millrace.operators.joins import join_lookup
-from millrace.operators.materialize import checkpoint
+from millrace.operators.materialize import checkpoint, with_computed_once
 from millrace.operators.ordering import fill_forward
 from millrace.sources.batches import BatchFolder
 
@@ -41,20 +41,26 @@ def dump_tuples(lines: DataFrame) -> DataFrame:
     return tuples.select("line_id", "table_name", "field_values")
 
 
+def vet_tuples(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """The parsed lines that start like a tuple, with the ``reason`` why one cannot be loaded; null if it can."""
+    candidates = parse_dump(lines).where(F.col("line").rlike(rf"\A(?:{_PREFIX})?+\("))
+    parsed_once = with_computed_once(candidates, field_values=F.col("field_values"))
+    return with_computed_once(parsed_once, reason=_reason_to_reject(tables))
+
+
 def store_dump(lines: DataFrame, tables: Sequence[Table], folder: str) -> None:
     """Write one typed Parquet table per declared table, and set aside the tuples that cannot be loaded.
 
     Each run publishes all its tables together as a new batch of ``folder``, which replaces the earlier
     ones for ``read_stored``. Set-aside tuples form the table ``rejected``, with file, line and reason.
     """
-    candidates = parse_dump(lines).where(F.col("line").rlike(rf"\A(?:{_PREFIX})?+\("))
-    judged = checkpoint(candidates).withColumn("reason", _reason_to_reject(tables))
+    vetted = checkpoint(vet_tuples(lines, tables))
     starts = lines.groupBy("file_name").agg(F.min("line_id").alias("first_id"))
-    rejected = join_lookup(judged.where(F.col("reason").isNotNull()), starts, "file_name")
+    rejected = join_lookup(vetted.where(F.col("reason").isNotNull()), starts, "file_name")
     line_no = (F.col("line_id") - F.col("first_id") + 1).alias("line_no")
     with BatchFolder(lines.sparkSession, folder).new_batch() as batch:
         for table in tables:
-            accepted = judged.where(F.col("reason").isNull() & table.holds_tuple())
+            accepted = vetted.where(F.col("reason").isNull() & table.holds_tuple())
             typed = [value.alias(name) for name, value in _typed_fields(table).items()]
             accepted.select(*typed).write.parquet(f"{batch}/{table.name}")
         rejected.select("file_name", line_no, "table_name", "reason", "line").write.parquet(f"{batch}/{REJECTED}")

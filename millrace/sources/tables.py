@@ -1,8 +1,16 @@
 """Load named Parquet tables from a data folder."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.sources.filesystem import FileSystem, input_files
+
+# Less input than this is not worth a task, and more than a split per core fills the cluster unaided.
+MIN_BYTES_PER_TASK = 2**18
+SPLIT_BYTES = 2**27
+
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table stored as ``<data_dir>/<name>.parquet``, which may be one file or a folder."""
@@ -15,12 +23,16 @@ def row_address() -> Column:
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small scan out to all cores ahead of costly work on each row.
+    """Deal a small scan out to the cores, by ``keys``, ahead of costly work on each row.
 
     A file may be one row group, which only one task can read. A scan with enough files or bytes to
     keep the cluster busy by itself is left as it is, so large tables are never shuffled for this.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.select().rdd.getNumPartitions() > cores or len(scan.inputFiles()) >= cores:
+    spark = scan.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = input_files(scan)
+    if len(files) >= cores:
         return scan
-    return scan.repartition(cores, *keys)
+    size = sum(map(FileSystem(spark).size_of, map(unquote, files)))
+    tasks = min(cores, size // MIN_BYTES_PER_TASK)
+    return scan.repartition(tasks, *keys) if tasks > 1 and size < cores * SPLIT_BYTES else scan

@@ -2,11 +2,13 @@
 
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from millrace.session import create_session
@@ -18,6 +20,7 @@ def start_session() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.log.level": "ERROR",
         "spark.driver.memory": "4g",
     }
@@ -92,3 +95,13 @@ def data_files(folder: Path) -> list[Path]:
 def lines_in(folder: Path) -> list[str]:
     """The lines of a written folder, in order."""
     return [line for file in data_files(folder) for line in file.read_bytes().decode().split("\n")[:-1]]
+
+
+def largest_partition(df: DataFrame) -> int:
+    """The most rows that one task of the table's last stage gives."""
+    return max(Counter(row["task"] for row in df.withColumn("task", F.spark_partition_id()).collect()).values())
+
+
+def plan_of(df: DataFrame) -> str:
+    """The table's physical plan, with nothing abbreviated."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
