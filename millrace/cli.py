@@ -75,6 +75,7 @@ JOBS: tuple[Callable, ...] = (
     vectors.fit_vector_network,
     staff.load_dump,
     staff.check_dump,
+    staff.find_current_departments,
     ingest.list_tables,
     ingest.import_table,
     ingest.import_new_rows,

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.ml.scaling import Scaler
 from millrace.operators.materialize import cached
 
 # The sums of up to this many tasks are fetched as they are. More are first added up by this many tasks.
@@ -47,14 +48,16 @@ class ExampleBlocks:
 
 
 @contextmanager
-def packed(examples: DataFrame, width: int) -> Iterator[ExampleBlocks]:
-    """Pack examples with ``width`` features, and keep the matrices on the executors within the block."""
+def packed(examples: DataFrame, scaler: Scaler) -> Iterator[ExampleBlocks]:
+    """Scale and pack examples, and keep the matrices on the executors within the block."""
+    means, factors = np.array(scaler.means), scaler.factors
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features = batch["features"].flatten().to_numpy().reshape(batch.num_rows, width)
-            yield pa.record_batch({"numbers": [(features * batch["sign"].to_numpy()[:, None]).tobytes()]})
+            features = batch["features"].flatten().to_numpy().reshape(batch.num_rows, len(means))
+            signed = (features - means) * factors * batch["sign"].to_numpy()[:, None]
+            yield pa.record_batch({"numbers": [signed.tobytes()]})
 
     sign = F.when(F.col("label") == 1, 1.0).otherwise(-1.0).alias("sign")
     with cached(examples.select("features", sign).mapInArrow(pack, "numbers binary")) as blocks:
-        yield ExampleBlocks(blocks, width)
+        yield ExampleBlocks(blocks, len(means))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from millrace.ml.blocks import ExampleBlocks, packed
 from millrace.ml.linear import LinearModel
+from millrace.ml.scaling import Scaler
 
 LOSSES = ("logistic", "hinge")
 
@@ -36,17 +37,18 @@ class Descent:
             raise ValueError(f"The loss must be one of {LOSSES}, not {self.loss!r}")
 
 
-def fit_by_descent(examples: DataFrame, width: int, settings: Sequence[Descent]) -> list[LinearModel]:
-    """Fit one model per entry of ``settings`` to examples with ``width`` features and labels 0 and 1."""
+def fit_by_descent(examples: DataFrame, scaler: Scaler, settings: Sequence[Descent]) -> list[LinearModel]:
+    """Fit one model per entry of ``settings`` to the scaled examples. The models take raw features."""
+    width = len(scaler.means)
     weights = np.zeros((len(settings), width))
     free = np.array([[s.positions is None or i in s.positions for i in range(width)] for s in settings])
     hinge = np.array([s.loss == "hinge" for s in settings])
-    with packed(examples, width) as blocks:
+    with packed(examples, scaler) as blocks:
         for t in range(1, max(s.iterations for s in settings) + 1):
             running = [i for i, s in enumerate(settings) if t <= s.iterations]
             for i, gradient in zip(running, _loss_gradients(blocks, weights[running], hinge[running])):
                 weights[i] -= settings[i].step / math.sqrt(t) * (gradient + settings[i].l2 * weights[i]) * free[i]
-    return [LinearModel(tuple(row.tolist())) for row in weights]
+    return [LinearModel.from_scaled(row, scaler) for row in weights]
 
 
 def _loss_gradients(blocks: ExampleBlocks, weights: np.ndarray, hinge: np.ndarray) -> np.ndarray:

@@ -38,18 +38,16 @@ class ElasticNet:
 
 def fit_elastic_nets(examples: DataFrame, width: int, candidates: Sequence[ElasticNet]) -> list[LinearModel]:
     """One model per candidate. Its margin is the log odds of label 1."""
-    scaler = Scaler.fit(examples)
-    deviations = np.array(scaler.deviations or np.zeros(width))
+    scaler = Scaler((0.0,) * width, Scaler.fit(examples, width).deviations)
     # The intercept is the weight of one more feature, which is always 1 and never penalised.
-    scaled = examples.withColumn("features", F.array_append(scaler.scale(center=False), 1.0))
+    extended = examples.withColumn("features", F.array_append("features", 1.0))
     penalised = np.append(np.ones(width), 0.0)
     l1 = np.outer([c.reg_param * c.elastic_net for c in candidates], penalised)
     l2 = np.outer([c.reg_param * (1 - c.elastic_net) for c in candidates], penalised)
-    free = np.array([[*(deviations > 0), c.fit_intercept] for c in candidates])
-    with packed(scaled, width + 1) as blocks:
+    free = np.array([[*(scaler.factors > 0), c.fit_intercept] for c in candidates])
+    with packed(extended, scaler + Scaler.identity(1)) as blocks:
         weights = _minimise(blocks, l1, l2, free)
-    unscaled = weights[:, :-1] / np.where(deviations > 0, deviations, 1.0)
-    return [LinearModel(tuple(row.tolist()), float(intercept)) for row, intercept in zip(unscaled, weights[:, -1])]
+    return [LinearModel.from_scaled(row[:-1], scaler, intercept=row[-1]) for row in weights]
 
 
 def most_accurate(models: Sequence[LinearModel], examples: DataFrame) -> int:

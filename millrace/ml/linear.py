@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import array_literal
 from millrace.functions.vectors import dot
+from millrace.ml.scaling import Scaler
 
 
 @dataclass(frozen=True)
@@ -19,6 +20,16 @@ class LinearModel:
     weights: tuple[float, ...]
     intercept: float = 0.0
 
+    @classmethod
+    def from_scaled(cls, weights: np.ndarray, scaler: Scaler, intercept: float = 0.0) -> "LinearModel":
+        """The model of raw features that equals these weights on scaled ones, so that scoring needs no scaling."""
+        raw = weights * scaler.factors
+        return cls(tuple(raw.tolist()), float(intercept - raw @ scaler.means))
+
+    def scaled_weights(self, scaler: Scaler) -> list[float]:
+        """The weights on scaled features, which can be compared with one another."""
+        return [weight * deviation for weight, deviation in zip(self.weights, scaler.deviations, strict=True)]
+
     def margin_of(self, features: Sequence[float]) -> float:
         """Score one example."""
         return sum(x * w for x, w in zip(features, self.weights, strict=True)) + self.intercept

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,10 +34,15 @@ class Scaler:
     deviations: tuple[float, ...]
 
     @classmethod
-    def fit(cls, df: DataFrame, features: ColumnOrName = "features") -> "Scaler":
-        """Measure the vectors of a table in one pass."""
-        statistics = feature_statistics(df, features)
-        return cls.from_table(statistics.withColumn("deviation", F.sqrt("variance_value")))
+    def identity(cls, width: int) -> "Scaler":
+        """The scaler that changes nothing."""
+        return cls((0.0,) * width, (1.0,) * width)
+
+    @classmethod
+    def fit(cls, df: DataFrame, width: int, features: ColumnOrName = "features") -> "Scaler":
+        """Measure a table's vectors of ``width`` features in one pass. Without vectors, nothing is scaled."""
+        fitted = cls.from_table(feature_statistics(df, features).withColumn("deviation", F.sqrt("variance_value")))
+        return fitted if fitted.means else cls.identity(width)
 
     @classmethod
     def from_table(cls, figures: DataFrame) -> "Scaler":
@@ -49,12 +55,17 @@ class Scaler:
         rows = zip(range(len(self.means)), self.means, self.deviations)
         return local_frame(spark, rows, "position int, mean_value double, deviation double")
 
+    def __add__(self, other: "Scaler") -> "Scaler":
+        """The scaler for two vectors joined end to end."""
+        return Scaler(self.means + other.means, self.deviations + other.deviations)
+
+    @property
+    def factors(self) -> np.ndarray:
+        """What each centred feature is multiplied by."""
+        return np.array([1 / deviation if deviation > 0 else 0.0 for deviation in self.deviations])
+
     def scale_value(self, value: Column, position: Column, center: bool = True) -> Column:
         """One feature's value over its deviation, after subtracting its mean if ``center`` is set."""
         deviation = F.get(array_literal(self.deviations, "double"), position)
         shifted = value - F.get(array_literal(self.means, "double"), position) if center else value
         return F.when(deviation > 0, shifted / deviation).otherwise(0.0)
-
-    def scale(self, features: ColumnOrName = "features", center: bool = True) -> Column:
-        """A whole vector, scaled."""
-        return F.transform(features, lambda value, position: self.scale_value(value, position, center))

@@ -33,7 +33,7 @@ def tf_idf_hashed(documents: DataFrame, key: str, terms: Column, slots: int = HA
     """
     if documents.isEmpty():
         lists = "n_terms bigint, slots array<int>, slot_counts array<bigint>, weights array<double>"
-        return local_frame(documents.sparkSession, [], f"{key} {documents.schema[key].dataType.simpleString()}, {lists}")
+        return local_frame(documents.sparkSession, [], f"{documents.select(key).schema.toDDL()}, {lists}")
     hashing = HashingTF(inputCol="terms", outputCol="tf", numFeatures=slots)
     counted = hashing.transform(documents.select(key, terms.alias("terms")))
     weighted = IDF(inputCol="tf", outputCol="tf_idf").fit(counted).transform(counted)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from millrace.operators.joins import join_lookup
 from millrace.operators.materialize import checkpoint
 
+_KEY_USE = "struct<key: string, holds: boolean, rule_name: string>"
+
 
 @dataclass(frozen=True)
 class NotNull:
@@ -124,7 +126,7 @@ def _key_violations(tuples: DataFrame, tables: Sequence[Table]) -> DataFrame:
         values = [table.field(name) for name in columns]
         parts = [part for value in values for part in (F.lit(" "), F.length(value).cast("string"), F.lit(":"), value)]
         key = F.concat(F.lit(str(targets.index(target))), *parts)
-        return F.struct(key.alias("key"), F.lit(holds).alias("holds"), F.lit(rule_name).cast("string").alias("rule_name"))
+        return F.struct(key, F.lit(holds), F.lit(rule_name)).cast(_KEY_USE)
 
     by_name = {table.name: table for table in tables}
     declared = {name: [] for name in by_name}
@@ -134,7 +136,7 @@ def _key_violations(tuples: DataFrame, tables: Sequence[Table]) -> DataFrame:
     for table, rule in foreign:
         declared[table.name].append(use(table, rule.columns, rule.target, False, rule.name))
 
-    listed = _per_table(declared, "struct<key: string, holds: boolean, rule_name: string>")
+    listed = _per_table(declared, _KEY_USE)
     uses = tuples.select("line_id", "table_name", F.inline(listed)).where(F.col("key").isNotNull())
     suspects = (
         uses.groupBy("key")

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from millrace.functions.columns import is_among
 from millrace.operators.materialize import Snapshot, snapshot
@@ -13,6 +14,9 @@ from millrace.session import broadcast_limit, shuffle_partitions, task_slots
 MAX_HOT_KEYS = 1000
 HOT_KEY_SAMPLE = 0.01
 
+# Salts are hashed to tasks, so it takes several per task to load them evenly.
+MIN_SALTS = 256
+
 # While a task's share of a shuffled lookup is this small, it is hashed, which spares sorting the facts.
 MAX_HASHED_BYTES_PER_TASK = 32 * 2**20
 
@@ -55,8 +59,8 @@ def join_lookup(
         return facts.join(other, _same_key(key, null_safe), how).drop(_KEY)
     hot = hot_keys(lookup.frame, key, weight) if weight else hot_keys(facts, key)
     other = lookup.frame.select(key).distinct() if how in ("semi", "anti") else lookup.frame
-    if lookup.size_bytes <= MAX_HASHED_BYTES_PER_TASK * shuffle_partitions(facts.sparkSession):
-        other = other.hint("shuffle_hash")
+    can_hash = lookup.size_bytes <= MAX_HASHED_BYTES_PER_TASK * shuffle_partitions(facts.sparkSession)
+    other = other.hint("shuffle_hash" if can_hash else "merge")
     return _salted_join(facts, other, key, hot, how, null_safe).drop(_KEY)
 
 
@@ -112,9 +116,11 @@ def _salted_join(
     other = other.withColumnRenamed(key, _KEY)
     if not hot:
         return facts.join(other, _same_key(key, null_safe), how)
-    salts = 4 * task_slots(facts.sparkSession)
-    # The input partition is the salt: it separates even equal rows, and is the same when a task is retried.
-    salt = F.when(is_among(key, hot), F.spark_partition_id() % salts).otherwise(0)
+    salts = max(4 * task_slots(facts.sparkSession), MIN_SALTS)
+    # Values tell a partition's rows apart, and the partition tells equal rows apart. Unlike a random
+    # number, neither changes when a task is retried.
+    values = [field.name for field in facts.schema if isinstance(field.dataType, NumericType | StringType)]
+    salt = F.when(is_among(key, hot), F.pmod(F.hash(F.spark_partition_id(), *values), F.lit(salts))).otherwise(0)
     last_salt = F.when(is_among(_KEY, hot), salts - 1).otherwise(0)
     copies = other.withColumn(_OTHER_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
     condition = _same_key(key, null_safe) & (F.col(_SALT) == F.col(_OTHER_SALT))

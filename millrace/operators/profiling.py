@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType
 
 from millrace.functions.columns import ColumnOrName, as_column
 from millrace.functions.numeric import divide_whole
-from millrace.operators.materialize import local_frame, snapshot, with_overall
+from millrace.operators.materialize import local_frame, snapshot
 from millrace.operators.ordering import with_running_sums
 
 # 2**14 registers give a distinct count a standard error of about 0.8%.

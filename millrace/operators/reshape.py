@@ -48,7 +48,10 @@ def parse_fields(df: DataFrame, column: str, separator: str, schema: StructType
 
 
 def flatten_fields(df: DataFrame, keep: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """One row per record and field: ``field_index``, ``field_value`` and its text form ``field_text``."""
+    """One row per record and field: ``field_index``, ``field_value`` and its text form ``field_text``.
+
+    To make rows from a record with a function of your own, see ``operators.custom.flat_map_records``.
+    """
     values = df.select(*keep, F.posexplode(F.array(*fields)).alias("field_index", "field_value"))
     return values.withColumn("field_text", F.col("field_value").cast("string"))
 

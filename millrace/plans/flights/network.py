@@ -68,11 +68,6 @@ class FlightNetwork:
         """The network as a general graph."""
         return Graph(self._airports, self.routes().select("src", "dst", F.col("n_flights").alias("n_edges")))
 
-    def create_views(self) -> None:
-        """Offer ``flight_vertices`` and ``flight_edges`` to SQL queries."""
-        self.vertices().createOrReplaceTempView("flight_vertices")
-        self.edges().createOrReplaceTempView("flight_edges")
-
     def delay_summary(self) -> DataFrame:
         """One row with the size of the network and its punctuality."""
         zero = F.lit(0)

@@ -31,7 +31,10 @@ def with_items(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def reductions(items: DataFrame) -> DataFrame:
-    """Per order: its items, the sum of their quantities and the product of their line numbers."""
+    """Per order: its items, the sum of their quantities and the product of their line numbers.
+
+    For a reducer of your own, see ``operators.custom.reduce_by_key``, which ``pack_sizes`` uses.
+    """
     return items.groupBy("l_orderkey").agg(
         F.count("*").alias("n_items"),
         F.sum("l_quantity").alias("quantity_sum"),

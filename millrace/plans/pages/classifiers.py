@@ -13,10 +13,12 @@ from millrace.ml.bayes import fit_naive_bayes, without_negatives
 from millrace.ml.descent import Descent, fit_by_descent
 from millrace.ml.elastic_net import ElasticNet, fit_elastic_nets, most_accurate
 from millrace.ml.estimators import fit, predict_probability
+from millrace.ml.linear import LinearModel
+from millrace.ml.scaling import Scaler
 from millrace.ml.trees import MAX_BINS
 from millrace.operators.materialize import cached
 from millrace.operators.sampling import is_drawn, random_split
-from millrace.plans.pages.features import CONTENT_COLUMNS, NUMERIC_COLUMNS, standardized, to_examples
+from millrace.plans.pages.features import CONTENT_COLUMNS, NUMERIC_COLUMNS, WIDTH, to_examples
 
 DEFAULT_SEED = 12345
 TREE_DEPTH = 5
@@ -38,6 +40,29 @@ class Classification:
     training_seconds: float = 0.0
 
 
+@dataclass(frozen=True)
+class StandardizedModel:
+    """A classifier fitted by gradient descent to all standardized features. ``linear.margin_of`` scores one page."""
+
+    linear: LinearModel
+    scaler: Scaler
+
+    @classmethod
+    def fit(cls, pages: DataFrame, settings: Descent) -> "StandardizedModel":
+        """Fit to all raw pages."""
+        with cached(to_examples(pages)) as examples:
+            scaler = Scaler.fit(examples, WIDTH)
+            return cls(*fit_by_descent(examples, scaler, [settings]), scaler)
+
+    def weights(self) -> dict[str, float]:
+        """The weight of each standardized feature, by name."""
+        return dict(zip(NUMERIC_COLUMNS, self.linear.scaled_weights(self.scaler)))
+
+    def score(self, pages: DataFrame) -> DataFrame:
+        """Raw pages with ``urlid``, ``label``, their margin as ``score``, and the ``prediction``."""
+        return self.linear.score(to_examples(pages)).drop("category", "features")
+
+
 def classify(pages: DataFrame, algorithm: str, seed: int = DEFAULT_SEED) -> Classification:
     """Fit one of ``ALGORITHMS`` to raw pages, and score them all."""
     if algorithm not in ALGORITHMS:
@@ -89,10 +114,8 @@ def _naive_bayes(pages: DataFrame, seed: int) -> Classification:
 
 def _linear_svm(pages: DataFrame, _seed: int) -> Classification:
     """The score is the raw margin. The model is fitted to all pages, standardized, and draws nothing at random."""
-    with cached(to_examples(pages)) as raw:
-        examples = standardized(raw)
-        (model,) = fit_by_descent(examples, len(NUMERIC_COLUMNS), [Descent("hinge", l2=0.01)])
-    return Classification(model.score(examples).withColumn("is_test", F.lit(False)))
+    model = StandardizedModel.fit(pages, Descent("hinge", l2=0.01))
+    return Classification(model.score(pages).withColumn("is_test", F.lit(False)))
 
 
 ALGORITHMS: dict[str, Callable[[DataFrame, int], Classification]] = {

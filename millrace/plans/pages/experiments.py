@@ -16,12 +16,10 @@ from millrace.ml.linear import LinearModel, score_with_each
 from millrace.ml.metrics import ranking_metrics, score_counts
 from millrace.ml.scaling import Scaler
 from millrace.ml.trees import leaf_counts, leaf_score_counts
-from millrace.operators.materialize import cached, local_frame, snapshot
+from millrace.operators.materialize import cached, checkpoint, local_frame
 from millrace.operators.sampling import is_drawn
 from millrace.operators.sets import unite
-from millrace.plans.pages.features import NUMERIC_COLUMNS, standardized, to_examples, with_category_flags
-
-WIDTH = len(NUMERIC_COLUMNS)
+from millrace.plans.pages.features import WIDTH, to_examples, with_category_flags
 
 # The values that the sweeps try.
 MAGNITUDES = (0.001, 0.01, 0.1, 1.0, 10.0)
@@ -37,19 +35,10 @@ def _describe_models(measured: DataFrame, descriptions: Sequence[Sequence], sche
     return local_frame(measured.sparkSession, rows, f"model int, {schema}").join(measured, "model", "left")
 
 
-def logistic_weights(pages: DataFrame, settings: Descent = Descent()) -> DataFrame:
-    """The ``weight`` that gradient descent gives each standardized ``feature``."""
-    with cached(to_examples(pages)) as examples:
-        scaler = Scaler.fit(examples)
-        (model,) = fit_by_descent(examples.withColumn("features", scaler.scale()), WIDTH, [settings])
-    rows = zip(NUMERIC_COLUMNS, model.weights) if scaler.means else []
-    return local_frame(pages.sparkSession, rows, "feature string, weight double")
-
-
 def compare_classifiers(pages: DataFrame) -> DataFrame:
     """Accuracy and both curve areas of four kinds of classifier on the unscaled features."""
     with cached(to_examples(pages)) as examples:
-        descended = fit_by_descent(examples, WIDTH, [Descent("logistic"), Descent("hinge", l2=0.01)])
+        descended = fit_by_descent(examples, Scaler.identity(WIDTH), [Descent("logistic"), Descent("hinge", l2=0.01)])
         counted = without_negatives(examples)
         tree = leaf_score_counts(leaf_counts(examples, "entropy", [5]), by=[])
         counts = unite(
@@ -70,13 +59,14 @@ def compare_feature_sets(pages: DataFrame) -> DataFrame:
         flagged, n_flags = with_category_flags(examples)
         # One vector holds every set: flags, features, scaled flags, scaled features. Each model uses its part.
         half = n_flags + WIDTH
-        combined = flagged.withColumn("features", F.concat("features", Scaler.fit(flagged).scale()))
+        combined = flagged.withColumn("features", F.concat("features", "features"))
+        scaler = Scaler.identity(half) + Scaler.fit(flagged, half)
         parts = {
             "raw": range(n_flags, half),
             "scaled": range(half + n_flags, 2 * half),
             "scaled_category": range(half, 2 * half),
         }
-        models = fit_by_descent(combined, 2 * half, [Descent(positions=part) for part in parts.values()])
+        models = fit_by_descent(combined, scaler, [Descent(positions=part) for part in parts.values()])
         bayes = fit_naive_bayes(flagged.withColumn("features", F.slice("features", 1, n_flags)), n_flags)
         models.append(LinearModel(bayes.weights + (0.0,) * (2 * half - n_flags), bayes.intercept))
         counts = score_counts(score_with_each(combined, models), by=["model"])
@@ -89,9 +79,9 @@ def sweep_descent(pages: DataFrame) -> DataFrame:
     """The ROC area of logistic regression as one setting at a time departs from its default."""
     variants = [(name, value) for name, values in DESCENT_VARIANTS.items() for value in values]
     with cached(to_examples(pages)) as raw:
-        flagged, n_flags = with_category_flags(raw)
-        examples = standardized(flagged)
-        models = fit_by_descent(examples, n_flags + WIDTH, [Descent(**{name: value}) for name, value in variants])
+        examples, n_flags = with_category_flags(raw)
+        scaler = Scaler.fit(examples, n_flags + WIDTH)
+        models = fit_by_descent(examples, scaler, [Descent(**{name: value}) for name, value in variants])
         counts = score_counts(score_with_each(examples, models), by=["model"])
         measured = ranking_metrics(counts, cutoff=0, by=["model"])
     described = _describe_models(measured, variants, "param_name string, param_value double")
@@ -102,9 +92,9 @@ def sweep_penalty_with_holdout(pages: DataFrame, test_fraction: float = 0.4, see
     """The ROC area on training and on held-out pages for each L2 penalty. A gap between them shows overfitting."""
     with cached(to_examples(pages)) as raw:
         flagged, n_flags = with_category_flags(raw)
-        examples = standardized(flagged).withColumn("is_test", is_drawn(["urlid"], test_fraction, seed))
-        settings = [Descent(l2=l2) for l2 in HOLDOUT_PENALTIES]
-        models = fit_by_descent(examples.where(~F.col("is_test")), n_flags + WIDTH, settings)
+        examples = flagged.withColumn("is_test", is_drawn(["urlid"], test_fraction, seed))
+        scaler, settings = Scaler.fit(flagged, n_flags + WIDTH), [Descent(l2=l2) for l2 in HOLDOUT_PENALTIES]
+        models = fit_by_descent(examples.where(~F.col("is_test")), scaler, settings)
         by = ["model", "is_test"]
         sides = ranking_metrics(score_counts(score_with_each(examples, models), by=by), cutoff=0, by=by)
     is_test, n_rows, area = F.col("is_test"), F.col("n_rows"), F.col("area_roc")
@@ -127,7 +117,7 @@ def sweep_tree_depth(pages: DataFrame) -> DataFrame:
         def grow(impurity: str) -> DataFrame:
             return leaf_counts(examples, impurity, TREE_DEPTHS).withColumn("impurity", F.lit(impurity))
 
-        leaves = snapshot(unite(*pool.map(inheritable_thread_target(spark)(grow), IMPURITIES))).frame
+        leaves = checkpoint(unite(*pool.map(inheritable_thread_target(spark)(grow), IMPURITIES)))
     by = ["impurity", "max_depth"]
     settings = [(impurity, depth) for impurity in IMPURITIES for depth in TREE_DEPTHS]
     return (

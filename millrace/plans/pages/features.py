@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import array_literal
 from millrace.functions.parsing import to_number, to_numbers
 from millrace.functions.text import strip_quotes
-from millrace.ml.scaling import Scaler, feature_statistics
+from millrace.ml.scaling import feature_statistics
 from millrace.operators.encoding import Dictionary
 
 # The numeric columns of a page file, in order. All but the first describe the page's own content.
@@ -37,6 +37,7 @@ NUMERIC_COLUMNS = (
     "spelling_errors_ratio",
 )
 CONTENT_COLUMNS = NUMERIC_COLUMNS[1:]
+WIDTH = len(NUMERIC_COLUMNS)
 
 UNKNOWN_CATEGORY = "?"
 
@@ -75,8 +76,3 @@ def with_category_flags(examples: DataFrame) -> tuple[DataFrame, int]:
     categories = Dictionary(examples, "category")
     flagged = categories.one_hot(examples, "flags", "double").withColumn("features", F.concat("flags", "features"))
     return flagged.select(*examples.columns), categories.size
-
-
-def standardized(examples: DataFrame) -> DataFrame:
-    """Scale every feature to mean 0 and deviation 1 over all the examples."""
-    return examples.withColumn("features", Scaler.fit(examples).scale())

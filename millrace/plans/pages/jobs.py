@@ -9,7 +9,7 @@ from millrace.ml import metrics
 from millrace.ml.descent import Descent
 from millrace.operators.materialize import checkpoint
 from millrace.plans.pages import experiments, features
-from millrace.plans.pages.classifiers import DEFAULT_SEED, classify
+from millrace.plans.pages.classifiers import DEFAULT_SEED, StandardizedModel, classify
 from millrace.plans.reports import Report, one_row
 from millrace.sources.delimited import write_delimited
 from millrace.sources.filesystem import FileSystem
@@ -65,11 +65,14 @@ def classify_pages(spark: SparkSession, algorithm: str, pages: str, output: str,
 
 
 def fit_page_weights(
-    spark: SparkSession, pages: str, *, iterations: int = 10, step: float = 1.0, l2: float = 0.0
+    spark: SparkSession, pages: str, output: str, *, iterations: int = 10, step: float = 1.0, l2: float = 0.0
 ) -> Report:
-    """Report the weights that gradient descent gives the standardized page features."""
-    settings = Descent("logistic", iterations, step, l2)
-    return dict(experiments.logistic_weights(read_pages(spark, pages), settings).collect())
+    """Fit logistic regression by gradient descent, write every page's score, and report the weights."""
+    FileSystem(spark).require_absent(output)
+    rows = read_pages(spark, pages)
+    model = StandardizedModel.fit(rows, Descent("logistic", iterations, step, l2))
+    model.score(rows).write.parquet(output)
+    return model.weights()
 
 
 def run_page_experiment(spark: SparkSession, experiment: str, pages: str) -> Report:

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.ml import metrics
+from millrace.ml.descent import Descent
 from millrace.ml.scaling import Scaler
 from millrace.operators.encoding import Dictionary
-from millrace.operators.materialize import with_computed_once, with_overall
+from millrace.operators.materialize import local_frame, with_computed_once, with_overall
 from millrace.plans.pages import experiments, features
-from millrace.plans.pages.classifiers import classify
+from millrace.plans.pages.classifiers import StandardizedModel, classify
 from millrace.sources.tables import load_table, spread
 
 
@@ -38,9 +39,10 @@ def page_feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_category_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's category flags and features, raw and standardized, one row per position."""
-    flagged, _ = features.with_category_flags(features.to_examples(_pages(spark, data_dir)))
+    flagged, n_flags = features.with_category_flags(features.to_examples(_pages(spark, data_dir)))
     cells = flagged.select("urlid", F.posexplode_outer("features").alias("feature_index", "raw_value"))
-    return cells.withColumn("scaled_value", Scaler.fit(flagged).scale_value(F.col("raw_value"), F.col("feature_index")))
+    scaler = Scaler.fit(flagged, n_flags + features.WIDTH)
+    return cells.withColumn("scaled_value", scaler.scale_value(F.col("raw_value"), F.col("feature_index")))
 
 
 def category_frequency_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +85,9 @@ def page_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_logistic_descent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight of each standardized feature after ten steps of gradient descent."""
-    return experiments.logistic_weights(_pages(spark, data_dir))
+    has_pages = not load_table(spark, data_dir, "page_features").isEmpty()
+    weights = StandardizedModel.fit(_pages(spark, data_dir), Descent()).weights() if has_pages else {}
+    return local_frame(spark, weights.items(), "feature string, weight double")
 
 
 def page_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

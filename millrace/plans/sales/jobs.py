@@ -27,6 +27,7 @@ def read_sales(spark: SparkSession, sets: list[str], line_end: str | None = None
     """Unite sets of files with headers, inferring their types. Rows are numbered if they have no ``line_id``."""
     rows = read_inferred(spark, sets, line_end=line_end)
     rows = rows.toDF(*[name.lower() for name in rows.columns])
+    rows = rows if TARGET in rows.columns else rows.withColumn(TARGET, F.lit(None))
     rows = rows if "line_id" in rows.columns else with_position(rows, "line_id")
     return rows.withColumns({name: F.col(name).try_cast(wide) for name, wide in _WIDE_TYPES.items()})
 
@@ -45,7 +46,8 @@ def profile_sales(spark: SparkSession, sets: list[str], output: str) -> None:
     """Write summary statistics, distinct counts, category frequencies and sales per type of outlet."""
     FileSystem(spark).require_absent(output)
     sales = checkpoint(read_sales(spark, sets))
-    for report in (profile.describe, profile.distinct_counts, profile.category_frequencies, profile.sales_by_outlet_type):
+    reports = (profile.describe, profile.distinct_counts, profile.category_frequencies, profile.sales_by_outlet_type)
+    for report in reports:
         write_delimited(report(sales), f"{output}/{report.__name__}", header=True)
 
 

@@ -1,9 +1,10 @@
-"""Jobs on a folder of the staff database's dump files."""
+"""Jobs on the staff database's dump files and tables."""
 
 from pyspark.sql import SparkSession
 
 from millrace.operators.constraints import find_violations
 from millrace.plans.reports import Report
+from millrace.plans.staff.assignments import create_views
 from millrace.plans.staff.schema import TABLES
 from millrace.sources.filesystem import FileSystem
 from millrace.sources.sql_dump import REJECTED, dump_tuples, read_stored, store_dump
@@ -16,6 +17,13 @@ def load_dump(spark: SparkSession, dumps: str, output: str) -> Report:
     return {name: read_stored(spark, output, name).count() for name in [*(table.name for table in TABLES), REJECTED]}
 
 
+def find_current_departments(spark: SparkSession, periods: str, output: str) -> None:
+    """Write each employee's current department from a Parquet table of assignment periods, and offer SQL views."""
+    FileSystem(spark).require_absent(output)
+    create_views(spark.read.parquet(periods))
+    spark.table("current_assignments").write.parquet(output)
+
+
 def check_dump(spark: SparkSession, dumps: str, output: str) -> Report:
     """Write every tuple of dump files that breaks a rule as a Parquet table, and count the breaches per rule."""
     FileSystem(spark).require_absent(output)

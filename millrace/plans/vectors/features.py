@@ -9,7 +9,7 @@ from millrace.ml.scaling import Scaler
 
 def fit_scaler(vectors: DataFrame, width: int) -> Scaler:
     """The mean and deviation of each feature, absent values counting as 0."""
-    return Scaler.fit(vectors, densify("indices", "values", width))
+    return Scaler.fit(vectors, width, densify("indices", "values", width))
 
 
 def scaled_cells(vectors: DataFrame, width: int, scaler: Scaler) -> DataFrame:

@@ -7,7 +7,9 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from millrace.cli import JOBS, build_parser, main
-from millrace.plans.staff.assignments import create_views
+from millrace.operators.custom import column_function
+from millrace.plans.sales.jobs import read_sales
+from millrace.plans.sales.preparation import features
 from millrace.sources.sql_dump import read_stored
 from tests.support import assert_rows, data_files, lines_in, write_file
 
@@ -17,7 +19,10 @@ DEPARTURES = """date,delay,distance,origin,destination
 1020600, -8,NA,SFO,YVR
 TBD,1,1,SEA,XXX
 """
-CODE_LIST = "City\tState\tCountry\tIATA\rSeattle\tWA\tUSA\tSEA\rBay\tCA\tUSA\tSFO\rVancouver\tBC\tCanada\tYVR\rIdle\t\tUSA\tIDL"
+CODE_LIST = (
+    "City\tState\tCountry\tIATA\r"
+    "Seattle\tWA\tUSA\tSEA\rBay\tCA\tUSA\tSFO\rVancouver\tBC\tCanada\tYVR\rIdle\t\tUSA\tIDL"
+)
 WORLD_LIST = '1,"North, ""Old"" Field","Nome","Canada","A","B",64.5,1\n2,"South","Lima","Peru","C","D",-12,2\n'
 LOG_HEADER = "host\tlogname\ttime\tmethod\turl\tresponse\tbytes\n"
 SALES_COLUMNS = (
@@ -212,7 +217,7 @@ def test_page_jobs(spark, run, file, out):
     with pytest.raises(ValueError, match="LR, DT, RF, GBT, NB, SVM"):
         run("classify-pages", "KNN", pages, out / "none")
 
-    weights = run("fit-page-weights", pages, "--iterations", 1, "--step", 2)
+    weights = run("fit-page-weights", pages, out / "margins", "--iterations", 1, "--step", 2)
     assert weights.pop("avglinksize") == pytest.approx((59 / 60) ** 0.5) and set(weights.values()) == {0}
     assert {row["area_roc"] for row in run("run-page-experiment", "smoothing", pages)["smoothing"]} == {0.5}
 
@@ -250,7 +255,16 @@ def test_document_jobs(run, file, out, tmp_path):
     assert (tmp_path / "copy").read_bytes() == (tmp_path / "in" / "a.html").read_bytes()
 
 
-def test_assignments_are_offered_as_views(spark, table):
+def test_current_departments_are_written_and_offered_as_views(spark, run, table, out):
     rows = [(1, "d1", date(1990, 1, 1), date(1995, 1, 1)), (1, "d2", date(1995, 1, 1), date(9999, 1, 1))]
-    create_views(table(rows, "emp_no bigint, dept_no string, from_date date, to_date date"))
+    table(rows, "emp_no bigint, dept_no string, from_date date, to_date date").write.parquet(str(out / "periods"))
+    run("find-current-departments", out / "periods", out / "current")
+    assert_rows(parquet(spark, out / "current"), rows[1:])
     assert_rows(spark.sql("SELECT dept_no FROM current_assignments NATURAL JOIN latest_assignment_dates"), [("d2",)])
+
+
+def test_a_recoding_function_mends_a_sales_column_before_it_is_encoded(spark, file):
+    misspelled = file("sales.csv", f"{SALES_COLUMNS},Item_Outlet_Sales\nFD1,1,LF,1,Teas,1,O1,1999,,,GroceryStore,\n")
+    mend = column_function(lambda kind: kind.replace("yS", "y S"), "string")
+    encoded = features(read_sales(spark, [misspelled]), {"outlet_type": mend})
+    assert_rows(encoded.select("outlet_type_0", "outlet_size_1"), [(1.0, 1.0)])

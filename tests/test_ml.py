@@ -50,7 +50,7 @@ def test_regression_metrics_equal_those_of_sparks_evaluator(scored):
 def test_block_sums_survive_lost_partitions_and_a_second_level(spark, monkeypatch):
     monkeypatch.setattr("millrace.ml.blocks.MAX_FETCHED_SUMS", 2)
     examples = spark.range(10, numPartitions=5).selectExpr("int(id > 1) AS label", "array(double(id), 1D) AS features")
-    with packed(examples, 2) as blocks:
+    with packed(examples, Scaler.identity(2)) as blocks:
         before = blocks.mean(lambda signed: signed.sum(axis=0))
         spark.catalog.clearCache()
         assert list(blocks.mean(lambda signed: signed.sum(axis=0))) == list(before) == [4.3, 0.6]
@@ -78,8 +78,7 @@ def test_an_elastic_net_copes_with_one_class_and_a_constant_feature(table):
 
 
 def test_a_single_vector_scales_to_zero(table):
-    example = table([(1, [3.0, -1.0])], SCHEMA)
-    assert_rows(example.select(Scaler.fit(example).scale()), [([0.0, 0.0],)])
+    assert list(Scaler.fit(table([(1, [3.0, -1.0])], SCHEMA), 2).factors) == [0, 0]
 
 
 def test_a_deep_tree_is_cut_into_its_upper_levels(table):

@@ -113,11 +113,10 @@ def test_shards_agree_on_which_words_belong_together(spark, table, monkeypatch):
     monkeypatch.setattr(embeddings, "MAX_BITMAP_BYTES", 8)
     chance = np.random.default_rng(0)
     sentences = [([f"{'abcd'[i % 4]}{n}" for n in chance.integers(25, size=10)] + [f"rare{i}"],) for i in range(1200)]
-    lonely = [(["lonely"],)] * 5
+    texts = table([*sentences, *[(["lonely"],)] * 5, ([],), (None,)], "terms array<string>").coalesce(3)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
     try:
-        rows = embeddings.word_vectors(table([*sentences, *lonely, ([],), (None,)], "terms array<string>").coalesce(3), 1)
-        unit = unit_vectors(rows.collect())
+        unit = unit_vectors(embeddings.word_vectors(texts, seed=1).collect())
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert np.isfinite(unit.pop("lonely")).all() and len(unit) == 100

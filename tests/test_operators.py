@@ -51,7 +51,8 @@ def test_integer_mean_and_median_are_cut_toward_zero(table, tiny_pieces, values,
 
 
 def test_equal_values_all_fall_in_the_last_bin(table):
-    assert_rows(profiling.relative_histogram(table([(4,), (4,)], "v int"), "v", 2), [(0, 4.0, 0, 0.0), (1, 4.0, 2, 1.0)])
+    histogram = profiling.relative_histogram(table([(4,), (4,)], "v int"), "v", bins=2)
+    assert_rows(histogram, [(0, 4.0, 0, 0.0), (1, 4.0, 2, 1.0)])
 
 
 def test_markers_stay_when_there_is_nothing_to_fill_them_from(table):
@@ -81,7 +82,7 @@ def test_typed_tables_are_checked_against_declared_rules(table):
 
 def test_samples_depend_on_the_seed_but_not_on_the_partitions(spark):
     def drawn(partitions, seed):
-        return {row.id for row in sampling.sample_rows(spark.range(0, 9000, 1, partitions), ["id"], 0.1, seed).collect()}
+        return set(sampling.sample_rows(spark.range(9000, numPartitions=partitions), ["id"], 0.1, seed).collect())
 
     sample = drawn(3, seed=1)
     assert sample == drawn(11, seed=1)
@@ -133,7 +134,8 @@ def test_a_python_function_serves_columns_and_sql(spark, table):
 
 
 def test_a_snapshot_measures_nested_values(table):
-    nested = table([(["x" * 1000], {"k": "y" * 1000}, ("z" * 1000,))], "a array<string>, m map<string,string>, s struct<t string>")
+    schema = "a array<string>, m map<string,string>, s struct<t string>"
+    nested = table([(["x" * 1000], {"k": "y" * 1000}, ("z" * 1000,))], schema)
     measured = snapshot(nested, longest=F.max(F.size("a")))
     assert (measured.rows, measured.totals) == (1, {"longest": 1})
     assert 3000 < measured.size_bytes < 3500
