@@ -9,12 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.joins import join_lookup
-from millrace.operators.materialize import Snapshot, snapshot
-from millrace.session import task_slots
+from millrace.operators.joins import can_broadcast, join_lookup, join_roles
+from millrace.operators.materialize import Snapshot, checkpoint, snapshot
 
-# Paths multiply within the task that holds them, so a level with more than this is dealt out anew.
-MAX_UNSPREAD_PATHS = 50_000
+# Iterations cut their lineage after this many hops.
+HOPS_PER_CHECKPOINT = 5
 
 
 @dataclass(frozen=True)
@@ -48,35 +47,60 @@ class Graph:
         ``nearest``, only the goals closest to the start count. A row has the vertex ids in ``path``, the
         last of them in ``dst``, and in ``n_walks`` the number of ways to follow them over parallel edges.
 
-        The search is breadth-first, with one join and one checkpoint per hop.
+        A breadth-first search first finds each vertex's distance. The paths then grow backwards from
+        the goals, so none is spelled out that is not part of the result.
         """
-        links = snapshot(self.links.select("src", "dst", "n_edges"))
-        goals = None if goal is None else snapshot(self.vertices.where(goal).select(F.col("id").alias("dst")))
-        origins = self.vertices.where(start).select(
-            F.col("id").alias("dst"), F.array("id").alias("path"), F.lit(1.0).alias("n_walks")
+        stays = self.vertices.selectExpr("id AS src", "id AS dst", "0L AS n_edges", "0 AS length")
+        moves = snapshot(self.links.select("src", "dst", "n_edges", F.lit(1).alias("length")).union(stays))
+        distances = _distances(self.vertices.where(start).select("id"), moves, max_hops)
+
+        ends = distances.frame.where(F.col("hops") > 0)
+        if goal is not None:
+            ends = ends.join(self.vertices.where(goal), "id", "semi")
+        if nearest:
+            ends = ends.where(F.col("hops") == ends.agg(F.min("hops")).scalar())
+        return _paths_to(ends, moves, distances)
+
+
+def _distances(origins: DataFrame, moves: Snapshot, max_hops: int | None) -> Snapshot:
+    """The fewest ``hops`` to each vertex ``id`` within reach, and the largest of them as the total ``depth``.
+
+    ``moves`` holds the links and a move of length 0 from each vertex to itself. A hop thus reads the
+    hop before it only once, which lets several hops run as one plan.
+    """
+    reached, hops = origins.withColumn("hops", F.lit(0)), 0
+    while True:
+        last = hops + HOPS_PER_CHECKPOINT if max_hops is None else min(hops + HOPS_PER_CHECKPOINT, max_hops)
+        for hop in range(hops, last):
+            at = reached.withColumnRenamed("id", "src")
+            # Links that are too many to broadcast become the large side, whose hubs are then split.
+            joined = join_lookup(at, moves, "src") if can_broadcast(moves) else join_lookup(moves.frame, at, "src")
+            reached = (
+                joined.where((F.col("length") == 0) | (F.col("hops") == hop))
+                .groupBy(F.col("dst").alias("id"))
+                .agg(F.min(F.col("hops") + F.col("length")).alias("hops"))
+            )
+        stored = snapshot(reached, depth=F.coalesce(F.max("hops"), F.lit(0)))
+        if stored.totals["depth"] < last or last == max_hops:
+            return stored
+        reached, hops = stored.frame, last
+
+
+def _paths_to(ends: DataFrame, moves: Snapshot, distances: Snapshot) -> DataFrame:
+    """Lengthen paths at the front, by every link from a vertex one hop closer, until all begin at a start."""
+    located = join_roles(moves.frame, distances, "id", {"src": "_src", "dst": "_dst"})
+    forward = located.where(F.col("hops_dst") == F.col("hops_src") + 1)
+    steps_back = snapshot(forward.select(F.col("dst").alias("front"), "src", "n_edges"))
+
+    paths = ends.selectExpr("id AS dst", "id AS front", "array(id) AS path", "1D AS n_walks")
+    for hop in range(distances.totals["depth"]):
+        if hop and hop % HOPS_PER_CHECKPOINT == 0:
+            # Paths multiply within the task that holds them, so they are evened out as well.
+            paths = checkpoint(paths.hint("rebalance"))
+        paths = join_lookup(paths, steps_back, "front", "left").selectExpr(
+            "dst",
+            "coalesce(src, front) AS front",
+            "IF(src IS NULL, path, concat(array(src), path)) AS path",
+            "n_walks * coalesce(n_edges, 1) AS n_walks",
         )
-
-        def at_goals(paths: DataFrame) -> DataFrame:
-            return paths if goals is None else join_lookup(paths, goals, "dst", "semi")
-
-        frontier = reached = snapshot(origins)
-        hops = 0
-        while frontier.rows and hops != max_hops:
-            frontier = snapshot(join_lookup(_extend(frontier, links), reached, "dst", "anti"))
-            reached = reached.union(frontier)
-            hops += 1
-            if nearest and not at_goals(frontier.frame).isEmpty():
-                break
-        return at_goals(reached.frame.where(F.size("path") > 1))
-
-
-def _extend(paths: Snapshot, links: Snapshot) -> DataFrame:
-    """Every path followed by every link that leaves its last vertex."""
-    ends = paths.frame.withColumnRenamed("dst", "src")
-    if paths.rows > MAX_UNSPREAD_PATHS:
-        ends = ends.repartition(task_slots(ends.sparkSession), "path")
-    return join_lookup(ends, links, "src").select(
-        "dst",
-        F.array_append("path", F.col("dst")).alias("path"),
-        (F.col("n_walks") * F.col("n_edges")).alias("n_walks"),
-    )
+    return paths.drop("front")

@@ -23,6 +23,11 @@ MAX_HASHED_BYTES_PER_TASK = 32 * 2**20
 _KEY, _SALT, _OTHER_SALT = "_other_key", "_salt", "_other_salt"
 
 
+def can_broadcast(table: Snapshot) -> bool:
+    """Whether a table's measured size is within the session's broadcast limit."""
+    return table.size_bytes <= broadcast_limit(table.frame.sparkSession)
+
+
 def hot_keys(df: DataFrame, key: str, weight: str | None = None) -> list:
     """The values of ``key`` that would each fill half a task of a shuffle; at most ``MAX_HOT_KEYS``.
 
@@ -54,7 +59,7 @@ def join_lookup(
     ``weight`` may name a lookup column that counts each key's facts, which saves sampling them.
     """
     lookup = lookup if isinstance(lookup, Snapshot) else snapshot(lookup)
-    if lookup.size_bytes <= broadcast_limit(facts.sparkSession):
+    if can_broadcast(lookup):
         other = F.broadcast(lookup.frame.withColumnRenamed(key, _KEY))
         return facts.join(other, _same_key(key, null_safe), how).drop(_KEY)
     hot = hot_keys(lookup.frame, key, weight) if weight else hot_keys(facts, key)

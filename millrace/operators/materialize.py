@@ -33,10 +33,6 @@ class Snapshot:
         """Some of the rows. The measured figures stay, as upper bounds."""
         return replace(self, frame=self.frame.where(condition))
 
-    def union(self, other: "Snapshot") -> "Snapshot":
-        """The rows of both tables, without writing them again."""
-        return Snapshot(self.frame.union(other.frame), self.rows + other.rows, self.size_bytes + other.size_bytes, {})
-
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute a table once and store it in the shared folder, where it survives the loss of any executor."""
@@ -46,7 +42,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def snapshot(df: DataFrame, **totals: Column) -> Snapshot:
     """Checkpoint a table, and in the same pass measure its rows, its size and any numeric aggregates in ``totals``."""
-    row_bytes = sum((_value_bytes(df[field.name], field.dataType) for field in df.schema), F.lit(_WORD_BYTES))
+    row_bytes = F.expr(_fields_bytes_sql(df.schema))
     # An ``Observation`` object would leave the session unserializable in Spark 4.1, which breaks every
     # ``pyspark.ml`` model that keeps a training summary. Metrics observed by name have no such effect.
     observed = df.observe("snapshot", F.count("*"), F.sum(row_bytes), *totals.values())
@@ -56,21 +52,24 @@ def snapshot(df: DataFrame, **totals: Column) -> Snapshot:
     return Snapshot(frame, rows, size_bytes or 0, dict(zip(totals, others)))
 
 
-def _value_bytes(value: Column, data_type: DataType) -> Column | int:
-    """The bytes that a value takes in a row, padding included."""
+def _fields_bytes_sql(fields: StructType, prefix: str = "") -> str:
+    """SQL for the bytes that a row or struct takes in memory: a word per field, plus what does not fit in one."""
+    contents = [_content_bytes_sql(f"{prefix}`{field.name.replace('`', '``')}`", field.dataType) for field in fields]
+    return " + ".join([f"{_WORD_BYTES * (len(fields) + 1)}L", *[sql for sql in contents if sql != "0"]])
+
+
+def _content_bytes_sql(value: str, data_type: DataType) -> str:
     if isinstance(data_type, StringType | BinaryType):
-        content = F.octet_length(value).cast("bigint")
-    elif isinstance(data_type, StructType):
-        content = sum((_value_bytes(value[field.name], field.dataType) for field in data_type), F.lit(0))
-    elif isinstance(data_type, ArrayType):
-        zero = F.lit(0).cast("bigint")
-        content = F.aggregate(value, zero, lambda total, item: total + _value_bytes(item, data_type.elementType))
-    elif isinstance(data_type, MapType):
-        keys = _value_bytes(F.map_keys(value), ArrayType(data_type.keyType))
-        content = keys + _value_bytes(F.map_values(value), ArrayType(data_type.valueType))
-    else:
-        return _WORD_BYTES
-    return F.coalesce(content, F.lit(0)) + 2 * _WORD_BYTES
+        return f"coalesce(octet_length({value}) + {_WORD_BYTES}, 0)"
+    if isinstance(data_type, StructType):
+        return _fields_bytes_sql(data_type, f"{value}.")
+    if isinstance(data_type, ArrayType):
+        item = f"{_WORD_BYTES} + {_content_bytes_sql('item', data_type.elementType)}"
+        return f"coalesce(aggregate({value}, {2 * _WORD_BYTES}L, (total, item) -> total + {item}), 0)"
+    if isinstance(data_type, MapType):
+        keys = _content_bytes_sql(f"map_keys({value})", ArrayType(data_type.keyType))
+        return f"{keys} + {_content_bytes_sql(f'map_values({value})', ArrayType(data_type.valueType))}"
+    return "0"
 
 
 @contextmanager

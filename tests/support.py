@@ -23,8 +23,6 @@ def start_session() -> SparkSession:
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.log.level": "ERROR",
         "spark.driver.memory": "4g",
-        # The tests run thousands of tiny jobs, for which the JVM's optimising compiler never pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     return create_session("local[*]", settings)
 

@@ -19,7 +19,7 @@ def paths(graph, start, goal=None, **options):
 
 
 def test_all_equally_short_paths_appear_once(graph, no_broadcasts, monkeypatch):
-    monkeypatch.setattr("millrace.operators.graph.MAX_UNSPREAD_PATHS", 1)
+    monkeypatch.setattr("millrace.operators.graph.HOPS_PER_CHECKPOINT", 2)
     assert paths(graph, "a") == [("ab", 2), ("abd", 2), ("abde", 2), ("ac", 1), ("acd", 3), ("acde", 3)]
 
 
