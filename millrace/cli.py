@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from types import NoneType, UnionType
 from typing import get_args, get_origin
 
+from millrace.plans import catalog
 from millrace.plans.airports import jobs as airports
 from millrace.plans.corpus import jobs as corpus
 from millrace.plans.flights import jobs as flights
@@ -26,6 +27,7 @@ from millrace.plans.vectors import jobs as vectors
 from millrace.session import create_session
 
 JOBS: tuple[Callable, ...] = (
+    catalog.run_query,
     flights.build_flight_graph,
     flights.report_flights,
     flights.find_routes,
@@ -88,7 +90,8 @@ JOBS: tuple[Callable, ...] = (
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="millrace", description="Run a job on Spark.")
-    commands = parser.add_subparsers(metavar="COMMAND", required=True)
+    parser.add_argument("--list-queries", action="store_true", help="show the queries that run-query offers")
+    commands = parser.add_subparsers(metavar="COMMAND")
     for job in JOBS:
         description = inspect.getdoc(job)
         command = commands.add_parser(
@@ -120,8 +123,12 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
-    arguments = vars(build_parser().parse_args(argv))
-    job = arguments.pop("job")
-    report = job(create_session(), **arguments)
-    if report is not None:
+    parser = build_parser()
+    arguments = vars(parser.parse_args(argv))
+    job = arguments.pop("job", None)
+    if arguments.pop("list_queries"):
+        print(catalog.describe_queries())
+    elif job is None:
+        parser.error("name a command")
+    elif (report := job(create_session(), **arguments)) is not None:
         print(json.dumps(report, indent=2, ensure_ascii=False, default=str))

@@ -22,8 +22,9 @@ class ExampleBlocks:
     """
 
     def __init__(self, blocks: DataFrame, width: int):
-        self._blocks, self._width = blocks, width
-        self._tasks = blocks.rdd.getNumPartitions()
+        # A pass does little work per row, so it is given one wave of tasks and no more.
+        self._blocks = blocks.coalesce(blocks.sparkSession.sparkContext.defaultParallelism)
+        self._tasks, self._width = self._blocks.rdd.getNumPartitions(), width
 
     def mean(self, block_sum: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """In one pass, add up what ``block_sum`` gives for each matrix, and divide by the number of examples."""

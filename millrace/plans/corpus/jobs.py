@@ -10,7 +10,7 @@ from millrace.operators import text
 from millrace.operators.materialize import snapshot
 from millrace.plans.reports import Report, one_row
 from millrace.sources.filesystem import FileSystem, input_files
-from millrace.sources.text_files import read_lines, read_whole_files, write_lines
+from millrace.sources.text_files import read_lines, read_numbered_lines, read_whole_files, write_lines
 
 
 def count_words(spark: SparkSession, texts: str, output: str, *, drop_empty: bool = False) -> Report:
@@ -42,10 +42,15 @@ def sum_numbers(spark: SparkSession, texts: str) -> Report:
     return one_row(text.sum_number_tokens(read_lines(spark, texts), "line"))
 
 
-def weigh_terms(spark: SparkSession, texts: str, output: str, *, hashed: bool = False) -> None:
-    """Write the TF-IDF weights of each file's terms as a Parquet table, by term or as hashed vectors."""
+def weigh_terms(spark: SparkSession, texts: str, output: str, *, hashed: bool = False, by_line: bool = False) -> None:
+    """Write the TF-IDF weights of each file, or of each line, as a Parquet table: by term or as hashed vectors."""
+    FileSystem(spark).require_absent(output)
     weigh = tf_idf_hashed if hashed else tf_idf_by_term
-    weigh(read_whole_files(spark, texts), "path", split_terms("text")).write.parquet(output)
+    if by_line:
+        weights = weigh(read_numbered_lines(spark, texts), "line_id", split_terms("line"))
+    else:
+        weights = weigh(read_whole_files(spark, texts), "path", split_terms("text"))
+    weights.write.parquet(output)
 
 
 def learn_word_vectors(spark: SparkSession, texts: str, output: str, *, seed: int = 42) -> None:

@@ -93,9 +93,10 @@ def track_routes(
     progress: str,
     *,
     files_per_batch: int | None = None,
+    state_partitions: int | None = None,
     follow: bool = False,
 ) -> None:
     """Keep flight counts and delay totals per route up to date as departure files arrive in a folder."""
     arriving = spooled_records(spark, spool, SCHEMA, header=True, files_per_batch=files_per_batch)
     totals = route_totals(arriving).drop("n_timed")
-    upsert_totals(totals, route_table(spark, table), progress, follow).awaitTermination()
+    upsert_totals(totals, route_table(spark, table), progress, follow, state_partitions).awaitTermination()

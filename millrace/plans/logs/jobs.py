@@ -70,11 +70,12 @@ def track_hosts(
     progress: str,
     *,
     files_per_batch: int | None = None,
+    state_partitions: int | None = None,
     follow: bool = False,
 ) -> None:
     """Keep request and byte totals per host up to date as log files arrive in a folder."""
     totals = lines.host_totals(spooled_lines(spark, spool, files_per_batch))
-    upsert_totals(totals, host_table(spark, table), progress, follow).awaitTermination()
+    upsert_totals(totals, host_table(spark, table), progress, follow, state_partitions).awaitTermination()
 
 
 def log_socket_lines(spark: SparkSession, host: str, port: int, log: str, progress: str) -> None:

@@ -3,16 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.session import changed_setting, shuffle_partitions
 from millrace.sources.batches import KeyedTable
 from millrace.streaming.spool import start
 
 
-def upsert_totals(totals: DataFrame, table: KeyedTable, progress: str, follow: bool = False) -> StreamingQuery:
+def upsert_totals(
+    totals: DataFrame, table: KeyedTable, progress: str, follow: bool = False, state_partitions: int | None = None
+) -> StreamingQuery:
     """After each batch, upsert the rows of a streaming aggregate that the batch has changed.
 
     The totals live in Spark's state store, and tasks reduce their rows before they reach it, so a hot
     key is no bottleneck. There is no watermark: a row counts however late it is. A batch that is
     repeated after a stop upserts the same totals again, which changes nothing.
+
+    Every batch commits each of the ``state_partitions``, so about one per core is best. Their number is
+    fixed by the first run, and defaults to the session's shuffle partitions.
     """
+    spark = totals.sparkSession
     writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
-    return start(writer, progress, follow)
+    # A stream copies the session's settings when it starts.
+    with changed_setting(spark, "spark.sql.shuffle.partitions", state_partitions or shuffle_partitions(spark)):
+        return start(writer, progress, follow)

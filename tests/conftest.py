@@ -4,6 +4,7 @@ import pytest
 
 from millrace.operators import ordering, reshape
 from millrace.operators.materialize import local_frame
+from millrace.session import changed_setting
 from tests.odd_rows import write_tables
 from tests.support import data_folder, start_session
 
@@ -48,6 +49,5 @@ def tiny_pieces(monkeypatch):
 @pytest.fixture
 def no_broadcasts(spark):
     """Treat every table as too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with changed_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        yield

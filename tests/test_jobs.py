@@ -62,6 +62,13 @@ def test_every_job_is_a_documented_command():
     assert all(job.__name__.replace("_", "-") in usage for job in JOBS)
 
 
+def test_any_query_can_be_listed_and_run(spark, run, data_dir, out, capsys):
+    main(["--list-queries"])
+    assert "top_routes\n    The twenty busiest routes." in capsys.readouterr().out
+    run("run-query", "user_age_histogram", data_dir, out)
+    assert parquet(spark, out).count() == 17
+
+
 def test_flight_jobs(spark, run, file, out):
     inputs = file("departures.csv", DEPARTURES), file("codes.txt", CODE_LIST)
     assert run("build-flight-graph", *inputs, out / "graph") == {"n_vertices": 3, "n_edges": 3}
@@ -129,6 +136,8 @@ def test_text_jobs(spark, run, file, out, tmp_path):
     assert lines_in(out / "found") == ["a -2"]
     run("weigh-terms", texts, out / "weights")
     assert_rows(parquet(spark, out / "weights").where("term = 'a'").select("tf", "df", "weight"), [(1, 2, 0.0)] * 2)
+    run("weigh-terms", texts, out / "hashed", "--hashed", "--by-line")
+    assert_rows(parquet(spark, out / "hashed").select("line_id", "n_terms"), enumerate([4, 0, 1, 2]))
     run("learn-word-vectors", file("c.txt", "x y\n" * 5 + "z"), out / "vectors")
     assert_rows(parquet(spark, out / "vectors").select("word", "occurrences"), [("x", 5), ("y", 5)])
 

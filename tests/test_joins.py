@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.joins import hot_keys, join_children, join_lookup, tiled_join
 from millrace.operators.materialize import snapshot
+from millrace.session import changed_setting
 from tests.support import assert_rows, largest_partition, plan_of
 
 N_FACTS = 16_000
@@ -13,10 +14,9 @@ N_FACTS = 16_000
 @pytest.fixture
 def facts(spark):
     """Half of the rows have the key 7, and a quarter have none."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     key = F.expr("CASE WHEN id % 2 = 0 THEN 7 WHEN id % 4 = 1 THEN id % 1000 END")
-    yield spark.range(N_FACTS, numPartitions=32).withColumn("k", key)
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with changed_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        yield spark.range(N_FACTS, numPartitions=32).withColumn("k", key)
 
 
 @pytest.fixture
@@ -55,9 +55,10 @@ def test_a_large_lookup_is_salted(facts, lookup, no_broadcasts, how, null_safe):
 
 
 def test_a_parent_with_many_children_gets_no_extra_rows(facts, lookup, no_broadcasts):
-    # With few input partitions, most copies of the hot parent find no child.
-    joined = join_children(lookup, facts.coalesce(12), "k", "matched")
-    expected = [(*row, row["id"] is not None) for row in plain_join(lookup, facts, "left")]
+    # Equal children of one partition share a salt, so most copies of the hot parent find no child.
+    children = facts.withColumn("id", F.lit(1))
+    joined = join_children(lookup, children, "k", "matched")
+    expected = [(*row, row["id"] is not None) for row in plain_join(lookup, children, "left")]
     assert_rows(joined, expected)
     assert largest_partition(joined) < len(expected) / 2
 

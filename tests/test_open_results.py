@@ -21,6 +21,7 @@ from millrace.plans.sales.sql import SALES_FEATURES
 from millrace.plans.sql import integer_sql
 from millrace.plans.vectors import queries as vectors
 from millrace.plans.vectors.sql import LIBSVM_STANDARD_SCALE
+from millrace.session import changed_setting
 from tests.brute_force import sigmoid
 from tests.support import open_tables
 
@@ -114,11 +115,8 @@ def test_shards_agree_on_which_words_belong_together(spark, table, monkeypatch):
     chance = np.random.default_rng(0)
     sentences = [([f"{'abcd'[i % 4]}{n}" for n in chance.integers(25, size=10)] + [f"rare{i}"],) for i in range(1200)]
     texts = table([*sentences, *[(["lonely"],)] * 5, ([],), (None,)], "terms array<string>").coalesce(3)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
-    try:
+    with changed_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 50):
         unit = unit_vectors(embeddings.word_vectors(texts, seed=1).collect())
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert np.isfinite(unit.pop("lonely")).all() and len(unit) == 100
     for word, vector in unit.items():
         assert {other[0] for other in sorted(unit, key=lambda other: -vector @ unit[other])[:25]} == {word[0]}

@@ -1,12 +1,10 @@
 """Every query that SQL can state returns what DuckDB returns for that SQL."""
 
-import inspect
-import pkgutil
 from importlib import import_module
 
 import pytest
 
-from millrace import plans
+from millrace.plans.catalog import all_queries
 from millrace.plans.flights import queries as flights
 from millrace.plans.flights.sql import FLIGHT_EDGES_WITHOUT_IDS
 from tests.support import assert_matches_sql
@@ -15,11 +13,10 @@ from tests.support import assert_matches_sql
 def _queries_with_sql() -> dict[str, tuple]:
     """A query's SQL stands in the neighbouring ``sql`` module, under the query's name in capitals."""
     found = {}
-    for subject in (module.name for module in pkgutil.iter_modules(plans.__path__) if module.ispkg):
-        statements = import_module(f"{plans.__name__}.{subject}.sql")
-        for name, query in inspect.getmembers(import_module(f"{plans.__name__}.{subject}.queries"), inspect.isfunction):
-            if not name.startswith("_") and hasattr(statements, name.upper()):
-                found[name] = (query, getattr(statements, name.upper()))
+    for name, query in all_queries().items():
+        statements = import_module(query.__module__.replace(".queries", ".sql"))
+        if hasattr(statements, name.upper()):
+            found[name] = (query, getattr(statements, name.upper()))
     return found
 
 

@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
+from millrace.session import changed_setting
 from millrace.sources import delimited, text_files
 from millrace.sources.batches import BatchFolder, KeyedTable
 from millrace.sources.documents import DocumentStore
@@ -39,11 +40,8 @@ def test_lines_are_numbered_through_split_files_in_name_order(spark, tmp_path):
     write_file(tmp_path / "in" / "a.txt", "\r".join(lines[:5]))
     write_file(tmp_path / "in" / "a.txt2", "\r\n".join(lines[5:100]) + "\r\n")
     write_file(tmp_path / "in" / "b.txt", "\n".join(lines[100:]))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "90")
-    try:
+    with changed_setting(spark, "spark.sql.files.maxPartitionBytes", 90):
         numbered = text_files.read_numbered_lines(spark, str(tmp_path / "in"))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert_rows(numbered.select("line_id", "line"), enumerate(lines))
 
 

@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from millrace.cli import main
 from millrace.plans.flights import jobs as flights
 from millrace.plans.logs import jobs as logs
+from millrace.session import changed_setting
 from millrace.sources.batches import KeyedTable
 from millrace.sources.text_files import read_lines
 from millrace.streaming.event_log import as_events, log_events, read_event_log, socket_lines
@@ -20,11 +21,8 @@ def request(host, time, size):
 
 def test_packing_keeps_lines_in_order_across_arrow_batches(spark, table):
     lines = ["é" * (i % 7) for i in range(100)] + ["x" * 200, ""]
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
-    try:
+    with changed_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 3):
         texts = [row.text for row in pack_lines(table(zip(lines), "line string").coalesce(1), 50).collect()]
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert "\n".join(texts).split("\n") == lines
     assert all(50 <= len(text.encode()) + 1 < 63 for text in texts[:-2])
 
