@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from millrace.functions.containers import count_entries
 from millrace.operators.encoding import Dictionary
 from millrace.operators.joins import join_lookup
-from millrace.operators.materialize import local_frame
+from millrace.operators.materialize import local_frame, snapshot
 
 HASH_SLOTS = 2**20
 
@@ -18,11 +18,13 @@ def tf_idf_by_term(documents: DataFrame, key: str, terms: Column) -> DataFrame:
     The weight is ``tf * ln((N + 1) / (df + 1))`` for ``N`` documents. Terms are counted within their
     document's row, so they are shuffled at most once, and not at all if the vocabulary can be broadcast.
     """
-    frequencies = documents.select(F.explode(F.array_distinct(terms)).alias("term"))
-    frequencies = frequencies.groupBy("term").agg(F.count("*").alias("df"))
+    # A null term is added to every document, so that the same scan counts the documents.
+    everywhere = F.lit(None).cast("string")
+    occurrences = documents.select(F.explode(F.array_append(F.array_distinct(terms), everywhere)).alias("term"))
+    frequencies = snapshot(occurrences.groupBy("term").agg(F.count("*").alias("df")), documents=F.max("df"))
     counts = documents.select(key, F.inline(count_entries(terms)).alias("term", "tf"))
     counts = counts.withColumn("tf", F.col("tf").cast("bigint"))
-    weight = F.col("tf") * F.ln((documents.count() + 1) / (F.col("df") + 1))
+    weight = F.col("tf") * F.ln(((frequencies.totals["documents"] or 0) + 1) / (F.col("df") + 1))
     return join_lookup(counts, frequencies, "term", weight="df").withColumn("weight", weight)
 
 

@@ -67,16 +67,21 @@ class _Ranges:
         ordered = Window.partitionBy(_RANGE, *self.by).orderBy(*self.order)
         return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
+    @property
+    def is_cut_group(self) -> Column:
+        """Whether a cut passes through a row's group. Only such groups, at most two per range, span ranges."""
+        return self._in_group_of(self.lower_cut) | self._in_group_of(self.upper_cut)
+
     def carried_in(self, aggregates: Mapping[str, Column], combine: Callable) -> dict[str, Column]:
         """Per aggregate, its value over the rows of a row's group that lie in earlier ranges.
 
-        Only a group that a cut passes through spans ranges, so at most two rows per range are fetched.
+        Only the groups that are cut matter, so at most two rows per range are fetched.
         """
         if self.count == 1:
             return dict.fromkeys(aggregates, F.lit(None))
         continued = self._in_group_of(self.lower_cut)
         pieces = (
-            self.frame.where(continued | self._in_group_of(self.upper_cut))
+            self.frame.where(self.is_cut_group)
             .groupBy(_RANGE, *self.by)
             .agg(*[value.alias(name) for name, value in aggregates.items()])
             .withColumns({"_group": F.to_json(sort_key(self.by)), "_continued": continued})
@@ -158,6 +163,37 @@ def fill_forward(
     return ranges.one_task_per_range(ranges.frame).withColumn(column, filled).drop(_RANGE)
 
 
+def with_leading_span(
+    table: DataFrame | Snapshot, passes: Column, order: Sequence[ColumnOrName], name: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Flag the rows of each group that come before its first row that fails a test; null fails."""
+    failures = with_running_sums(table, order, {name: F.when(passes, 0).otherwise(1)}, by)
+    return failures.withColumn(name, F.col(name) == 0)
+
+
+def ordered_lists(
+    table: DataFrame | Snapshot, lists: Mapping[str, str], order: Sequence[ColumnOrName], by: Sequence[str]
+) -> DataFrame:
+    """One row per group with the non-null values of columns, in order. ``lists`` maps names to those columns.
+
+    A group that spans ranges is gathered and sorted in pieces, which are then only joined end to end.
+    Each finished list is one value, so it has to fit in a row.
+    """
+
+    def gather(rows: DataFrame, keys: Sequence[str], position: Column, finish: Callable) -> DataFrame:
+        entries = F.sort_array(F.collect_list(F.struct(position, *lists))).alias("_entries")
+        return rows.groupBy(*keys).agg(entries).select(*keys, *[finish(F.col("_entries")[n]).alias(n) for n in lists])
+
+    def pieces(rows: DataFrame) -> DataFrame:
+        values = [F.col(column).alias(name) for name, column in lists.items()]
+        entries = ranges.one_task_per_range(rows).select(_RANGE, *by, sort_key(order).alias("_position"), *values)
+        return gather(entries, [_RANGE, *by], F.col("_position"), F.array_compact)
+
+    ranges = _Ranges(table, by, order)
+    joined = gather(pieces(ranges.frame.where(ranges.is_cut_group)), by, F.col(_RANGE), F.flatten)
+    return pieces(ranges.frame.where(~ranges.is_cut_group)).drop(_RANGE).union(joined)
+
+
 def number_sorted_rows(df: DataFrame, name: str = "row_index") -> DataFrame:
     """Number a table without a key from 0, sorted by all its columns. Equal rows get consecutive numbers.
 

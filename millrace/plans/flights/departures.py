@@ -16,11 +16,10 @@ LONG_DELAY = 100
 
 
 def route_totals(departures: DataFrame) -> DataFrame:
-    """Flight counts and delay figures per non-empty ``origin`` and ``destination``; works on streams too."""
+    """Flight counts and delay figures per ``origin`` and ``destination``; works on streams too."""
     delay = F.col("delay")
     return (
-        departures.where((F.col("origin") != "") & (F.col("destination") != ""))
-        .withColumn("delay", to_integer("delay"))
+        departures.withColumn("delay", to_integer("delay"))
         .groupBy("origin", "destination")
         .agg(
             F.count("*").alias("n_flights"),

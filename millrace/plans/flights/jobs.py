@@ -40,6 +40,7 @@ def report_flights(spark: SparkSession, departures: str, airports: str, output:
     """Write airport degrees, transfer hubs, top routes and delays per state, and summarise punctuality."""
     FileSystem(spark).require_absent(output)
     network = FlightNetwork(read_departures(spark, departures), read_code_list(spark, airports))
+    network.store_routes()
     tables = {
         "degrees": network.graph().degrees(),
         "transfer_hubs": network.transfer_hubs(),
@@ -98,5 +99,5 @@ def track_routes(
 ) -> None:
     """Keep flight counts and delay totals per route up to date as departure files arrive in a folder."""
     arriving = spooled_records(spark, spool, SCHEMA, header=True, files_per_batch=files_per_batch)
-    totals = route_totals(arriving).drop("n_timed")
+    totals = route_totals(arriving.dropna(subset=["origin", "destination"])).drop("n_timed")
     upsert_totals(totals, route_table(spark, table), progress, follow, state_partitions).awaitTermination()

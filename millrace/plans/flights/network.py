@@ -9,7 +9,7 @@ from millrace.functions.parsing import to_integer
 from millrace.operators.graph import Graph
 from millrace.operators.grouping import first_per_key
 from millrace.operators.joins import join_lookup, join_roles
-from millrace.operators.materialize import snapshot, with_overall
+from millrace.operators.materialize import checkpoint, snapshot, with_overall
 from millrace.operators.ordering import top_k
 from millrace.plans.flights.departures import LONG_DELAY, route_totals
 
@@ -32,12 +32,18 @@ class FlightNetwork:
 
     def __init__(self, departures: DataFrame, airports: DataFrame, year: int = DEPARTURE_YEAR):
         self._departures, self._year = departures, year
+        self._route_totals, self._routes_stored = route_totals(departures).withColumnsRenamed(_ENDS), False
         listed = airports.where(F.col("iata") != "").select(
             F.col("iata").alias("id"), "city", F.col("state_code").alias("state"), "country"
         )
         # A code that is listed again would otherwise multiply its flights.
         self._airports = first_per_key(listed, ["id"], nulls_last("city", "state"))
 
+    def store_routes(self) -> None:
+        """Reduce the departures to routes now, so that the reports that follow share one scan of them."""
+        if not self._routes_stored:
+            self._route_totals, self._routes_stored = checkpoint(self._route_totals), True
+
     def _flights(self, departures: DataFrame) -> DataFrame:
         """The departures whose two ends are listed, typed, and with the city, state and country of each end."""
         roles = {end: f"_{end}" for end in _ENDS.values()}
@@ -46,7 +52,7 @@ class FlightNetwork:
 
     def vertices(self) -> DataFrame:
         """The listed airports that any departure names, even one whose other end is unknown."""
-        named = self._departures.select(F.stack(F.lit(2), *_ENDS).alias("id")).distinct()
+        named = self._route_totals.select(F.stack(F.lit(2), "src", "dst").alias("id")).distinct()
         return self._airports.join(named, "id", "semi")
 
     def edges(self) -> DataFrame:
@@ -59,7 +65,7 @@ class FlightNetwork:
 
     def routes(self) -> DataFrame:
         """One located row per directed pair of airports, with its flight counts and delay figures."""
-        routes = route_totals(self._departures).withColumnsRenamed(_ENDS)
+        routes = self._route_totals
         for end in _ENDS.values():
             routes = routes.join(self._airports.toDF(*_columns_at(end)), end)
         return routes
@@ -70,6 +76,7 @@ class FlightNetwork:
 
     def delay_summary(self) -> DataFrame:
         """One row with the size of the network and its punctuality."""
+        self.store_routes()
         zero = F.lit(0)
         flights = self.routes().agg(
             F.coalesce(F.sum("n_flights"), zero).alias("n_flights"),

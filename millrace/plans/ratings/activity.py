@@ -7,10 +7,9 @@ from millrace.functions.columns import nulls_last
 from millrace.functions.dates import hour_of_epoch, time_of_day, trailing_year
 from millrace.functions.parsing import to_integer
 from millrace.functions.sql import register_sql_functions
-from millrace.operators.grouping import ordered_lists, with_leading_span
 from millrace.operators.joins import join_lookup
 from millrace.operators.materialize import with_overall
-from millrace.operators.ordering import first_matching
+from millrace.operators.ordering import first_matching, ordered_lists, with_leading_span
 
 SCHEMA = "user_id bigint, movie_id bigint, rating int, rated_at bigint"
 FIELDS = ("user_id", "movie_id", "rating", "rated_at")
@@ -55,7 +54,7 @@ def count_per_time_of_day(ratings: DataFrame) -> DataFrame:
 def histories(ratings: DataFrame, opening: str = "<>") -> DataFrame:
     """Each user's movies as a list, and their ratings as one string after ``opening``, both in file order."""
     known = ratings.where(F.col("user_id").isNotNull())
-    lists = ordered_lists(known, "user_id", "line_id", {"movie_ids": "movie_id", "ratings": "rating"})
+    lists = ordered_lists(known, {"movie_ids": "movie_id", "ratings": "rating"}, ["line_id"], by=["user_id"])
     trail = F.concat_ws("", F.lit(opening), F.col("ratings").cast("array<string>"))
     return lists.select("user_id", "movie_ids", trail.alias("rating_trail"))
 
@@ -64,7 +63,7 @@ def with_good_start(ratings: DataFrame, at_least: int) -> DataFrame:
     """Flag, as ``in_prefix``, what each user rated before first giving less than ``at_least``."""
     known = ratings.where(F.col("user_id").isNotNull())
     in_time_order = [*nulls_last("rated_at"), "line_id"]
-    return with_leading_span(known, "user_id", in_time_order, F.col("rating") >= at_least, "in_prefix")
+    return with_leading_span(known, F.col("rating") >= at_least, in_time_order, "in_prefix", by=["user_id"])
 
 
 def top_raters(ratings: DataFrame, users: DataFrame, min_age: int, k: int) -> DataFrame:

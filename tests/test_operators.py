@@ -1,4 +1,4 @@
-"""Reshaping, set, grouping, profiling, sampling and custom-function operators."""
+"""Reshaping, set, profiling, sampling and custom-function operators."""
 
 import math
 import operator
@@ -8,7 +8,7 @@ import pytest
 from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
-from millrace.operators import cleaning, custom, grouping, profiling, sampling, sets
+from millrace.operators import cleaning, custom, profiling, sampling, sets
 from millrace.operators.constraints import ForeignKey, NotNull, Table, Unique, find_violations
 from millrace.operators.encoding import Dictionary
 from millrace.operators.materialize import cached, snapshot
@@ -35,13 +35,6 @@ def test_cells_need_a_row_key(table):
         to_cells(table([(None, "x")], "id int, v string"), "id", "cf").collect()
 
 
-def test_lists_keep_their_order_across_pieces(spark, monkeypatch):
-    monkeypatch.setattr(grouping, "LIST_PIECE_SPAN", 4)
-    rows = spark.range(30, -30, -1).selectExpr("id", "id % 3 = 0 AS k", "nullif(id, 6) AS v")
-    expected = [(k, [i for i in range(-29, 31) if (i % 3 == 0) == k and i != 6]) for k in (True, False)]
-    assert_rows(grouping.ordered_lists(rows, "k", "id", {"vs": "v"}), expected)
-
-
 @pytest.mark.parametrize(
     "values, expected",
     [([1, 2, 9], (4, 2)), ([-4, -1, None], (-2, -2)), ([5] * 50 + list(range(100)), (34, 24)), ([None], (None, None))],

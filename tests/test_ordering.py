@@ -51,6 +51,14 @@ def test_values_are_filled_forward_within_their_group(skewed, rows):
     assert_rows(ordering.fill_forward(sparse, "v", ["id"], by=["g"]), expected)
 
 
+def test_lists_keep_their_order_across_ranges(skewed, rows):
+    def values_of(group):
+        return [v for g, _, v in sorted(rows, key=lambda row: row[1]) if g == group and v is not None]
+
+    expected = [(group, values_of(group)) for group in {row[0] for row in rows}]
+    assert_rows(ordering.ordered_lists(skewed, {"values": "v"}, ["id"], by=["g"]), expected)
+
+
 def test_copies_of_a_row_get_consecutive_numbers_in_many_tasks(skewed, rows):
     pairs = sorted(((g, v) for g, _, v in rows), key=lambda row: [(value is not None, value) for value in row])
     numbered = ordering.number_sorted_rows(skewed.select("g", "v"))

@@ -35,6 +35,7 @@ SIZE_DEPENDENT = [
     "staff_constraint_check",
     "tf_idf_terms",
     "title_term_vectors",
+    "user_movie_lists",
 ]
 
 # These return fixed rows, or fetch figures while they are built.
