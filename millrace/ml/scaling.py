@@ -13,8 +13,10 @@ from millrace.operators.materialize import local_frame
 def feature_statistics(df: DataFrame, features: ColumnOrName = "features") -> DataFrame:
     """Per vector ``position``, from 0: mean, minimum, maximum, sample variance and non-zero count."""
     value = F.col("value")
+    # A plain explode would make Spark compute the vectors twice, first only to filter out the empty ones.
     return (
-        df.select(F.posexplode(features).alias("position", "value"))
+        df.select(F.posexplode_outer(features).alias("position", "value"))
+        .where(F.col("position").isNotNull())
         .groupBy("position")
         .agg(
             F.avg(value).alias("mean_value"),

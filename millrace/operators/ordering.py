@@ -237,7 +237,7 @@ def first_matching(
     winners = keyed.where(condition).orderBy("_key").limit(k).agg(F.collect_list(F.struct(*keyed.columns)))
     return (
         keyed.select("_key", winners.scalar().alias("winners"))
-        .select("_key", F.explode("winners").alias("winner"))
+        .select("_key", F.explode_outer("winners").alias("winner"))
         .where(F.col("_key") <= F.col("winner._key"))
         .groupBy(*[F.col("winner")[name].alias(name) for name in df.columns])
         .agg(F.count("*").alias(place))
