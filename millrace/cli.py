@@ -28,6 +28,7 @@ from millrace.session import create_session
 
 JOBS: tuple[Callable, ...] = (
     catalog.run_query,
+    catalog.run_sql,
     flights.build_flight_graph,
     flights.report_flights,
     flights.find_routes,
@@ -83,6 +84,7 @@ JOBS: tuple[Callable, ...] = (
     ingest.import_new_rows,
     ingest.import_cells,
     ingest.ingest_documents,
+    ingest.list_documents,
     ingest.fetch_document,
 )
 

@@ -27,10 +27,14 @@ def cosine_to(vector: ColumnOrName, target: Sequence[float]) -> Column:
     return F.try_divide(dot(vector, constant), norm(vector) * sum(x * x for x in target) ** 0.5)
 
 
+def largest_magnitude(vector: ColumnOrName) -> Column:
+    """The largest absolute value, where NaN counts as larger than infinity."""
+    return F.greatest(F.abs(F.array_max(vector)), F.abs(F.array_min(vector)))
+
+
 def has_direction(vector: ColumnOrName, width: int) -> Column:
     """Whether a vector has exactly ``width`` finite entries, not all of them zero."""
-    # NaN sorts above infinity, so the largest magnitude reveals both.
-    magnitude = F.greatest(F.abs(F.array_max(vector)), F.abs(F.array_min(vector)))
+    magnitude = largest_magnitude(vector)
     complete = (F.array_size(vector) == width) & F.forall(vector, lambda x: x.isNotNull())
     return complete & (magnitude > 0) & (magnitude < float("inf"))
 

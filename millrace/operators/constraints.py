@@ -4,8 +4,10 @@ The tables come stacked as tuples: ``line_id``, ``table_name`` and the text ``fi
 a dump is read, and it lets one pass and one shuffle check any number of tables and rules.
 """
 
+import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import get_args
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,13 +58,16 @@ class ForeignKey:
         return self.parent, self.parent_columns or self.columns
 
 
+Rule = NotNull | OneOf | Unique | ForeignKey
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's name, its columns with their SQL types, and its rules."""
 
     name: str
     columns: dict[str, str]
-    rules: tuple[NotNull | OneOf | Unique | ForeignKey, ...] = ()
+    rules: tuple[Rule, ...] = ()
 
     def holds_tuple(self) -> Column:
         """Whether a tuple belongs to this table and has a value for each of its columns."""
@@ -80,6 +85,22 @@ class Table:
         )
 
 
+def tables_from_json(text: str) -> list[Table]:
+    """Read declarations such as the following. A rule's other keys are the fields of the class that it names.
+
+    ``{"city": {"columns": {"id": "int"}, "rules": [{"rule": "Unique", "name": "key", "columns": ["id"]}]}}``
+    """
+    kinds = {kind.__name__: kind for kind in get_args(Rule)}
+
+    def to_rule(rule: str, **fields: object) -> Rule:
+        return kinds[rule](**{name: tuple(v) if isinstance(v, list) else v for name, v in fields.items()})
+
+    return [
+        Table(name, declared["columns"], tuple(to_rule(**rule) for rule in declared.get("rules", ())))
+        for name, declared in json.loads(text).items()
+    ]
+
+
 def find_violations(tuples: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """One row per tuple and broken rule: ``line_id``, ``rule_name`` and ``table_name``.
 

@@ -22,7 +22,7 @@ from millrace.operators.materialize import Snapshot, local_frame, with_computed_
 from millrace.operators.reshape import repeat_rows
 
 # Ranges are kept between these sizes, in rows, as long as that needs no more than MAX_RANGES.
-MIN_RANGE_ROWS = 5_000
+MIN_RANGE_ROWS = 500
 MAX_RANGE_ROWS = 4_000_000
 MAX_RANGES = 50_000
 

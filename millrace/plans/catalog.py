@@ -1,4 +1,4 @@
-"""Find the queries of all subjects by name, and run any of them as a job."""
+"""Find the queries of all subjects by name, and run any of them, or a query in SQL, as a job."""
 
 import inspect
 import pkgutil
@@ -9,6 +9,8 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace import plans
+from millrace.functions.sql import register_sql_functions
+from millrace.sources.database import ParquetDatabase
 from millrace.sources.filesystem import FileSystem
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -38,3 +40,14 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str) -> Non
         raise ValueError(f"There is no query {name!r}; the option --list-queries shows them all")
     FileSystem(spark).require_absent(output)
     queries[name](spark, data_dir).write.parquet(output)
+
+
+def run_sql(spark: SparkSession, query: str, data_dir: str, output: str) -> None:
+    """Run Spark SQL on a folder of Parquet tables, with the library's SQL functions, and write a new Parquet table."""
+    FileSystem(spark).require_absent(output)
+    register_sql_functions(spark)
+    database = ParquetDatabase(spark, data_dir)
+    for table in database.tables():
+        if table.lower() in query.lower():
+            database.read(table).createOrReplaceTempView(table)
+    spark.sql(query).write.parquet(output)

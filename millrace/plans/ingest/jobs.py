@@ -79,6 +79,11 @@ def ingest_documents(spark: SparkSession, folder: str, store: str) -> Report:
     return one_row(listing.agg(F.count("*").alias("n_documents"), F.sum("n_bytes").alias("n_bytes")))
 
 
+def list_documents(spark: SparkSession, store: str, output: str, *, lines: int = 20) -> None:
+    """Write the name, size, line count and last lines of every stored document as a Parquet table."""
+    DocumentStore(spark, store).tails(lines).write.parquet(output)
+
+
 def fetch_document(spark: SparkSession, store: str, file_name: str, target: str) -> None:
     """Copy one stored document, byte for byte, to a new file on this machine."""
     content = DocumentStore(spark, store).fetch(file_name)

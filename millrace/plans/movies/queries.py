@@ -6,13 +6,17 @@ from pyspark.sql import functions as F
 from millrace.ml.terms import binary_term_vectors, term_dictionary
 from millrace.operators.encoding import Dictionary
 from millrace.plans.movies import catalogue, members
-from millrace.sources.tables import load_table
+from millrace.sources.tables import load_table, spread
 
 
 def _movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "movies")
 
 
+def _titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(_movies(spark, data_dir).select("movie_id", "title"), "movie_id")
+
+
 def _users(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "movie_users")
 
@@ -39,7 +43,7 @@ def movie_genre_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_text_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case, character and article features of every title."""
-    return catalogue.title_features(_movies(spark, data_dir))
+    return catalogue.title_features(_titles(spark, data_dir))
 
 
 def title_term_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,13 +53,13 @@ def title_term_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_term_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every title as a sparse 0/1 vector over the words used in titles."""
-    movies, terms = _movies(spark, data_dir), catalogue.title_terms()
+    movies, terms = _titles(spark, data_dir), catalogue.title_terms()
     return binary_term_vectors(movies, "movie_id", terms, term_dictionary(movies, terms))
 
 
 def title_similar_words(spark: SparkSession, data_dir: str, word: str = "Dead", seed: int = 42) -> DataFrame:
     """The 40 words that titles use most like a given word."""
-    return catalogue.similar_title_words(_movies(spark, data_dir), word, 40, seed)
+    return catalogue.similar_title_words(_titles(spark, data_dir), word, 40, seed)
 
 
 def user_demographics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,14 @@
-"""Jobs on the staff database's dump files and tables."""
+"""Jobs on the staff database's dump files and tables.
+
+For the dump of another database, ``declarations`` names a JSON file that ``tables_from_json`` can read.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from millrace.operators.constraints import find_violations
+from millrace.operators.constraints import Table, find_violations, tables_from_json
+from millrace.operators.joins import join_lookup
 from millrace.plans.reports import Report
 from millrace.plans.staff.assignments import create_views
 from millrace.plans.staff.schema import TABLES
@@ -11,22 +17,28 @@ from millrace.sources.sql_dump import REJECTED, dump_tuples, read_stored, store_
 from millrace.sources.text_files import read_numbered_lines
 
 
-def load_dump(spark: SparkSession, dumps: str, output: str) -> Report:
-    """Load dump files into typed tables, setting aside bad tuples. A rerun replaces the tables."""
-    store_dump(read_numbered_lines(spark, dumps), TABLES, output)
-    return {name: read_stored(spark, output, name).count() for name in [*(table.name for table in TABLES), REJECTED]}
+def _declared_tables(spark: SparkSession, declarations: str | None) -> Sequence[Table]:
+    return tables_from_json(FileSystem(spark).read_note(declarations)) if declarations else TABLES
 
 
-def find_current_departments(spark: SparkSession, periods: str, output: str) -> None:
-    """Write each employee's current department from a Parquet table of assignment periods, and offer SQL views."""
-    FileSystem(spark).require_absent(output)
-    create_views(spark.read.parquet(periods))
-    spark.table("current_assignments").write.parquet(output)
+def load_dump(spark: SparkSession, dumps: str, output: str, *, declarations: str | None = None) -> Report:
+    """Load dump files into typed tables, setting aside bad tuples. A rerun replaces the tables."""
+    tables = _declared_tables(spark, declarations)
+    store_dump(read_numbered_lines(spark, dumps), tables, output)
+    return {name: read_stored(spark, output, name).count() for name in [*(table.name for table in tables), REJECTED]}
 
 
-def check_dump(spark: SparkSession, dumps: str, output: str) -> Report:
+def check_dump(spark: SparkSession, dumps: str, output: str, *, declarations: str | None = None) -> Report:
     """Write every tuple of dump files that breaks a rule as a Parquet table, and count the breaches per rule."""
     FileSystem(spark).require_absent(output)
     lines = read_numbered_lines(spark, dumps)
-    find_violations(dump_tuples(lines), TABLES).join(lines, "line_id").write.parquet(output)
+    violations = find_violations(dump_tuples(lines), _declared_tables(spark, declarations))
+    join_lookup(lines, violations, "line_id").write.parquet(output)
     return dict(spark.read.parquet(output).groupBy("rule_name").count().collect())
+
+
+def find_current_departments(spark: SparkSession, periods: str, output: str) -> None:
+    """Write each employee's current department from a Parquet table of assignment periods, and offer SQL views."""
+    FileSystem(spark).require_absent(output)
+    create_views(spark.read.parquet(periods))
+    spark.table("current_assignments").write.parquet(output)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.vectors import densify, norm
+from millrace.functions.vectors import densify, largest_magnitude, norm
 from millrace.ml.scaling import Scaler
 
 
@@ -28,8 +28,13 @@ def scaled_cells(vectors: DataFrame, width: int, scaler: Scaler) -> DataFrame:
 
 def unit_cells(vectors: DataFrame, p: float = 2.0) -> DataFrame:
     """One row per vector and non-zero feature, with the value divided by the vector's ``p``-norm."""
-    cells = vectors.withColumn("length", norm("values", p)).select(
-        "line_id", "length", F.inline(F.arrays_zip("indices", "values")).alias("feature_index", "value")
+    # Measured against their largest, the values can neither overflow nor vanish when raised to the power p.
+    largest = F.col("largest")
+    length = norm(F.transform("values", lambda value: F.try_divide(value, largest)), p).alias("length")
+    cells = (
+        vectors.withColumn("largest", largest_magnitude("values"))
+        .select("*", length)
+        .select("line_id", largest, "length", F.inline(F.arrays_zip("indices", "values")).alias("index", "value"))
     )
-    unit_value = F.try_divide("value", "length").alias("unit_value")
-    return cells.where(F.col("value") != 0).select("line_id", "feature_index", unit_value)
+    unit_value = (F.col("value") / largest / F.col("length")).alias("unit_value")
+    return cells.where(F.col("value") != 0).select("line_id", F.col("index").alias("feature_index"), unit_value)

@@ -1,15 +1,17 @@
 """What the vector queries that fit no model return, in DuckDB's SQL."""
 
-_BINARY_VECTORS = r"""
+_NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+_BINARY_VECTORS = f"""
 WITH shaped AS (
-    SELECT line_id, trim(line)[1]::INTEGER AS label, regexp_extract_all(line, '([0-9]+):', 1)::DOUBLE[] AS ix,
-           regexp_extract_all(line, ':([^ ]+)', 1)::DOUBLE[] AS v
-    FROM libsvm_lines
-    WHERE file_name = 'binary'
-      AND regexp_full_match(line, ' *[01]( +[0-9]+:[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)* *')
+    SELECT line_id, TRY_CAST(regexp_extract(line, '[^ ]+') AS DOUBLE) AS tag,
+           regexp_extract_all(line, '([0-9]+):', 1)::DOUBLE[] AS ix,
+           TRY_CAST(regexp_extract_all(line, ':([^ ]+)', 1) AS DOUBLE[]) AS v
+    FROM libsvm_lines WHERE file_name = 'binary' AND regexp_full_match(line, ' *{_NUMBER}( +[0-9]+:{_NUMBER})* *')
 ), vectors AS (
-    SELECT * FROM shaped
-    WHERE list_filter(ix, lambda x, i: x > 40 OR x <= coalesce(ix[i - 1], 0) OR NOT isfinite(v[i])) = []
+    SELECT *, tag::INTEGER AS label FROM shaped
+    WHERE tag IN (0, 1)
+      AND list_filter(ix, lambda x, i: x > 40 OR x <= coalesce(ix[i - 1], 0) OR NOT isfinite(v[i])) = []
 )"""
 
 LIBSVM_STANDARD_SCALE = f"""{_BINARY_VECTORS}, cells AS (
@@ -21,8 +23,9 @@ SELECT *, coalesce(raw_value / nullif(stddev_samp(raw_value) OVER w, 0), 0) AS s
 FROM cells WINDOW w AS (PARTITION BY feature_index)"""
 
 NORMALIZE_VECTORS = f"""{_BINARY_VECTORS}
-SELECT line_id, i::INTEGER AS feature_index, x / sqrt(sum(x * x) OVER (PARTITION BY line_id)) AS unit_value
-FROM (SELECT line_id, unnest(ix) AS i, unnest(v) AS x FROM vectors) WHERE x <> 0"""
+SELECT line_id, i::INTEGER AS feature_index, r / sqrt(sum(r * r) OVER (PARTITION BY line_id)) AS unit_value
+FROM (SELECT *, x / max(abs(x)) OVER (PARTITION BY line_id) AS r
+      FROM (SELECT line_id, unnest(ix) AS i, unnest(v) AS x FROM vectors) WHERE x <> 0)"""
 
 NEAREST_VECTORS = """
 WITH usable AS (

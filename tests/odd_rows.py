@@ -107,6 +107,7 @@ ODD_ROWS = {
             for line in (
                 *("1", "  0   3:0  40:-2.5e1 ", "1 1:0", "2 1:1", "1 0:1", "1 41:1", "1 2:1 2:1", "1 3:1 2:1"),
                 *("1 1:1e999", "1 1:NaN", "1 1:", "1\t1:1", "1 99999999999:1", "1 1:1 # note", "1:1"),
+                *("+1.0 5:3e-200 6:-4e-200", "0.5 1:1"),
             )
         ]
     ),

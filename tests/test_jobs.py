@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -69,6 +70,11 @@ def test_any_query_can_be_listed_and_run(spark, run, data_dir, out, capsys):
     assert parquet(spark, out).count() == 17
 
 
+def test_sql_runs_on_the_tables_with_the_librarys_functions(spark, run, data_dir, out):
+    run("run-sql", "SELECT trailing_year(release_date) AS y FROM movies WHERE release_date = 'x+007'", data_dir, out)
+    assert_rows(parquet(spark, out), [(7,)])
+
+
 def test_flight_jobs(spark, run, file, out):
     inputs = file("departures.csv", DEPARTURES), file("codes.txt", CODE_LIST)
     assert run("build-flight-graph", *inputs, out / "graph") == {"n_vertices": 3, "n_edges": 3}
@@ -257,9 +263,24 @@ def test_dump_jobs(spark, run, file, out, tmp_path):
     assert run("check-dump", tmp_path / "in", out / "faults") == {"not_null": 3, "primary_key": 1, "employee_exists": 2}
 
 
-def test_document_jobs(run, file, out, tmp_path):
+def test_a_dump_of_other_tables_follows_their_declarations(spark, run, file, out):
+    rules = [
+        {"rule": "OneOf", "name": "flag", "column": "official", "values": ["T", "F"]},
+        {"rule": "Unique", "name": "key", "columns": ["code"]},
+    ]
+    columns = {"code": "string", "official": "string", "share": "decimal(4,1)"}
+    option = "--declarations", file("tables.json", json.dumps({"language": {"columns": columns, "rules": rules}}))
+    dump = file("lands.sql", "INSERT INTO `language` VALUES ('A','T',5.3),\n('A','?',NULL);\n")
+    assert run("load-dump", dump, out / "tables", *option) == {"language": 2, "rejected": 0}
+    assert_rows(read_stored(spark, str(out / "tables"), "language"), [("A", "T", Decimal("5.3")), ("A", "?", None)])
+    assert run("check-dump", dump, out / "faults", *option) == {"flag": 1, "key": 1}
+
+
+def test_document_jobs(spark, run, file, out, tmp_path):
     file("a.html", "<p>é</p>\r\n")
     assert run("ingest-documents", tmp_path / "in", out) == {"n_documents": 1, "n_bytes": 11}
+    run("list-documents", out, tmp_path / "listing")
+    assert_rows(parquet(spark, tmp_path / "listing"), [("a.html", 11, 1, "<p>é</p>\r\n")])
     run("fetch-document", out, "a.html", tmp_path / "copy")
     assert (tmp_path / "copy").read_bytes() == (tmp_path / "in" / "a.html").read_bytes()
 
