@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import ColumnOrName, array_literal
 from millrace.operators.materialize import local_frame
 
+# A scaler, like the models fitted with it, holds a few numbers per feature and is sent to every task.
+MAX_WIDTH = 100_000
+
 
 def feature_statistics(df: DataFrame, features: ColumnOrName = "features") -> DataFrame:
     """Per vector ``position``, from 0: mean, minimum, maximum, sample variance and non-zero count."""
@@ -43,6 +46,8 @@ class Scaler:
     @classmethod
     def fit(cls, df: DataFrame, width: int, features: ColumnOrName = "features") -> "Scaler":
         """Measure a table's vectors of ``width`` features in one pass. Without vectors, nothing is scaled."""
+        if width > MAX_WIDTH:
+            raise ValueError(f"A dense model cannot have {width} features; the most is {MAX_WIDTH}")
         fitted = cls.from_table(feature_statistics(df, features).withColumn("deviation", F.sqrt("variance_value")))
         return fitted if fitted.means else cls.identity(width)
 
