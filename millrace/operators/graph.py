@@ -65,20 +65,21 @@ class Graph:
 def _distances(origins: DataFrame, moves: Snapshot, max_hops: int | None) -> Snapshot:
     """The fewest ``hops`` to each vertex ``id`` within reach, and the largest of them as the total ``depth``.
 
-    ``moves`` holds the links and a move of length 0 from each vertex to itself. A hop thus reads the
-    hop before it only once, which lets several hops run as one plan.
+    ``moves`` holds the links and a move of length 0 from each vertex to itself. In a hop, every vertex
+    reached so far stays, and the newly reached ones also follow their links. A hop thus reads the hop
+    before it only once, which lets several hops run as one plan.
     """
-    reached, hops = origins.withColumn("hops", F.lit(0)), 0
+    reached, hops = origins.withColumns({"hops": F.lit(0), "is_new": F.lit(True)}), 0
     while True:
         last = hops + HOPS_PER_CHECKPOINT if max_hops is None else min(hops + HOPS_PER_CHECKPOINT, max_hops)
-        for hop in range(hops, last):
+        for _ in range(hops, last):
             at = reached.withColumnRenamed("id", "src")
             # Links that are too many to broadcast become the large side, whose hubs are then split.
             joined = join_lookup(at, moves, "src") if can_broadcast(moves) else join_lookup(moves.frame, at, "src")
             reached = (
-                joined.where((F.col("length") == 0) | (F.col("hops") == hop))
+                joined.where((F.col("length") == 0) | F.col("is_new"))
                 .groupBy(F.col("dst").alias("id"))
-                .agg(F.min(F.col("hops") + F.col("length")).alias("hops"))
+                .agg(F.min(F.col("hops") + F.col("length")).alias("hops"), (F.min("length") > 0).alias("is_new"))
             )
         stored = snapshot(reached, depth=F.coalesce(F.max("hops"), F.lit(0)))
         if stored.totals["depth"] < last or last == max_hops:

@@ -26,6 +26,9 @@ MIN_RANGE_ROWS = 500
 MAX_RANGE_ROWS = 4_000_000
 MAX_RANGES = 50_000
 
+# A window can spill to disk but a list cannot, so lists are gathered in smaller ranges.
+MAX_LIST_RANGE_ROWS = 250_000
+
 # The cuts between ranges are chosen from a sample of keys of this size.
 SAMPLED_KEYS_PER_RANGE = 200
 MAX_SAMPLED_KEYS = 1_000_000
@@ -39,12 +42,14 @@ class _Ranges:
     The cuts are constants, so a row falls in the same range in every pass and every retry of a task.
     """
 
-    def __init__(self, table: DataFrame | Snapshot, by: Sequence[str], order: Sequence[ColumnOrName]):
+    def __init__(
+        self, table: DataFrame | Snapshot, by: Sequence[str], order: Sequence[ColumnOrName], max_rows: int | None = None
+    ):
         df, rows = (table.frame, table.rows) if isinstance(table, Snapshot) else (table, table.count())
         self.by, self.order = by, order
         self.key = sort_key([*by, *order])
         keys = df.select(self.key.alias("key"))
-        cuts = _sample_cuts(keys, rows)
+        cuts = _sample_cuts(keys, rows, max_rows or MAX_RANGE_ROWS)
         self.count = len(cuts) + 1
         self.cuts = F.sort_array(array_literal(cuts, keys.schema["key"].dataType))
         self.lower_cut, self.upper_cut = F.get(self.cuts, F.col(_RANGE) - 1), F.get(self.cuts, F.col(_RANGE))
@@ -107,10 +112,10 @@ class _Ranges:
         return same
 
 
-def _sample_cuts(keys: DataFrame, rows: int) -> list[dict]:
+def _sample_cuts(keys: DataFrame, rows: int, max_rows: int) -> list[dict]:
     """Evenly spaced keys of a bounded sample, as JSON values."""
     cores = keys.sparkSession.sparkContext.defaultParallelism
-    ranges = min(rows // MIN_RANGE_ROWS, max(cores, math.ceil(rows / MAX_RANGE_ROWS)), MAX_RANGES)
+    ranges = min(rows // MIN_RANGE_ROWS, max(cores, math.ceil(rows / max_rows)), MAX_RANGES)
     if ranges < 2:
         return []
     fraction = min(ranges * SAMPLED_KEYS_PER_RANGE, MAX_SAMPLED_KEYS, rows) / rows
@@ -189,7 +194,7 @@ def ordered_lists(
         entries = ranges.one_task_per_range(rows).select(_RANGE, *by, sort_key(order).alias("_position"), *values)
         return gather(entries, [_RANGE, *by], F.col("_position"), F.array_compact)
 
-    ranges = _Ranges(table, by, order)
+    ranges = _Ranges(table, by, order, MAX_LIST_RANGE_ROWS)
     joined = gather(pieces(ranges.frame.where(ranges.is_cut_group)), by, F.col(_RANGE), F.flatten)
     return pieces(ranges.frame.where(~ranges.is_cut_group)).drop(_RANGE).union(joined)
 

@@ -14,6 +14,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column expression makes plans much slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Running totals keep one entry per key, which can outgrow the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
