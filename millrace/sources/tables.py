@@ -26,12 +26,12 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Deal a small scan out to the cores, by ``keys``, ahead of costly work on each row.
 
     A file may be one row group, which only one task can read. A scan with enough files or bytes to
-    keep the cluster busy by itself is left as it is, so large tables are never shuffled for this.
+    keep half the cores busy by itself is left as it is, so large tables are never shuffled for this.
     """
     spark = scan.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files = input_files(scan)
-    if len(files) >= cores:
+    if len(files) * 2 > cores:
         return scan
     size = sum(map(FileSystem(spark).size_of, map(unquote, files)))
     tasks = min(cores, size // MIN_BYTES_PER_TASK)
