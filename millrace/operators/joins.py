@@ -1,6 +1,5 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -96,24 +95,6 @@ def join_children(parents: DataFrame, children: DataFrame, key: str, matched: st
     )
 
 
-def tiled_join(left: DataFrame, right: DataFrame, condition: Column | None = None) -> DataFrame:
-    """Combine two tables that share no key, for results that are themselves a grid of pairs.
-
-    Each side is hashed into bands, and one task joins each tile of a left and a right band. Nothing
-    is broadcast, and a row is copied only to about the square root of the number of tasks. The work
-    is the product of the two sizes, so ``condition`` should keep a good share of the combinations.
-    """
-    bands = math.ceil(math.sqrt(task_slots(left.sparkSession)))
-    every_band = F.explode(F.sequence(F.lit(0), F.lit(bands - 1)))
-
-    def on_tiles(df: DataFrame, own_stride: int, other_stride: int) -> DataFrame:
-        tile = F.pmod(F.hash(*df.columns), F.lit(bands)) * own_stride + F.col("_tile") * other_stride
-        return df.withColumn("_tile", every_band).withColumn("_tile", tile).repartitionById(bands**2, "_tile")
-
-    pairs = on_tiles(left, bands, 1).join(on_tiles(right, 1, bands).hint("merge"), "_tile").drop("_tile")
-    return pairs if condition is None else pairs.where(condition)
-
-
 def _salted_join(
     facts: DataFrame, other: DataFrame, key: str, hot: Sequence, how: str, null_safe: bool
 ) -> DataFrame:

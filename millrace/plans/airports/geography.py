@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.text import join_fields
-from millrace.operators.joins import tiled_join
+from millrace.operators.pairs import join_smaller
 
 
 def in_states(airports: DataFrame, states: Sequence[str]) -> DataFrame:
@@ -27,7 +27,7 @@ def country_lines(airports: DataFrame, country: str) -> DataFrame:
 
 def north_south_pairs(airports: DataFrame) -> DataFrame:
     """Each airport with every other one that lies south of it. The result is quadratic, so select first."""
-    placed = airports.select("iata", "latitude").dropna()
+    placed = airports.select("iata", "latitude")
     north, south = placed.toDF("north_iata", "north_latitude"), placed.toDF("south_iata", "south_latitude")
-    lies_south = (F.col("south_latitude") < F.col("north_latitude")) & (F.col("south_iata") != F.col("north_iata"))
-    return tiled_join(north, south, lies_south)
+    pairs = join_smaller(north, south, "north_latitude", "south_latitude")
+    return pairs.where(F.col("south_iata") != F.col("north_iata"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.joins import tiled_join
+from millrace.operators.pairs import grid_of
 
 _KEY = ["outlet_identifier", "item_type"]
 
@@ -11,7 +11,7 @@ _KEY = ["outlet_identifier", "item_type"]
 def outlet_type_grid(sales: DataFrame) -> DataFrame:
     """Every outlet with every product type, whether or not it sells that type."""
     outlets, types = (sales.select(name).dropna().distinct() for name in _KEY)
-    return tiled_join(outlets, types)
+    return grid_of(outlets, types)
 
 
 def merged_prices(sales: DataFrame, old_file: str, new_file: str) -> DataFrame:

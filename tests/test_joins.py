@@ -1,10 +1,14 @@
 """Joins give the rows of a plain join, and stay balanced when one key holds half of the rows."""
 
+import math
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.operators.joins import hot_keys, join_children, join_lookup, tiled_join
+from millrace.operators.joins import hot_keys, join_children, join_lookup
 from millrace.operators.materialize import snapshot
+from millrace.operators.pairs import grid_of, join_smaller
 from millrace.session import changed_setting
 from tests.support import assert_rows, largest_partition, plan_of
 
@@ -63,8 +67,15 @@ def test_a_parent_with_many_children_gets_no_extra_rows(facts, lookup, no_broadc
     assert largest_partition(joined) < len(expected) / 2
 
 
-def test_tiles_hold_each_combination_once(spark):
-    left, right = spark.range(40).toDF("a"), spark.range(30).toDF("b")
-    pairs = tiled_join(left, right.union(right), F.col("a") < F.col("b"))
-    assert_rows(pairs, [(a, b) for a in range(40) for b in range(30) if a < b] * 2)
-    assert "Cartesian" not in plan_of(pairs) and "Broadcast" not in plan_of(pairs)
+def test_a_grid_holds_each_combination_once(spark):
+    grid = grid_of(spark.range(40).toDF("a"), spark.range(30).toDF("b"))
+    assert_rows(grid, product(range(40), range(30)))
+    assert largest_partition(grid) < 1200 / 4
+    assert "Cartesian" not in plan_of(grid) and "Broadcast" not in plan_of(grid)
+
+
+@pytest.mark.parametrize("numbers", [[*map(float, range(30)), *[7.0] * 15, -math.inf], []])
+def test_rows_meet_exactly_those_with_a_smaller_number(table, numbers):
+    rows = table(zip([*numbers, None, math.nan]), "a double")
+    pairs = join_smaller(rows, rows.toDF("b"), "a", "b")
+    assert_rows(pairs, [(a, b) for a, b in product(numbers, numbers) if b < a])
