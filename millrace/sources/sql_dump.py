@@ -15,37 +15,28 @@ from millrace.sources.batches import BatchFolder
 
 REJECTED = "rejected"
 
+# The syntax of a tuple line. Nothing backtracks, so a line of any length is matched in one go.
 _PREFIX = "INSERT INTO `([^`]++)` VALUES "
 _VALUE = rf"NULL|{DECIMAL}|'(?:[^'\\]++|\\(?s:.))*+'"
 _TUPLE = rf"(?:{_PREFIX})?+\((?:{_VALUE})(?:,(?:{_VALUE}))*+\)[,;]"
 _NEXT_VALUE = rf"\G(?:,|(?:{_PREFIX})?+\()({_VALUE})"
 
 
-def parse_dump(lines: DataFrame) -> DataFrame:
-    """Add ``table_name`` and ``field_values`` to dump lines, given with ``line_id`` and ``file_name``.
+def dump_tuples(lines: DataFrame) -> DataFrame:
+    """From lines with ``line_id`` and ``file_name``, the complete tuples that have a table.
 
-    A line's table is named by the nearest ``INSERT INTO`` at or before it in its file. Its values are
-    text, with null for NULL; the list itself is null unless the line is a complete tuple.
+    A tuple's ``table_name`` is given by the nearest ``INSERT INTO`` at or before it in its file. Its
+    ``field_values`` are text, with null for NULL.
     """
-    named = F.when(F.col("line").startswith("INSERT"), F.regexp_extract("line", rf"\A{_PREFIX}", 1))
-    with_table = fill_forward(
-        lines.withColumn("table_name", F.nullif(named, F.lit(""))), "table_name", ["line_id"], by=["file_name"]
-    )
-    values = F.transform(F.regexp_extract_all("line", F.lit(_NEXT_VALUE), 2), _plain_text)
-    return with_table.withColumn("field_values", F.when(_is_tuple(), values))
-
-
-def dump_tuples(lines: DataFrame) -> DataFrame:
-    """The complete tuples that have a table: ``line_id``, ``table_name`` and ``field_values``."""
-    tuples = parse_dump(lines).where(F.col("table_name").isNotNull() & _is_tuple())
-    return tuples.select("line_id", "table_name", "field_values")
+    tuples = _with_table_name(lines).where(F.col("table_name").isNotNull() & matches_whole("line", _TUPLE))
+    return tuples.select("line_id", "table_name", _field_values().alias("field_values"))
 
 
 def vet_tuples(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    """The parsed lines that start like a tuple, with the ``reason`` why one cannot be loaded; null if it can."""
-    candidates = parse_dump(lines).where(F.col("line").rlike(rf"\A(?:{_PREFIX})?+\("))
-    parsed_once = with_computed_once(candidates, field_values=F.col("field_values"))
-    return with_computed_once(parsed_once, reason=_reason_to_reject(tables))
+    """The lines that start like a tuple, parsed, with the ``reason`` why one cannot be loaded; null if it can."""
+    candidates = _with_table_name(lines).where(F.col("line").rlike(rf"\A(?:{_PREFIX})?+\("))
+    parsed = with_computed_once(candidates, field_values=F.when(matches_whole("line", _TUPLE), _field_values()))
+    return with_computed_once(parsed, reason=_reason_to_reject(tables))
 
 
 def store_dump(lines: DataFrame, tables: Sequence[Table], folder: str) -> None:
@@ -53,6 +44,7 @@ def store_dump(lines: DataFrame, tables: Sequence[Table], folder: str) -> None:
 
     Each run publishes all its tables together as a new batch of ``folder``, which replaces the earlier
     ones for ``read_stored``. Set-aside tuples form the table ``rejected``, with file, line and reason.
+    Their line numbers are right if ``line_id`` has no gaps, as with ``read_numbered_lines``.
     """
     vetted = checkpoint(vet_tuples(lines, tables))
     starts = lines.groupBy("file_name").agg(F.min("line_id").alias("first_id"))
@@ -75,8 +67,14 @@ def read_stored(spark: SparkSession, folder: str, table_name: str) -> DataFrame:
     return spark.read.parquet(f"{batches.path_of(numbers[-1])}/{table_name}")
 
 
-def _is_tuple() -> Column:
-    return matches_whole("line", _TUPLE)
+def _with_table_name(lines: DataFrame) -> DataFrame:
+    named = F.when(F.col("line").startswith("INSERT"), F.regexp_extract("line", rf"\A{_PREFIX}", 1))
+    own_names = lines.withColumn("table_name", F.nullif(named, F.lit("")))
+    return fill_forward(own_names, "table_name", ["line_id"], by=["file_name"])
+
+
+def _field_values() -> Column:
+    return F.transform(F.regexp_extract_all("line", F.lit(_NEXT_VALUE), 2), _plain_text)
 
 
 def _plain_text(value: Column) -> Column:

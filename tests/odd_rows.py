@@ -98,6 +98,7 @@ ODD_ROWS = {
             ("train", "fdx", -0.0, "", 0.0, "Odd", None, "ODD", None, "", "", "", 5.0),
             ("test", "fdx", 0.0, "LF ", None, "Odd", None, "ODD", 2020, "NA", None, "Kiosk", None),
             ("train", None, 1.0, "reg", 0.1, "Old", None, "ODD", 2013, "high", "Tier 1", None, 0.0),
+            ("test", ' a, "b" ', 1e-7, '"', 1e21, "one\r\ntwo\rthree\n", 1.0, "\\", -1, " ", "é", '\\"', None),
             ("other", "DR", 1.0, "reg", 0.1, "Other", 1.0, "ODD", 2013, None, "Tier 1", None, 7.0),
         ]
     ),

@@ -136,6 +136,8 @@ def test_predicted_sales_are_the_least_squares_fit(spark, data_dir):
     train = prepared[TARGET].notna()
     assert predicted["is_train"].equals(train) and np.isfinite(predicted["prediction"]).all()
     x, y = prepared[list(FEATURES)].assign(intercept=1.0)[train].to_numpy(), prepared[TARGET][train].to_numpy()
+    # Without this scaling, one huge odd value would make NumPy treat all other columns as zero.
+    x = x / np.maximum(np.abs(x).max(axis=0), 1)
     least = np.mean((x @ np.linalg.lstsq(x, y)[0] - y) ** 2)
     assert np.mean((predicted["prediction"][train] - y) ** 2) == pytest.approx(least, rel=1e-6)
 
