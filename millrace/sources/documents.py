@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.text import count_lf_lines, last_lf_lines
 from millrace.operators.materialize import local_frame
-from millrace.sources.filesystem import input_files
+from millrace.sources.filesystem import fetch_paths, input_files
 
 _SCHEMA = "file_name string, n_bytes bigint, content binary"
 _BLOOM_FILTER = {"parquet.bloom.filter.enabled#file_name": True, "parquet.bloom.filter.adaptive.enabled": True}
@@ -39,7 +39,8 @@ class DocumentStore:
         # Spark lists empty files but gives them no row.
         stored = cls(spark, path).listing()
         if stored.count() < len(listed):
-            blanks = local_frame(spark, [(unquote(uri.rpartition("/")[2]), 0, b"") for uri in listed], _SCHEMA)
+            names = (unquote(uri.rpartition("/")[2]) for uri in fetch_paths(spark, listed))
+            blanks = local_frame(spark, [(name, 0, b"") for name in names], _SCHEMA)
             blanks.join(stored, "file_name", "anti").write.mode("append").parquet(path)
         return cls(spark, path)
 

@@ -4,20 +4,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-_PATH_SEPARATOR = "\0"
-
 
 def input_files(scan: DataFrame) -> Sequence[str]:
     """Like ``DataFrame.inputFiles``, but the names stay in the JVM until asked for, so counting them is free."""
     return scan._jdf.inputFiles()
 
 
+def fetch_paths(spark: SparkSession, paths: Sequence) -> list[str]:
+    """Copy an array of paths from the JVM in one call. A call per entry would take minutes for a large folder."""
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0") if len(paths) else []
+
+
 class FileSystem:
     """Looks at and renames paths on whatever storage the session can reach. It deletes nothing."""
 
     def __init__(self, spark: SparkSession):
-        self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._spark = spark
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._settings = spark._jsc.hadoopConfiguration()
 
     def _locate(self, uri: str):
@@ -51,10 +54,8 @@ class FileSystem:
         storage, path = self._locate(folder)
         if not storage.exists(path):
             return []
-        # The paths cross from the JVM as one text, as a call per entry would take minutes for a large folder.
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(storage.listStatus(path))
-        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString(_PATH_SEPARATOR)
-        return sorted(entry.rpartition("/")[2] for entry in listing.split(_PATH_SEPARATOR) if entry)
+        paths = self._spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(storage.listStatus(path))
+        return sorted(uri.rpartition("/")[2] for uri in fetch_paths(self._spark, paths))
 
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not yet taken."""
