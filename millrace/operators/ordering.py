@@ -51,15 +51,17 @@ class _Ranges:
         keys = df.select(self.key.alias("key"))
         cuts = _sample_cuts(keys, rows, max_rows or MAX_RANGE_ROWS)
         self.count = len(cuts) + 1
-        self.cuts = F.sort_array(array_literal(cuts, keys.schema["key"].dataType))
-        self.lower_cut, self.upper_cut = F.get(self.cuts, F.col(_RANGE) - 1), F.get(self.cuts, F.col(_RANGE))
+        key_type = keys.schema["key"].dataType
+        all_cuts = array_literal(cuts, key_type)
+        self.lower_cut, self.upper_cut = F.get(all_cuts, F.col(_RANGE) - 1), F.get(all_cuts, _RANGE)
 
-        # A binary search for the number of cuts at or below the row's key. Each step uses the one before
-        # twice, so the result must not be copied into the filters that follow.
+        # A binary search finds the number of cuts at or below the row's key, one bit per step. Each step
+        # uses the one before twice, so the result must not be copied into the filters that follow.
         searched = df.withColumn(_RANGE, F.lit(0))
-        for step in (2**power for power in reversed(range(len(cuts).bit_length()))):
-            passed = F.get(self.cuts, F.col(_RANGE) + (step - 1)) <= self.key
-            searched = searched.withColumn(_RANGE, F.col(_RANGE) + F.when(passed, step).otherwise(0))
+        for bit in reversed(range(len(cuts).bit_length())):
+            pivots = array_literal(cuts[2**bit - 1 :: 2 ** (bit + 1)], key_type)
+            passed = F.when(F.get(pivots, _RANGE) <= self.key, 1).otherwise(0)
+            searched = searched.withColumn(_RANGE, F.col(_RANGE) * 2 + passed)
         self.frame = with_computed_once(searched, **{_RANGE: F.col(_RANGE)})
 
     def one_task_per_range(self, df: DataFrame) -> DataFrame:
@@ -113,7 +115,7 @@ class _Ranges:
 
 
 def _sample_cuts(keys: DataFrame, rows: int, max_rows: int) -> list[dict]:
-    """Evenly spaced keys of a bounded sample, as JSON values."""
+    """Evenly spaced keys of a bounded sample, in ascending order, as JSON values."""
     cores = keys.sparkSession.sparkContext.defaultParallelism
     ranges = min(rows // MIN_RANGE_ROWS, max(cores, math.ceil(rows / max_rows)), MAX_RANGES)
     if ranges < 2:
@@ -124,7 +126,9 @@ def _sample_cuts(keys: DataFrame, rows: int, max_rows: int) -> list[dict]:
         F.sequence(F.lit(1), F.lit(ranges - 1)),
         lambda i: F.get("keys", (i / ranges * F.size("keys")).cast("int")),
     )
-    return json.loads(sample.select(F.to_json(F.array_compact(cuts))).first()[0])
+    # JSON may shorten a value, which is harmless in a cut as long as the cuts are sorted afterwards.
+    as_read_back = F.from_json(F.to_json(F.array_compact(cuts)), sample.schema["keys"].dataType)
+    return json.loads(sample.select(F.to_json(F.sort_array(as_read_back))).first()[0])
 
 
 def with_running_sums(

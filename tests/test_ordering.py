@@ -76,7 +76,7 @@ def test_the_plan_stays_small_with_thousands_of_ranges(spark, monkeypatch):
     monkeypatch.setattr(ordering, "MAX_RANGE_ROWS", 2)
     ids = spark.range(10_000)
     plan = ordering.with_row_index(Snapshot(ids, 10_000, 0, {}), ["id"])._jdf.queryExecution().optimizedPlan()
-    assert len(plan.toString()) < 2_000_000
+    assert len(plan.toString()) < 200_000
 
 
 def test_top_rows_carry_their_places(skewed, rows):
