@@ -93,6 +93,9 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="millrace", description="Run a job on Spark.")
     parser.add_argument("--list-queries", action="store_true", help="show the queries that run-query offers")
+    parser.add_argument(
+        "--conf", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="override a session setting"
+    )
     commands = parser.add_subparsers(metavar="COMMAND")
     for job in JOBS:
         description = inspect.getdoc(job)
@@ -127,10 +130,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     parser = build_parser()
     arguments = vars(parser.parse_args(argv))
-    job = arguments.pop("job", None)
+    job, settings = arguments.pop("job", None), dict(arguments.pop("conf"))
     if arguments.pop("list_queries"):
         print(catalog.describe_queries())
     elif job is None:
         parser.error("name a command")
-    elif (report := job(create_session(), **arguments)) is not None:
+    elif (report := job(create_session(settings=settings), **arguments)) is not None:
         print(json.dumps(report, indent=2, ensure_ascii=False, default=str))

@@ -26,7 +26,7 @@ DEFAULT_SETTINGS = {
 
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
+    """Start or join a session in which ``settings`` override the defaults. ``spark-submit`` may give the master."""
     builder = SparkSession.builder.appName("millrace").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -35,7 +35,7 @@ SALES_COLUMNS = (
 @pytest.fixture
 def run(spark, capsys, monkeypatch):
     """Run a command in the tests' session, and give the report that it printed."""
-    monkeypatch.setattr("millrace.cli.create_session", lambda: spark)
+    monkeypatch.setattr("millrace.cli.create_session", lambda settings: spark)
 
     def command(*arguments):
         main([str(argument) for argument in arguments])
@@ -63,6 +63,11 @@ def test_every_job_is_a_documented_command():
     assert all(job.__name__.replace("_", "-") in usage for job in JOBS)
 
 
+def test_session_settings_can_be_overridden():
+    arguments = build_parser().parse_args(["--conf", "spark.sql.session.timeZone", "CET", "sum-numbers", "texts"])
+    assert dict(arguments.conf) == {"spark.sql.session.timeZone": "CET"}
+
+
 def test_any_query_can_be_listed_and_run(spark, run, data_dir, out, capsys):
     main(["--list-queries"])
     assert "top_routes\n    The twenty busiest routes." in capsys.readouterr().out

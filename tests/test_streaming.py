@@ -27,7 +27,8 @@ def test_packing_keeps_lines_in_order_across_arrow_batches(spark, table):
     assert all(50 <= len(text.encode()) + 1 < 63 for text in texts[:-2])
 
 
-def test_spooled_lines_reach_rolled_files_exactly_once(spark, tmp_path):
+def test_spooled_lines_reach_rolled_files_exactly_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("millrace.cli.create_session", lambda settings: spark)
     paths = [str(tmp_path / name) for name in ("spool", "out", "progress")]
     lines = [f"request {i:03}" for i in range(100)] + ["", "", " again", " again"]
     for name, delivered in (("first", lines[:100]), ("second", lines[100:]), ("third", [])):
