@@ -15,14 +15,12 @@ from millrace.operators.ordering import with_running_sums
 SKETCH_BITS = 14
 
 
-def _per_column(
-    df: DataFrame, columns: Sequence[str], figures: Callable[[Column], Mapping[str, Column]]
-) -> DataFrame:
-    """One row of aggregate ``figures`` per column, even for an empty table."""
+def per_column(df: DataFrame, columns: Sequence[str], figures: Callable[[str], Mapping[str, Column]]) -> DataFrame:
+    """One row per column with the aggregates that ``figures`` gives for its name, even for an empty table."""
     rows = [
         F.struct(
             F.lit(name).alias("column_name"),
-            *[value.alias(figure) for figure, value in figures(df[name]).items()],
+            *[value.alias(figure) for figure, value in figures(name).items()],
         )
         for name in columns
     ]
@@ -32,8 +30,8 @@ def _per_column(
 def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation, minimum and maximum of each numeric column, as numbers."""
 
-    def figures(column: Column) -> dict[str, Column]:
-        value = column.cast("double")
+    def figures(name: str) -> dict[str, Column]:
+        value = df[name].cast("double")
         return {
             "n_values": F.count(value),
             "mean_value": F.avg(value),
@@ -42,23 +40,18 @@ def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             "max_value": F.max(value),
         }
 
-    return _per_column(df, columns, figures)
-
-
-def missing_counts(df: DataFrame, is_missing: Mapping[str, Column]) -> DataFrame:
-    """One row that counts, under each name, the rows meeting that name's condition."""
-    return df.agg(*[F.count_if(condition).alias(name) for name, condition in is_missing.items()])
+    return per_column(df, columns, figures)
 
 
 def estimate_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The row count and an estimate of each column's distinct values, null being one. Shuffles only sketches."""
 
-    def figures(column: Column) -> dict[str, Column]:
+    def figures(name: str) -> dict[str, Column]:
         # The sketch ignores null and empty text, but not their hashes.
-        sketch = F.hll_sketch_agg(F.xxhash64(column), SKETCH_BITS)
+        sketch = F.hll_sketch_agg(F.xxhash64(name), SKETCH_BITS)
         return {"n_rows": F.count("*"), "n_distinct": F.hll_sketch_estimate(sketch)}
 
-    return _per_column(df, columns, figures)
+    return per_column(df, columns, figures)
 
 
 def count_distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:

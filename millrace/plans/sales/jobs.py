@@ -61,10 +61,8 @@ def prepare_sales(spark: SparkSession, sets: list[str], output: str) -> Report:
     groupings = {"outlet_sizes": ["outlet_type", "outlet_size"], "families": ["item_family"], "fat": ["item_fat"]}
     for name, keys in groupings.items():
         write_delimited(filled.groupBy(*keys).agg(F.count("*").alias("n_rows")), f"{output}/{name}", header=True)
-    return {
-        "missing_before": one_row(preparation.count_missing(sales)),
-        "missing_after": one_row(preparation.count_missing(filled)),
-    }
+    missing = preparation.missing_report(sales).collect()
+    return {name: {"missing_before": before, "missing_after": after} for name, before, after in missing}
 
 
 def predict_sales(spark: SparkSession, sets: list[str], output: str) -> Report:

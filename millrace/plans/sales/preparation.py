@@ -9,7 +9,7 @@ from millrace.functions.columns import is_among
 from millrace.functions.containers import recode
 from millrace.operators.cleaning import fill_by_group, fill_with_mean
 from millrace.operators.encoding import dummy_columns
-from millrace.operators.profiling import missing_counts
+from millrace.operators.profiling import per_column
 
 TARGET = "item_outlet_sales"
 SALES_YEAR = 2013
@@ -42,17 +42,22 @@ FEATURES = (*NUMERIC_FEATURES, *(f"{name}_{i}" for name, levels in LEVELS.items(
 Recoders = Mapping[str, Callable[[Column], Column]]
 
 
-def count_missing(sales: DataFrame) -> DataFrame:
-    """One row with the missing weights, visibilities and outlet sizes."""
-    return missing_counts(sales, {name: is_among(name, markers) for name, markers in MISSING.items()})
-
-
 def impute(sales: DataFrame) -> DataFrame:
     """Fill missing weights and visibilities with their means, and sizes with the outlet type's usual one."""
     filled = fill_with_mean(sales, {name: MISSING[name] for name in ("item_weight", "item_visibility")})
     return fill_by_group(filled, "outlet_size", MISSING["outlet_size"], "outlet_type", USUAL_SIZES)
 
 
+def missing_report(sales: DataFrame) -> DataFrame:
+    """Per column that ``impute`` fills, its missing values before and after."""
+    flagged = sales.withColumns({f"{name}_before": is_among(name, markers) for name, markers in MISSING.items()})
+
+    def figures(name: str) -> dict[str, Column]:
+        return {"n_before": F.count_if(f"{name}_before"), "n_after": F.count_if(is_among(name, MISSING[name]))}
+
+    return per_column(impute(flagged), list(MISSING), figures)
+
+
 def with_derived_columns(sales: DataFrame) -> DataFrame:
     """Add ``item_family``, the uniformly spelled ``item_fat``, and the outlet's age in ``outlet_years``."""
     return sales.withColumns(

@@ -37,6 +37,11 @@ def sales_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     return preparation.impute(_sales(spark, data_dir)).select("line_id", *preparation.MISSING)
 
 
+def sales_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many weights, visibilities and outlet sizes are missing before and after filling."""
+    return preparation.missing_report(_sales(spark, data_dir))
+
+
 def outlet_size_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's outlet size, a missing one being the size that its type of outlet most often has in the data."""
     sizes = _sales(spark, data_dir).select("line_id", "outlet_type", "outlet_size")

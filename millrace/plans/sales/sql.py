@@ -38,6 +38,18 @@ WITH filled AS (
 
 SALES_IMPUTE = f"{_FILLED} SELECT line_id, item_weight, item_visibility, outlet_size FROM filled"
 
+_IS_MISSING = {
+    "item_weight": "item_weight ISNULL",
+    "item_visibility": "item_visibility = 0",
+    "outlet_size": "coalesce(outlet_size, '') IN ('', 'NA')",
+}
+
+SALES_MISSING_COUNTS = _FILLED + " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, (SELECT count(*) FROM outlet_sales WHERE {test}) AS n_before,
+               (SELECT count(*) FROM filled WHERE {test}) AS n_after"""
+    for c, test in _IS_MISSING.items()
+)
+
 OUTLET_SIZE_BY_MODE = """
 WITH modes AS (
     SELECT outlet_type AS kind, outlet_size AS usual FROM outlet_sales WHERE outlet_size NOT IN ('', 'NA')

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.vectors import has_direction
 from millrace.ml.embeddings import nearest_to
+from millrace.operators.materialize import local_frame
 from millrace.plans.vectors import features, models
 from millrace.sources.libsvm import parse_sparse_vectors
 from millrace.sources.tables import load_table, spread
@@ -39,6 +40,12 @@ def elastic_net_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.fit_elastic_net(_binary_vectors(spark, data_dir), BINARY_WIDTH).at_best_threshold()
 
 
+def elastic_net_objective_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The elastic net's objective at its start and after each iteration, which shows whether it has converged."""
+    history = models.fit_elastic_net(_binary_vectors(spark, data_dir), BINARY_WIDTH).objective_history
+    return local_frame(spark, enumerate(history), "iteration int, objective double")
+
+
 def multiclass_perceptron(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three-class vectors, classified by a small neural network that has seen only 60% of them."""
     vectors = _vectors(spark, data_dir, "multiclass", PERCEPTRON_LAYERS[0], classes=PERCEPTRON_LAYERS[-1])

@@ -203,10 +203,8 @@ def test_sales_jobs(spark, run, file, out):
     train = file("train.csv", f"{SALES_COLUMNS},Item_Outlet_Sales\n{train_rows}")
     test = file("test.csv", f"{SALES_COLUMNS}\nDR1,2.5,reg,0.6,Teas,10,O1,1999,High,Tier 1,Grocery Store\n")
 
-    assert run("prepare-sales", train, test, out / "prepared") == {
-        "missing_before": {"item_weight": 5, "item_visibility": 5, "outlet_size": 5},
-        "missing_after": {"item_weight": 0, "item_visibility": 0, "outlet_size": 0},
-    }
+    filled = dict.fromkeys(["item_weight", "item_visibility", "outlet_size"], {"missing_before": 5, "missing_after": 0})
+    assert run("prepare-sales", train, test, out / "prepared") == filled
     assert parquet(spark, out / "prepared" / "test").count() == 1
     assert sorted(lines_in(out / "prepared" / "families")[1:]) == ["Drinks,1", "Food,5"]
     report = run("predict-sales", train, test, out / "predicted")

@@ -161,6 +161,12 @@ def test_the_elastic_net_is_near_its_optimum_and_uses_its_best_threshold(spark,
     assert set(result["threshold"]) == {threshold} and (result["prediction"] == (probability >= threshold)).all()
 
 
+def test_the_elastic_nets_objective_falls_from_that_of_a_blind_guess(spark, data_dir):
+    iterations, objectives = zip(*sorted(vectors.elastic_net_objective_history(spark, data_dir).collect()))
+    assert iterations == tuple(range(len(iterations))) and len(iterations) <= 11
+    assert list(objectives) == sorted(objectives, reverse=True) and objectives[-1] < objectives[0] <= math.log(2)
+
+
 def test_the_network_tells_held_out_vectors_apart(spark, training_dir):
     result = vectors.multiclass_perceptron(spark, training_dir).toArrow().to_pandas()
     held_out = result[result["is_test"]]
