@@ -115,7 +115,7 @@ class _Ranges:
 
 
 def _sample_cuts(keys: DataFrame, rows: int, max_rows: int) -> list[dict]:
-    """Evenly spaced keys of a bounded sample, in ascending order, as JSON values."""
+    """Distinct, evenly spaced keys of a bounded sample, in ascending order, as JSON values."""
     cores = keys.sparkSession.sparkContext.defaultParallelism
     ranges = min(rows // MIN_RANGE_ROWS, max(cores, math.ceil(rows / max_rows)), MAX_RANGES)
     if ranges < 2:
@@ -128,7 +128,7 @@ def _sample_cuts(keys: DataFrame, rows: int, max_rows: int) -> list[dict]:
     )
     # JSON may shorten a value, which is harmless in a cut as long as the cuts are sorted afterwards.
     as_read_back = F.from_json(F.to_json(F.array_compact(cuts)), sample.schema["keys"].dataType)
-    return json.loads(sample.select(F.to_json(F.sort_array(as_read_back))).first()[0])
+    return json.loads(sample.select(F.to_json(F.sort_array(F.array_distinct(as_read_back)))).first()[0])
 
 
 def with_running_sums(
@@ -180,6 +180,19 @@ def with_leading_span(
     return failures.withColumn(name, F.col(name) == 0)
 
 
+def in_overlapping_ranges(df: DataFrame, order: Sequence[ColumnOrName], max_rows: int | None = None) -> DataFrame:
+    """Shuffle rows so that a window over ``range_no`` finds the row before each, with no further shuffle.
+
+    Every range but the first starts with a copy of the last row of the range before it, flagged as ``is_overlap``.
+    ``order`` consists of integers or texts.
+    """
+    ranges = _Ranges(df, (), order, max_rows)
+    on_cut = ranges.key.eqNullSafe(ranges.lower_cut)
+    copies = ranges.frame.withColumn("is_overlap", F.explode(F.array_distinct(F.array(F.lit(False), on_cut))))
+    moved = copies.withColumn("range_no", F.col(_RANGE) - (on_cut & ~F.col("is_overlap")).cast("int"))
+    return moved.drop(_RANGE).repartitionById(ranges.count, "range_no")
+
+
 def ordered_lists(
     table: DataFrame | Snapshot, lists: Mapping[str, str], order: Sequence[ColumnOrName], by: Sequence[str]
 ) -> DataFrame:

@@ -47,6 +47,11 @@ class FileSystem:
         """Create a folder if it is missing, and give its full URI."""
         storage, path = self._locate(uri)
         storage.mkdirs(path)
+        return self.qualified(uri)
+
+    def qualified(self, uri: str) -> str:
+        """The full URI of a path, which means the same on every machine."""
+        storage, path = self._locate(uri)
         return storage.makeQualified(path).toString()
 
     def names_in(self, folder: str) -> list[str]:
