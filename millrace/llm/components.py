@@ -1,35 +1,67 @@
 """Connected components by alternating large-star and small-star steps (Kiveris and others, 2014).
 
 The links stay in Spark throughout. Each step takes a minimum per node, which tasks pre-aggregate, and joins it back
-with hot nodes salted, so a component may hold any share of the nodes.
+with hot nodes salted, so a component may hold any share of the nodes. Between the steps, every task replaces its
+bounded share of the links by stars, which saves most of the steps.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import join_lookup
-from millrace.operators.materialize import checkpoint, snapshot
+from millrace.operators.materialize import Snapshot, checkpoint, snapshot
+
+LINKS_PER_TASK = 500_000
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``doc_id`` and ``component_id``, the smallest id that it reaches, for each id that is linked to another.
 
     ``links`` has two columns of ids. Their order, repeated links and links from an id to itself do not matter.
     """
-    links = checkpoint(_downwards(links))
     while True:
+        links = checkpoint(_local_stars(snapshot(_downwards(links)), links_per_task))
         both_ways = links.union(links.select("other", "node"))
         nodes = both_ways.groupBy("node").agg(
             F.least("node", F.min("other")).alias("smallest"),
+            F.max("other").alias("largest"),
             F.count("*").alias("degree"),
         )
         # In a forest of stars, a node with a smaller neighbour has no other neighbour.
-        measured = snapshot(nodes, unsettled=F.count_if((F.col("smallest") < F.col("node")) & (F.col("degree") > 1)))
+        measured = snapshot(nodes, unsettled=F.count_if(F.col("smallest") < F.least("node", "largest")))
         if not measured.totals["unsettled"]:
             return measured.frame.select(F.col("node").alias("doc_id"), F.col("smallest").alias("component_id"))
         upwards = links.toDF("other", "node")
         large_stars = join_lookup(upwards, measured, "node", weight="degree").select("other", "smallest")
-        links = checkpoint(_small_stars(checkpoint(large_stars.toDF("node", "other"))))
+        links = _small_stars(checkpoint(large_stars.toDF("node", "other")))
+
+
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Update ``roots``, which starts as 0, 1, 2, ..., so that linked entries have the same root, the first of them."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots[roots] != roots).any():
+            roots[:] = roots[roots]
+
+
+def _local_stars(links: Snapshot, links_per_task: int) -> DataFrame:
+    """Link each node to the smallest one that it reaches within a task. Both ends choose the task, so none is hot."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]:
+            ids, ends = np.unique(np.hstack(parts).ravel(), return_inverse=True)
+            roots = np.arange(len(ids))
+            unite(roots, *ends.reshape(2, -1))
+            yield pa.record_batch({"node": ids, "other": ids[roots]}).filter(ids != ids[roots])
+
+    tasks = links.rows // links_per_task + 1
+    dealt = links.frame.repartitionById(tasks, F.pmod(F.hash("node", "other"), tasks))
+    return dealt.mapInArrow(contract, "node bigint, other bigint")
 
 
 def _small_stars(links: DataFrame) -> DataFrame:

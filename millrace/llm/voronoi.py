@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 from millrace.llm.arrays import offsets_of, owners_of, spans, sums_of
+from millrace.llm.components import unite
 
 # A region either pairs all its members, which are then on BOTH sides, or those on its LEFT with those on its RIGHT.
 BOTH, LEFT, RIGHT = range(3)
@@ -135,15 +136,6 @@ def join_region(members: pa.Table, percent: int) -> pa.Table:
     for left, right in close_pairs(Sets(members["shingles"].to_pylist()), region, percent) if region.pairs else ():
         np.add.at(links, left, copies[right])
         np.add.at(links, right, copies[left])
-        _unite(roots, left, right)
+        unite(roots, left, right)
     found = {"digest": members["digest"], "doc_id": doc_ids, "root_id": doc_ids[roots], "n_links": links}
     return pa.table(found).filter(links > 0)
-
-
-def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Update ``roots`` so that linked members have the same root, the first of them."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while (roots[roots] != roots).any():
-            roots[:] = roots[roots]

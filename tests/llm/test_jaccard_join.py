@@ -102,7 +102,7 @@ def test_a_corpus_without_words_has_no_links(corpus, rows):
 def test_components_of_a_long_path_and_a_hub(table):
     path = random.Random(0).sample(range(100), 100)
     links = [*zip(path, path[1:]), *[(999, leaf) for leaf in range(200, 300)], (400, 401), (401, 400)]
-    found = connected_components(table([*links, (500, 500)], "a bigint, b bigint"))
+    found = connected_components(table([*links, (500, 500)], "a bigint, b bigint"), links_per_task=60)
     assert_rows(found, smallest_reached(links).items())
 
 
