@@ -55,4 +55,4 @@ def hashed_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_vectors(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """A vector for every frequent word, learned from its neighbours within lines."""
     lines = text.explode_lines(_documents(spark, data_dir))
-    return embeddings.word_vectors(lines.select(split_terms("line", " ").alias("terms")), seed)
+    return embeddings.word_vectors(lines.select("doc_id", split_terms("line", " ").alias("terms")), "doc_id", seed)

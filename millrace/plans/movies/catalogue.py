@@ -44,9 +44,10 @@ def title_terms() -> Column:
     return text.split_terms(text.title_stem("title"), " ")
 
 
-def similar_title_words(movies: DataFrame, word: str, k: int, seed: int) -> DataFrame:
+def similar_title_words(movies: DataFrame, word: str, k: int, seed: int, epochs: int = 20) -> DataFrame:
     """The ``k`` title words whose learned vectors lie nearest to that of ``word``; none if it is too rare."""
-    vectors = checkpoint(word_vectors(movies.select(title_terms().alias("terms")), seed))
+    titles = movies.select("movie_id", title_terms().alias("terms"))
+    vectors = checkpoint(word_vectors(titles, "movie_id", seed, epochs=epochs))
     return nearest_to(vectors, "word", "word_vector", vectors.where(F.col("word") == word), k)
 
 
