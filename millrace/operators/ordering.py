@@ -6,6 +6,7 @@ tasks. Each range is windowed by itself, then corrected by what the ranges befor
 
 Every ``order`` is ascending with nulls first. Negate a number to reverse it, and see
 ``functions.columns.nulls_last``. The input is read more than once: pass a ``Snapshot`` of a costly one.
+Where ``rows`` can be given, it saves counting a table whose length is known.
 """
 
 import json
@@ -43,9 +44,14 @@ class _Ranges:
     """
 
     def __init__(
-        self, table: DataFrame | Snapshot, by: Sequence[str], order: Sequence[ColumnOrName], max_rows: int | None = None
+        self,
+        table: DataFrame | Snapshot,
+        by: Sequence[str],
+        order: Sequence[ColumnOrName],
+        max_rows: int | None = None,
+        rows: int | None = None,
     ):
-        df, rows = (table.frame, table.rows) if isinstance(table, Snapshot) else (table, table.count())
+        df, rows = (table.frame, table.rows) if isinstance(table, Snapshot) else (table, rows or table.count())
         self.by, self.order = by, order
         self.key = sort_key([*by, *order])
         keys = df.select(self.key.alias("key"))
@@ -136,9 +142,10 @@ def with_running_sums(
     order: Sequence[ColumnOrName],
     sums: Mapping[str, ColumnOrName],
     by: Sequence[str] = (),
+    rows: int | None = None,
 ) -> DataFrame:
     """Add, under each name in ``sums``, the sum of that value over a row and the earlier rows of its group."""
-    ranges = _Ranges(table, by, order)
+    ranges = _Ranges(table, by, order, rows=rows)
     totals = {name: F.sum(value) for name, value in sums.items()}
     carried = ranges.carried_in(totals, operator.add)
     zero = F.lit(0)
@@ -155,9 +162,10 @@ def with_row_index(
     name: str = "row_index",
     by: Sequence[str] = (),
     start: int = 0,
+    rows: int | None = None,
 ) -> DataFrame:
     """Number the rows of each group without gaps. ``order`` should tell the rows of a group apart."""
-    numbered = with_running_sums(table, order, {name: F.lit(1)}, by)
+    numbered = with_running_sums(table, order, {name: F.lit(1)}, by, rows)
     return numbered.withColumn(name, F.col(name) + (start - 1))
 
 
@@ -216,13 +224,13 @@ def ordered_lists(
     return pieces(ranges.frame.where(~ranges.is_cut_group)).drop(_RANGE).union(joined)
 
 
-def number_sorted_rows(df: DataFrame, name: str = "row_index") -> DataFrame:
+def number_sorted_rows(df: DataFrame, name: str = "row_index", rows: int | None = None) -> DataFrame:
     """Number a table without a key from 0, sorted by all its columns. Equal rows get consecutive numbers.
 
     No cut can divide equal rows. But a row with very many copies is sure to be sampled as a cut, so
     the rows that equal a cut are only counted, and then made anew by all tasks.
     """
-    ranges = _Ranges(df, (), df.columns)
+    ranges = _Ranges(df, (), df.columns, rows=rows)
     on_cut = ranges.key.eqNullSafe(ranges.lower_cut)
     sizes, copies = [0] * ranges.count, [0] * ranges.count
     for i, size, n_copies in ranges.frame.groupBy(_RANGE).agg(F.count("*"), F.count_if(on_cut)).collect():

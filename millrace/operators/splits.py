@@ -12,8 +12,9 @@ from millrace.operators.ordering import with_row_index
 
 def with_contiguous_folds(df: DataFrame, order: Sequence[ColumnOrName], folds: int, name: str) -> DataFrame:
     """Cut the ordered rows into folds, numbered from 1, whose sizes differ by at most one."""
-    fold = divide_whole(F.col(name) * folds, max(df.count(), 1)) + 1
-    return with_row_index(df, order, name).withColumn(name, fold.cast("int"))
+    rows = df.count()
+    fold = divide_whole(F.col(name) * folds, max(rows, 1)) + 1
+    return with_row_index(df, order, name, rows=rows).withColumn(name, fold.cast("int"))
 
 
 def among_first(df: DataFrame, condition: Column, order: Sequence[ColumnOrName], n: int) -> Column:

@@ -10,7 +10,7 @@ from millrace.operators import text
 from millrace.operators.materialize import snapshot
 from millrace.plans.reports import Report, one_row
 from millrace.sources.filesystem import FileSystem, input_files
-from millrace.sources.text_files import read_lines, read_numbered_lines, read_whole_files, write_lines
+from millrace.sources.text_files import inventory_of, read_lines, read_numbered_lines, read_whole_files, write_lines
 
 
 def count_words(spark: SparkSession, texts: str, output: str, *, drop_empty: bool = False) -> Report:
@@ -53,8 +53,14 @@ def weigh_terms(spark: SparkSession, texts: str, output: str, *, hashed: bool =
     weights.write.parquet(output)
 
 
-def learn_word_vectors(spark: SparkSession, texts: str, output: str, *, seed: int = 42) -> None:
+def learn_word_vectors(spark: SparkSession, texts: str, output: str, *, seed: int = 42, epochs: int = 1) -> None:
     """Write a vector for every frequent word of text files as a Parquet table."""
     FileSystem(spark).require_absent(output)
-    sentences = read_lines(spark, texts).select(split_terms("line", " ").alias("terms"))
-    word_vectors(sentences, seed).write.parquet(output)
+    sentences = read_numbered_lines(spark, texts).select("line_id", split_terms("line", " ").alias("terms"))
+    word_vectors(sentences, "line_id", seed, epochs=epochs).write.parquet(output)
+
+
+def list_text_files(spark: SparkSession, folder: str, output: str) -> Report:
+    """Write each file of a folder, with its whole text and its number of lines, as a Parquet table, and count them."""
+    inventory_of(spark, folder).write.parquet(output)
+    return {"n_files": spark.read.parquet(output).count()}

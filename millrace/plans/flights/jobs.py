@@ -78,7 +78,8 @@ def number_departures(spark: SparkSession, departures: str, output: str, *, file
     """Sort and number all departures, and write them as consecutive files of equal length."""
     rows = read_departures(spark, departures).select(*SORT_ORDER)
     n_rows = rows.count()
-    write_delimited(as_even_files(number_sorted_rows(rows), "row_index", n_rows, files), output, header=True)
+    numbered = number_sorted_rows(rows, rows=n_rows)
+    write_delimited(as_even_files(numbered, "row_index", n_rows, files), output, header=True)
     return {"n_rows": n_rows}
 
 
@@ -96,8 +97,12 @@ def track_routes(
     files_per_batch: int | None = None,
     state_partitions: int | None = None,
     follow: bool = False,
+    escaped: bool = False,
 ) -> None:
-    """Keep flight counts and delay totals per route up to date as departure files arrive in a folder."""
-    arriving = spooled_records(spark, spool, SCHEMA, header=True, files_per_batch=files_per_batch)
+    """Keep flight counts and delay totals per route up to date as departure files arrive in a folder.
+
+    Each line is a record. In escaped files, as table imports write them, fields may also hold line breaks.
+    """
+    arriving = spooled_records(spark, spool, SCHEMA, header=True, files_per_batch=files_per_batch, escaped=escaped)
     totals = route_totals(arriving.dropna(subset=["origin", "destination"])).drop("n_timed")
     upsert_totals(totals, route_table(spark, table), progress, follow, state_partitions).awaitTermination()

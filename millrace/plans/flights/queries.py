@@ -104,4 +104,4 @@ def flight_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_sample(spark: SparkSession, data_dir: str, fraction: float = 0.001, seed: int = 123) -> DataFrame:
     """A repeatable random sample of the departures, in which equal rows are drawn separately."""
-    return sample_rows(_departures(spark, data_dir), [row_address()], fraction, seed)
+    return sample_rows(_departures(spark, data_dir), [row_address("departure_delays")], fraction, seed)

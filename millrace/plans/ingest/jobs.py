@@ -42,6 +42,17 @@ def import_table(
     imports.import_table(_open(spark, database, properties), table, target, where, readers, split_by)
 
 
+def import_database(
+    spark: SparkSession, database: str, target: str, *, readers: int = 4, properties: str | None = None
+) -> Report:
+    """Copy every table to a new folder of its own, and report the rows and the nulls that arrived."""
+    account = imports.import_all_tables(spark, _open(spark, database, properties), target, readers)
+    report = {}
+    for row in account.orderBy("table_name", "column_no").collect():
+        report.setdefault(row.table_name, {"n_rows": row.n_rows, "n_null": {}})["n_null"][row.column_name] = row.n_null
+    return report
+
+
 def import_new_rows(
     spark: SparkSession,
     database: str,

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.session import scratch_folder
-from millrace.sources.database import connect
-from millrace.sources.imports import import_cells, import_table
+from millrace.sources.database import ParquetDatabase, connect
+from millrace.sources.imports import import_all_tables, import_cells, import_table
 from millrace.sources.text_files import read_lines
 
 READERS = 3
+CATALOG = ("airports", "dept_emp", "movie_ratings", "movie_users")
 
 
 def db_table_import(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +30,9 @@ def wide_column_load(spark: SparkSession, data_dir: str) -> DataFrame:
     database, target = connect(spark, data_dir), scratch_folder(spark, "user-cells")
     import_cells(database, "movie_users", target, "user_id", "user_cf", READERS)
     return import_cells(database, "movie_users", target, "user_id", "user_cf", READERS).read()
+
+
+def db_catalog_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and nulls per column that arrive when all four tables of a database are listed and imported."""
+    database = ParquetDatabase(spark, data_dir, only=CATALOG)
+    return import_all_tables(spark, database, scratch_folder(spark, "database-import"), READERS)

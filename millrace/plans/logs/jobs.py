@@ -4,8 +4,10 @@ from pyspark.sql import SparkSession
 
 from millrace.operators.sets import subtract_rows
 from millrace.plans.logs import lines
+from millrace.plans.reports import Report
 from millrace.sources.batches import KeyedTable
-from millrace.sources.text_files import read_lines, write_lines
+from millrace.sources.filesystem import input_files
+from millrace.sources.text_files import read_lines, write_even_files, write_lines
 from millrace.streaming.event_log import log_events, socket_lines
 from millrace.streaming.rolled_files import ROLL_BYTES, write_rolled_files
 from millrace.streaming.spool import spooled_lines
@@ -17,6 +19,13 @@ def merge_logs(spark: SparkSession, logs: list[str], output: str) -> None:
     write_lines(lines.without_headers(read_lines(spark, logs)), "line", output)
 
 
+def compact_logs(spark: SparkSession, logs: list[str], output: str, *, files: int = 8) -> Report:
+    """Rewrite all lines of many files as a few of even length, and report the pieces before and after."""
+    stored = read_lines(spark, logs)
+    write_even_files(stored, output, files)
+    return {"files_before": len(input_files(stored)), "files_after": len(input_files(read_lines(spark, output)))}
+
+
 def sample_logs(spark: SparkSession, logs: list[str], output: str, *, fraction: float = 0.1, seed: int = 123) -> None:
     """Write a sample of the merged logs, drawn with replacement, to a new folder."""
     # Text lines have no key to draw from, so the seed repeats a sample only for the same input splits.

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from millrace.operators.sampling import sample_with_replacement
 from millrace.operators.sets import subtract_rows
 from millrace.plans.logs import lines
+from millrace.session import scratch_folder
 from millrace.sources.tables import load_table, row_address
+from millrace.sources.text_files import read_lines, write_even_files
 
 EARLIER, LATER = "july", "august"
 
@@ -29,7 +31,7 @@ def log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 123) -> DataFrame:
     """A repeatable sample of the merged logs, drawn with replacement."""
-    return sample_with_replacement(_merged(spark, data_dir), [row_address()], fraction, seed).select("line")
+    return sample_with_replacement(_merged(spark, data_dir), [row_address("web_logs")], fraction, seed).select("line")
 
 
 def log_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +54,11 @@ def log_parse_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request as typed fields, with the number of fields that its line had."""
     logs = load_table(spark, data_dir, "web_logs")
     return lines.parse_requests(logs.select("log_name", "line")).drop("logname")
+
+
+def log_file_compaction(spark: SparkSession, data_dir: str, files: int = 8) -> DataFrame:
+    """All log lines, rewritten as a few text files of even length and read back with the number of their file."""
+    folder = scratch_folder(spark, "compacted-logs")
+    write_even_files(load_table(spark, data_dir, "web_logs"), folder, files)
+    file_no = F.split_part("_metadata.file_name", F.lit("-"), F.lit(2)).cast("int")
+    return read_lines(spark, folder).select(file_no.alias("file_no"), "line")

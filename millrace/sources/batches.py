@@ -13,12 +13,16 @@ from millrace.sources.filesystem import FileSystem
 
 _NOTE = "_batch.json"
 
+# What has been superseded is kept in this subfolder, which readers skip. It can be given an expiry rule.
+RETIRED = "_retired"
+
 
 class BatchFolder:
     """A folder of numbered subfolders, each of which appears completely or not at all.
 
     A batch is written under a hidden name and then renamed, together with a small JSON note. Like
     Spark's own streaming checkpoints, this needs storage that renames atomically and one writer at a time.
+    The subfolders are named like partitions, so Spark reads the whole folder as a table with a column ``batch``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -27,12 +31,12 @@ class BatchFolder:
 
     def numbers(self) -> list[int]:
         """The numbers of the published batches, ascending."""
-        matches = (re.fullmatch(r"batch-(\d+)", name) for name in self._files.names_in(self.path))
+        matches = (re.fullmatch(r"batch=(\d+)", name) for name in self._files.names_in(self.path))
         return sorted(int(match[1]) for match in matches if match)
 
     def path_of(self, number: int) -> str:
         """Where a batch lies."""
-        return f"{self.path}/batch-{number:010d}"
+        return f"{self.path}/batch={number:010d}"
 
     def note_of(self, number: int) -> dict:
         """The note published with a batch."""
@@ -51,12 +55,30 @@ class BatchFolder:
         self._files.write_note(f"{pending}/{_NOTE}", json.dumps(note))
         self._files.rename(pending, self.path_of(max(self.numbers(), default=-1) + 1))
 
+    def retire(self, numbers: Sequence[int]) -> None:
+        """Take batches out of the folder's listing."""
+        for number in numbers:
+            retired = self._files.make_folder(f"{self.path}/{RETIRED}")
+            self._files.rename(self.path_of(number), f"{retired}/{number:010d}")
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
+    """Give a path to write to, which becomes ``<folder>/<name>`` if the block ends well. The former one is retired."""
+    files, run = FileSystem(spark), uuid.uuid4().hex
+    pending, target = f"{folder}/_pending-{run}", f"{folder}/{name}"
+    yield pending
+    if files.exists(target):
+        files.rename(target, f"{files.make_folder(f'{folder}/{RETIRED}')}/{name}-{run}")
+    files.rename(pending, target)
+
 
 class KeyedTable:
     """A Parquet table that takes upserts: a new row replaces the stored row with its key.
 
     An upsert writes only its own rows, and reading picks each key's newest. After ``compact_after``
-    upserts the current rows are written out as a base, and readers skip all batches before it.
+    upserts the current rows are written out as a base, and readers skip all batches before it. The batches
+    before the previous base are then retired, so the folder's listing stays short however long a stream runs.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 32):
@@ -65,13 +87,14 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Store rows, at most one per key, creating the table if it is missing. Repeating it changes nothing."""
-        base = self._batches.latest_note().get("base", 0)
+        numbers = self._batches.numbers()
+        base, newest = (self._batches.note_of(numbers[-1])["base"], numbers[-1] + 1) if numbers else (0, 0)
         with self._batches.new_batch(base=base) as folder:
             rows.write.parquet(folder)
-        newest = self._batches.numbers()[-1]
         if newest - base >= self._compact_after:
             with self._batches.new_batch(base=newest + 1) as folder:
                 self.read().write.parquet(folder)
+            self._batches.retire([number for number in numbers if number < base])
 
     def read(self) -> DataFrame:
         """The current row of every key."""

@@ -2,8 +2,10 @@
 
 import string
 from bisect import bisect_left
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
+from datetime import date
+from decimal import Decimal
 from os.path import commonprefix
 from typing import Protocol
 
@@ -14,6 +16,8 @@ from millrace.sources.tables import load_table
 
 _KEY_CHARACTERS = string.digits + string.ascii_uppercase + string.ascii_lowercase
 
+_Key = int | float | Decimal | date | str
+
 
 class Database(Protocol):
     """A source of named tables."""
@@ -27,15 +31,17 @@ class Database(Protocol):
 
 @dataclass(frozen=True)
 class ParquetDatabase:
-    """A folder of ``<name>.parquet`` tables, such as a nightly copy of a database."""
+    """A folder of ``<name>.parquet`` tables, such as a nightly copy of a database. ``only`` may name some of them."""
 
     spark: SparkSession
     folder: str
+    only: Collection[str] | None = None
 
     def tables(self) -> list[str]:
         """The names of the tables on offer."""
         names = FileSystem(self.spark).names_in(self.folder)
-        return [name.removesuffix(".parquet") for name in names if name.endswith(".parquet")]
+        stored = [name.removesuffix(".parquet") for name in names if name.endswith(".parquet")]
+        return [name for name in stored if self.only is None or name in self.only]
 
     def read(self, table: str, readers: int = 1, split_by: str | None = None) -> DataFrame:
         """A table in at least ``readers`` partitions. Large tables split by their files alone."""
@@ -72,8 +78,8 @@ class JdbcDatabase:
     def read(self, table: str, readers: int = 1, split_by: str | None = None) -> DataFrame:
         """A table, fetched over ``readers`` connections. Filters on the result run in the database.
 
-        The readers share ranges of ``split_by``, by default the first column, which may hold integers
-        or text. Rows where it is null go to the first reader.
+        The readers share ranges of ``split_by``, by default the first column, which may hold numbers,
+        dates, timestamps or text. Rows where it is null go to the first reader. Any other type leaves one reader.
         """
         whole = self._load(table)
         if readers == 1:
@@ -81,9 +87,9 @@ class JdbcDatabase:
         dialect = self._dialect()
         key = dialect.quoteIdentifier(split_by or whole.columns[0])
         low, high = self._load(f"(SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {table}) bounds").first()
-        if low is None:
+        if isinstance(low, bool) or not isinstance(low, _Key):
             return whole
-        cuts = [dialect.compileValue(cut) for cut in _cuts_between(low, high, readers)]
+        cuts = [dialect.compileValue(cut) for cut in cuts_between(low, high, readers)]
         # A row goes to the first cut that it lies below, so the ranges are disjoint under any collation.
         passed = [f"{key} >= {cut}" for cut in cuts]
         ranges = [" AND ".join([*passed[:i], f"{key} < {cut}"]) for i, cut in enumerate(cuts)]
@@ -97,19 +103,24 @@ class JdbcDatabase:
         return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=properties)
 
 
-def _cuts_between(low: int | str, high: int | str, parts: int) -> list:
+def cuts_between(low: _Key, high: _Key, parts: int) -> list:
     """Evenly spaced values. Texts are spaced by their first two characters after any common prefix."""
     if isinstance(low, int):
         return [low + (high - low + 1) * i // parts for i in range(1, parts)]
+    if isinstance(low, Decimal):
+        # Cuts keep the column's scale, as a database may refuse a literal with more digits.
+        exponent = low.as_tuple().exponent
+        units = cuts_between(int(low.scaleb(-exponent)), int(high.scaleb(-exponent)), parts)
+        return [Decimal(f"{unit}E{exponent}") for unit in units]
     if not isinstance(low, str):
-        raise TypeError(f"Readers can share a table by integers or text, not by {type(low).__name__}")
+        return [low + (high - low) / parts * i for i in range(1, parts)]
     prefix, base = commonprefix([low, high]), len(_KEY_CHARACTERS)
 
     def as_number(text: str) -> int:
         first, second = (min(bisect_left(_KEY_CHARACTERS, c), base - 1) for c in text[len(prefix) :].ljust(2)[:2])
         return first * base + second
 
-    numbers = _cuts_between(*sorted([as_number(low), as_number(high)]), parts)
+    numbers = cuts_between(*sorted([as_number(low), as_number(high)]), parts)
     return [prefix + _KEY_CHARACTERS[number // base] + _KEY_CHARACTERS[number % base] for number in numbers]
 
 

@@ -3,7 +3,7 @@
 from collections import defaultdict
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -17,7 +17,7 @@ NULL_MARKER = "\\N"
 # A quote within a quoted field is doubled, and spaces around a value belong to it.
 DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-_EXPORT_FORMAT = {
+EXPORT_FORMAT = {
     **DIALECT,
     "nullValue": NULL_MARKER,
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
@@ -49,16 +49,18 @@ def read_inferred(
     separator: str = ",",
     header: bool = True,
     line_end: str | None = None,
+    splittable: bool = False,
 ) -> DataFrame:
     """Unite sets of files whose column types are not known. Inferring them costs one more scan.
 
     Sets with the same columns are typed together, so a column that one of them leaves empty takes its
     type from the others. A column that a set lacks is null in its rows. Quoted fields may hold line
-    breaks, so each file is read by one task. ``line_end`` is detected per file unless it is given.
+    breaks, so each file is read by one task, unless ``splittable`` promises one record per line.
+    ``line_end`` is detected per file unless it is given.
     """
 
     def read(paths: list[str], infer: bool) -> DataFrame:
-        reader = spark.read.options(**DIALECT, sep=separator, header=header, multiLine=True)
+        reader = spark.read.options(**DIALECT, sep=separator, header=header, multiLine=not splittable)
         return reader.csv(paths, inferSchema=infer, lineSep=line_end)
 
     by_columns = defaultdict(list)
@@ -78,12 +80,21 @@ def write_export(df: DataFrame, folder: str) -> None:
     Null is written as the null marker. Backslashes and line ends in text are escaped, so that no text
     reads as the marker, every record is one line, and the files can be split.
     """
-    _map_text_columns(df, _escape).write.options(**_EXPORT_FORMAT).csv(folder)
+    export_writer(df).csv(folder)
+
+
+def export_writer(df: DataFrame) -> DataFrameWriter:
+    """The writer behind ``write_export``, to give further options to."""
+    return _map_text_columns(df, _escape).write.options(**EXPORT_FORMAT)
 
 
 def read_export(spark: SparkSession, paths: Paths, schema: StructType | str) -> DataFrame:
     """Read back what ``write_export`` wrote."""
-    stored = spark.read.options(**_EXPORT_FORMAT).schema(schema).csv(as_path_list(paths))
+    return unescaped(spark.read.options(**EXPORT_FORMAT).schema(schema).csv(as_path_list(paths)))
+
+
+def unescaped(stored: DataFrame) -> DataFrame:
+    """Restore the backslashes and line ends in the texts of a table or stream that was read in ``EXPORT_FORMAT``."""
     return _map_text_columns(stored, _unescape)
 
 

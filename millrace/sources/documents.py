@@ -1,20 +1,14 @@
 """Pack a folder of many small documents into one table, which is far cheaper to store and to scan."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.text import count_lf_lines, last_lf_lines
-from millrace.operators.materialize import local_frame
-from millrace.sources.filesystem import fetch_paths, input_files
+from millrace.sources.text_files import read_contents
 
 _SCHEMA = "file_name string, n_bytes bigint, content binary"
 _BLOOM_FILTER = {"parquet.bloom.filter.enabled#file_name": True, "parquet.bloom.filter.adaptive.enabled": True}
 
-# Spark gives a task only 32 small files, which would pack them into small files again.
-FILES_PER_TASK = 2000
-
 
 class DocumentStore:
     """A Parquet table of documents. It keeps a Bloom filter on names, so a fetch skips nearly all contents."""
@@ -28,20 +22,8 @@ class DocumentStore:
 
         As everywhere in Spark, names that start with a dot or an underscore are hidden.
         """
-        files = spark.read.format("binaryFile").load(folder)
-        listed = input_files(files)
-        contents = files.select(
-            F.substring_index("path", "/", -1).alias("file_name"), F.col("length").alias("n_bytes"), "content"
-        )
-        tasks = max(spark.sparkContext.defaultParallelism, len(listed) // FILES_PER_TASK)
-        contents.coalesce(tasks).write.options(**_BLOOM_FILTER).parquet(path)
-
-        # Spark lists empty files but gives them no row.
-        stored = cls(spark, path).listing()
-        if stored.count() < len(listed):
-            names = (unquote(uri.rpartition("/")[2]) for uri in fetch_paths(spark, listed))
-            blanks = local_frame(spark, [(name, 0, b"") for name in names], _SCHEMA)
-            blanks.join(stored, "file_name", "anti").write.mode("append").parquet(path)
+        files = read_contents(spark, folder).selectExpr("file_name", "bigint(length(content)) AS n_bytes", "content")
+        files.write.options(**_BLOOM_FILTER).parquet(path)
         return cls(spark, path)
 
     def listing(self) -> DataFrame:

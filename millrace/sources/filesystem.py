@@ -10,13 +10,21 @@ def input_files(scan: DataFrame) -> Sequence[str]:
     return scan._jdf.inputFiles()
 
 
+def listed_uris(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark has listed for a scan, empty ones included. No name passes through Python."""
+    spark, files = scan.sparkSession, input_files(scan)
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    names = spark._jvm.scala.Predef.genericWrapArray(files).toSeq()
+    return DataFrame(spark._jsparkSession.createDataset(names, as_text).toDF(), spark).toDF("uri")
+
+
 def fetch_paths(spark: SparkSession, paths: Sequence) -> list[str]:
     """Copy an array of paths from the JVM in one call. A call per entry would take minutes for a large folder."""
     return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0") if len(paths) else []
 
 
 class FileSystem:
-    """Looks at and renames paths on whatever storage the session can reach. It deletes nothing."""
+    """Looks at, copies and renames paths on whatever storage the session can reach. It deletes nothing."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
@@ -69,6 +77,12 @@ class FileSystem:
         if not storage.rename(path, self._path(target)):
             raise OSError(f"Cannot rename {source} to {target}")
 
+    def copy(self, source: str, target: str) -> None:
+        """Stream a file or folder through this machine to a path that is not yet taken, on any storage."""
+        self.require_absent(target)
+        files, delete_source = self._spark._jvm.org.apache.hadoop.fs.FileUtil, False
+        files.copy(*self._locate(source), *self._locate(target), delete_source, self._settings)
+
     def write_note(self, uri: str, text: str) -> None:
         """Write a short text to a new file."""
         storage, path = self._locate(uri)

@@ -1,13 +1,15 @@
 """Import database tables into folders: whole, filtered, run by run, or as wide-column cells."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.materialize import local_frame
 from millrace.operators.reshape import to_cells
+from millrace.operators.sets import unite
 from millrace.sources.batches import BatchFolder, KeyedTable
 from millrace.sources.database import Database
 from millrace.sources.delimited import read_export, write_export
+from millrace.sources.filesystem import FileSystem
 
 CELL_KEY = ("row_key", "column_family", "qualifier")
 
@@ -29,6 +31,30 @@ def import_table(
     return read_export(rows.sparkSession, target, rows.schema)
 
 
+def import_all_tables(spark: SparkSession, database: Database, target: str, readers: int = 1) -> DataFrame:
+    """Copy every table that a database lists to a new folder ``<target>/<table>``, and account for what arrived.
+
+    The account is taken from the written files. It has the ``n_rows`` and ``n_null`` of each table and column.
+    """
+    tables = database.tables()
+    FileSystem(spark).require_absent(*[f"{target}/{table}" for table in tables])
+
+    def account(table: str) -> DataFrame:
+        rows = import_table(database, table, f"{target}/{table}", readers=readers)
+        nulls = F.array(*[F.count_if(rows[i].isNull()) for i in range(len(rows.columns))])
+        counted = rows.agg(F.count("*").alias("n_rows"), nulls.alias("nulls")).select("n_rows", F.posexplode("nulls"))
+        return counted.select(
+            F.lit(table).alias("table_name"),
+            F.get(F.lit(rows.columns), "pos").alias("column_name"),
+            (F.col("pos") + 1).alias("column_no"),
+            "n_rows",
+            F.col("col").alias("n_null"),
+        )
+
+    columns = "table_name string, column_name string, column_no int, n_rows bigint, n_null bigint"
+    return unite(local_frame(spark, [], columns), *map(account, tables))
+
+
 def import_increment(
     database: Database, table: str, target: str, check_column: str, start_after: object, readers: int = 1
 ) -> DataFrame:

@@ -1,6 +1,5 @@
 """Arrange rows into the files that a reader wants, ahead of a write."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,13 +7,9 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numeric import divide_whole
 
-# One task writes one file, so a single file is only offered up to this many rows.
-MAX_SINGLE_FILE_ROWS = 20_000_000
 
-
-def as_single_file(df: DataFrame, order: Sequence[str], max_rows: int = MAX_SINGLE_FILE_ROWS) -> DataFrame:
-    """Sort rows into one file or, beyond ``max_rows``, into as few consecutive files as hold them."""
-    files = max(1, math.ceil(df.count() / max_rows))
+def as_sorted_files(df: DataFrame, order: Sequence[str], files: int = 1) -> DataFrame:
+    """Sort rows into that many consecutive files, each of which one task writes."""
     return df.repartitionByRange(files, *order).sortWithinPartitions(*order)
 
 

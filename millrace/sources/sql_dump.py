@@ -11,9 +11,9 @@ from millrace.operators.constraints import Table
 from millrace.operators.joins import join_lookup
 from millrace.operators.materialize import checkpoint, with_computed_once
 from millrace.operators.ordering import fill_forward
-from millrace.sources.batches import BatchFolder
+from millrace.sources.batches import replacing
 
-REJECTED = "rejected"
+CURRENT, REJECTED = "current", "rejected"
 
 # The syntax of a tuple line. Nothing backtracks, so a line of any length is matched in one go.
 _PREFIX = "INSERT INTO `([^`]++)` VALUES "
@@ -42,15 +42,15 @@ def vet_tuples(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
 def store_dump(lines: DataFrame, tables: Sequence[Table], folder: str) -> None:
     """Write one typed Parquet table per declared table, and set aside the tuples that cannot be loaded.
 
-    Each run publishes all its tables together as a new batch of ``folder``, which replaces the earlier
-    ones for ``read_stored``. Set-aside tuples form the table ``rejected``, with file, line and reason.
+    Each run publishes all its tables together as ``<folder>/current/<table>``, in place of those
+    of the run before. Set-aside tuples form the table ``rejected``, with file, line and reason.
     Their line numbers are right if ``line_id`` has no gaps, as with ``read_numbered_lines``.
     """
     vetted = checkpoint(vet_tuples(lines, tables))
     starts = lines.groupBy("file_name").agg(F.min("line_id").alias("first_id"))
     rejected = join_lookup(vetted.where(F.col("reason").isNotNull()), starts, "file_name")
     line_no = (F.col("line_id") - F.col("first_id") + 1).alias("line_no")
-    with BatchFolder(lines.sparkSession, folder).new_batch() as batch:
+    with replacing(lines.sparkSession, folder, CURRENT) as batch:
         for table in tables:
             accepted = vetted.where(F.col("reason").isNull() & table.holds_tuple())
             typed = [value.alias(name) for name, value in _typed_fields(table).items()]
@@ -60,11 +60,7 @@ def store_dump(lines: DataFrame, tables: Sequence[Table], folder: str) -> None:
 
 def read_stored(spark: SparkSession, folder: str, table_name: str) -> DataFrame:
     """A table as the latest run of ``store_dump`` left it."""
-    batches = BatchFolder(spark, folder)
-    numbers = batches.numbers()
-    if not numbers:
-        raise FileNotFoundError(f"No dump has been stored in {folder}")
-    return spark.read.parquet(f"{batches.path_of(numbers[-1])}/{table_name}")
+    return spark.read.parquet(f"{folder}/{CURRENT}/{table_name}")
 
 
 def _with_table_name(lines: DataFrame) -> DataFrame:

@@ -17,9 +17,9 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def row_address() -> Column:
-    """A hash of where a row is stored: a key for a freshly loaded table that has none of its own."""
-    return F.xxhash64("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
+def row_address(name: str) -> Column:
+    """A hash of where a row is stored within the table of that name: a key for a freshly loaded table without one."""
+    return F.xxhash64(F.substring_index("_metadata.file_path", f"/{name}.parquet", -1), "_metadata.row_index")
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:

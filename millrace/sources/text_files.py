@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions.columns import ColumnOrName, as_column
+from millrace.functions.text import split_lines
 from millrace.operators.positions import with_position
 from millrace.operators.reshape import parse_fields
+from millrace.sources.filesystem import input_files, listed_uris
 
 Paths = str | Sequence[str]
 
+# By itself, Spark gives a task only 32 small files.
+FILES_PER_TASK = 2000
+
 
 def as_path_list(paths: Paths) -> list[str]:
     """One path or several, as a list."""
@@ -34,10 +39,31 @@ def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     return with_position(lines, "line_id", run=block).drop("block_start")
 
 
+def read_contents(spark: SparkSession, paths: Paths) -> DataFrame:
+    """One row per file, empty ones included: ``path``, ``file_name`` and binary ``content``, which is never shuffled.
+
+    As everywhere in Spark, names that start with a dot or an underscore are hidden.
+    """
+    scan = spark.read.format("binaryFile").load(as_path_list(paths))
+    tasks = max(spark.sparkContext.defaultParallelism, len(input_files(scan)) // FILES_PER_TASK)
+    filled = scan.select("path", "content").coalesce(tasks)
+    # Spark lists empty files but gives them no row.
+    as_path = F.url_decode(F.replace(F.regexp_replace("uri", r"^(\w+):///", "$1:/"), F.lit("+"), F.lit("%2B")))
+    empty = listed_uris(scan).select(as_path.alias("path")).join(filled.select("path"), "path", "anti")
+    files = filled.union(empty.withColumn("content", F.lit(b"")))
+    return files.select("path", F.substring_index("path", "/", -1).alias("file_name"), "content")
+
+
 def read_whole_files(spark: SparkSession, paths: Paths) -> DataFrame:
-    """One row per non-empty file: its ``path`` and its whole ``text``."""
-    files = spark.read.text(as_path_list(paths), wholetext=True)
-    return files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
+    """One row per file, empty ones included: its ``path``, its ``file_name`` and its whole UTF-8 ``text``."""
+    return read_contents(spark, paths).select("path", "file_name", F.col("content").cast("string").alias("text"))
+
+
+def inventory_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file's ``file_name``, ``content`` and ``n_lines``, with the folder's ``n_files``."""
+    files = read_whole_files(spark, folder)
+    n_lines, n_files = F.size(split_lines("text")).cast("bigint"), F.lit(len(input_files(files))).cast("bigint")
+    return files.select("file_name", "text", n_lines, n_files).toDF("file_name", "content", "n_lines", "n_files")
 
 
 def read_split_lines(spark: SparkSession, paths: Paths, schema: StructType | str, separator: str) -> DataFrame:
@@ -49,3 +75,8 @@ def read_split_lines(spark: SparkSession, paths: Paths, schema: StructType | str
 def write_lines(df: DataFrame, line: ColumnOrName, folder: str) -> None:
     """Write one line per row to a new folder; fails if the folder exists."""
     df.select(as_column(line).cast("string")).write.text(folder)
+
+
+def write_even_files(lines: DataFrame, folder: str, files: int) -> None:
+    """Deal each ``line`` in turn to the files of a new folder, which evens them out even if all lines are equal."""
+    write_lines(lines.select("line").repartition(files), "line", folder)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from millrace.sources.delimited import DIALECT
+from millrace.sources.delimited import DIALECT, EXPORT_FORMAT, unescaped
 
 # Unless told otherwise, a batch takes about one input split for each core.
 BATCH_BYTES_PER_CORE = 128 * 2**20
@@ -24,10 +24,19 @@ def spooled_lines(spark: SparkSession, spool: str, files_per_batch: int | None =
 
 
 def spooled_records(
-    spark: SparkSession, spool: str, schema: StructType | str, header: bool, files_per_batch: int | None = None
+    spark: SparkSession,
+    spool: str,
+    schema: StructType | str,
+    header: bool,
+    files_per_batch: int | None = None,
+    escaped: bool = False,
 ) -> DataFrame:
-    """A stream with the records of every comma-separated file that appears in a folder."""
-    return _spool_reader(spark, files_per_batch).options(**DIALECT, header=header).schema(schema).csv(spool)
+    """A stream with the records, one per line, of every comma-separated file that appears in a folder.
+
+    Fields that hold line breaks need ``escaped`` files, as ``sources.delimited.write_export`` writes them.
+    """
+    reader = _spool_reader(spark, files_per_batch).option("header", header).schema(schema)
+    return unescaped(reader.options(**EXPORT_FORMAT).csv(spool)) if escaped else reader.options(**DIALECT).csv(spool)
 
 
 def start(writer: DataStreamWriter, progress: str, follow: bool) -> StreamingQuery:

@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.plans.ingest import jobs
 from millrace.sources import imports
-from millrace.sources.database import connect
+from millrace.sources.database import connect, cuts_between
 from millrace.sources.filesystem import FileSystem
 from tests.support import assert_rows, largest_partition, lines_in, plan_of, write_file
 
@@ -78,7 +80,7 @@ def test_increments_survive_a_stopped_run(spark, url, insert, tmp_path, monkeypa
     assert_rows(run(), [])
     insert(CITIES[1:9])
     assert_rows(run(), CITIES[1:9])
-    first_files = {path: path.stat().st_mtime_ns for path in target.glob("batch-*/*")}
+    first_files = {path: path.stat().st_mtime_ns for path in target.glob("batch=*/*")}
 
     insert(CITIES[9:])
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
@@ -86,7 +88,8 @@ def test_increments_survive_a_stopped_run(spark, url, insert, tmp_path, monkeypa
         run()
     assert jobs.import_new_rows(spark, url, "cities", str(target), "id", "1", readers=2) == {"last_value": "60"}
     assert_rows(run(), CITIES[1:])
-    assert len(list(target.glob("batch-*"))) == 2
+    assert len(list(target.glob("batch=*"))) == 2
+    assert_rows(spark.read.schema("id int").csv(str(target)).select("id"), [city[:1] for city in CITIES[1:]])
     assert {path: path.stat().st_mtime_ns for path in first_files} == first_files
 
 
@@ -97,3 +100,16 @@ def test_loaded_cells_replace_stored_ones_and_others_stay(spark, url, insert, tm
     cells = imports.import_cells(connect(spark, url), "later", str(tmp_path / "cells"), "code", "cf", readers=3)
     expected = {"A": ("9", "USA"), "B": ("2", "Peru"), "C": ("3", "")}
     assert_rows(cells.read(), [(key, "cf", *cell) for key in expected for cell in zip(("id", "land"), expected[key])])
+
+
+@pytest.mark.parametrize(
+    "low, cuts, high",
+    [
+        (Decimal("-1.00"), [Decimal("2.33"), Decimal("5.67")], Decimal("9.00")),
+        (date(2020, 1, 1), [date(2020, 1, 11), date(2020, 1, 21)], date(2020, 1, 31)),
+        (datetime(2020, 1, 1), [datetime(2020, 1, 1, 8), datetime(2020, 1, 1, 16)], datetime(2020, 1, 2)),
+        (0.0, [0.5, 1.0], 1.5),
+    ],
+)
+def test_readers_share_keys_of_any_ordered_type(low, cuts, high):
+    assert cuts_between(low, high, 3) == cuts

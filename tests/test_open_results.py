@@ -3,17 +3,19 @@
 import math
 import re
 from collections import Counter
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from millrace.ml import embeddings, skip_gram
+from millrace.ml import embeddings
 from millrace.plans.corpus import queries as corpus
 from millrace.plans.flights import queries as flights
 from millrace.plans.logs import queries as logs
 from millrace.plans.logs.sql import LOG_MERGE
 from millrace.plans.movies import queries as movies
+from millrace.plans.movies.catalogue import similar_title_words
 from millrace.plans.ratings import queries as ratings
 from millrace.plans.sales import queries as sales
 from millrace.plans.sales.preparation import FEATURES, TARGET
@@ -21,9 +23,8 @@ from millrace.plans.sales.sql import SALES_FEATURES
 from millrace.plans.sql import integer_sql
 from millrace.plans.vectors import queries as vectors
 from millrace.plans.vectors.sql import LIBSVM_STANDARD_SCALE
-from millrace.session import changed_setting
 from tests.brute_force import sigmoid
-from tests.support import open_tables
+from tests.support import assert_rows, open_tables
 
 
 def ask(data_dir, sql):
@@ -109,19 +110,44 @@ def test_neighbouring_words_get_similar_vectors(spark, training_dir):
     assert mean_cosine(pair for line in lines for pair in pairwise(line)) > mean_cosine(pairwise(shuffled)) + 0.2
 
 
-def test_shards_agree_on_which_words_belong_together(spark, table, monkeypatch):
-    monkeypatch.setattr(skip_gram, "SHARD_WORDS", 2000)
-    monkeypatch.setattr(embeddings, "MAX_BITMAP_BYTES", 8)
+def test_shards_agree_on_which_words_belong_together_however_they_are_stored(table):
     chance = np.random.default_rng(0)
     sentences = [([f"{'abcd'[i % 4]}{n}" for n in chance.integers(25, size=10)] + [f"rare{i}"],) for i in range(1200)]
-    texts = table([*sentences, *[(["lonely"],)] * 5, ([],), (None,)], "terms array<string>").coalesce(3)
-    with changed_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 50):
-        unit = unit_vectors(embeddings.word_vectors(texts, seed=1).collect())
+    rows = [(i, *sentence) for i, sentence in enumerate([*sentences, *[(["lonely"],)] * 5, ([],), (None,)])]
+    texts = table(rows, "id int, terms array<string>")
+    settings = {"key": "id", "seed": 1, "epochs": 50, "shard_words": 2000}
+    vectors = embeddings.word_vectors(texts.coalesce(1), **settings).collect()
+    assert_rows(embeddings.word_vectors(texts.repartition(5), **settings), vectors)
+    unit = unit_vectors(vectors)
     assert np.isfinite(unit.pop("lonely")).all() and len(unit) == 100
     for word, vector in unit.items():
         assert {other[0] for other in sorted(unit, key=lambda other: -vector @ unit[other])[:25]} == {word[0]}
 
 
+def test_title_words_are_nearest_to_those_they_appear_with(table):
+    chance, themes = np.random.default_rng(0), [[f"{theme}{n}" for n in range(8)] for theme in "abcdef"]
+    titles = [(i, " ".join(chance.choice(themes[i % 6], 3, replace=False)) + " (1990)") for i in range(1500)]
+    nearest = similar_title_words(table(titles, "movie_id bigint, title string"), "a0", k=7, seed=1)
+    assert {row.word for row in nearest.collect()} == set(themes[0][1:])
+
+
+def test_equal_files_in_different_partitions_are_sampled_independently(spark, tmp_path):
+    rows = spark.range(3000).selectExpr("string(id) AS line", "'july' AS log_name").toArrow()
+    for name, day in product(("web_logs", "departure_delays"), range(20)):
+        (folder := tmp_path / f"{name}.parquet" / f"day={day}").mkdir(parents=True)
+        pq.write_table(rows, folder / "part-0.parquet")
+    for query, least in ((flights.flight_sample, 30), (logs.log_sample, 2400)):
+        assert query(spark, str(tmp_path)).select("line").distinct().count() > least
+
+
+def test_compacted_files_hold_every_line_in_even_shares(spark, data_dir, empty_dir):
+    rows = logs.log_file_compaction(spark, data_dir).collect()
+    assert sorted((row.line,) for row in rows) == sorted(ask(data_dir, "SELECT line FROM web_logs"))
+    sizes = Counter(row.file_no for row in rows)
+    assert set(sizes) == set(range(8)) and max(sizes.values()) - min(sizes.values()) <= 8
+    assert logs.log_file_compaction(spark, empty_dir).isEmpty()
+
+
 def test_similar_title_words_are_ranked(spark, training_dir, empty_dir):
     rows = sorted(movies.title_similar_words(spark, training_dir).collect(), key=lambda row: -row.similarity)
     assert [row.place for row in rows] == list(range(1, 41))

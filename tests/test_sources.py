@@ -8,7 +8,7 @@ from millrace.session import changed_setting
 from millrace.sources import delimited, text_files
 from millrace.sources.batches import BatchFolder, KeyedTable
 from millrace.sources.documents import DocumentStore
-from millrace.sources.layout import as_single_file
+from millrace.sources.layout import as_sorted_files
 from millrace.sources.libsvm import parse_sparse_vectors
 from millrace.sources.tables import spread
 from tests.support import assert_rows, data_files, lines_in, plan_of, write_file
@@ -45,9 +45,9 @@ def test_lines_are_numbered_through_split_files_in_name_order(spark, tmp_path):
     assert_rows(numbered.select("line_id", "line"), enumerate(lines))
 
 
-def test_a_single_file_gives_way_to_several_beyond_its_limit(spark, tmp_path):
-    for name, limit, files in (("one", 100, 1), ("several", 40, 3)):
-        text_files.write_lines(as_single_file(spark.range(99, -1, -1), ["id"], limit), "id", str(tmp_path / name))
+def test_sorted_rows_go_to_as_many_files_as_are_asked_for(spark, tmp_path):
+    for name, files in (("one", 1), ("several", 3)):
+        text_files.write_lines(as_sorted_files(spark.range(99, -1, -1), ["id"], files), "id", str(tmp_path / name))
         assert len(data_files(tmp_path / name)) == files
         assert lines_in(tmp_path / name) == [str(i) for i in range(100)]
 
@@ -84,6 +84,14 @@ def test_upserts_replace_rows_by_key_before_and_after_compaction(spark, table, t
     assert len({name.split("/")[-2] for name in stored.read().inputFiles()}) == 2
 
 
+def test_the_listing_of_a_keyed_table_stays_short(spark, table, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), ["k"], compact_after=1)
+    for i in range(6):
+        stored.upsert(table([(i % 4, i)], "k int, v int"))
+        assert len(BatchFolder(spark, str(tmp_path)).numbers()) <= 3
+    assert_rows(stored.read(), [(0, 4), (1, 5), (2, 2), (3, 3)])
+
+
 def test_documents_come_back_byte_for_byte(spark, tmp_path):
     contents = {"a b%.txt": b"1\n2\r\n3\n", "empty +%41.txt": b"", "é.bin": b"\xff\x00"}
     (tmp_path / "in").mkdir()

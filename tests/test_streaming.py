@@ -63,7 +63,7 @@ def test_only_changed_routes_are_upserted(spark, tmp_path):
         write_file(tmp_path / "spool" / name, "date,delay,distance,origin,destination\n" + rows)
         flights.track_routes(spark, *paths)
     assert_rows(flights.route_table(spark, paths[1]).read(), [("A", "B", 2, 1, -4, 5), ("B", "A", 1, 0, None, None)])
-    assert spark.read.parquet(str(max((tmp_path / "routes").glob("batch-*")))).count() == 1
+    assert spark.read.parquet(str(max((tmp_path / "routes").glob("batch=*")))).count() == 1
 
 
 def test_each_line_is_logged_as_an_event(spark, tmp_path):
