@@ -19,6 +19,16 @@ def without_negatives(examples: DataFrame) -> DataFrame:
 def fit_naive_bayes(examples: DataFrame, width: int, smoothing: float = 1.0) -> LinearModel:
     """A model whose margin is the log odds of label 1. ``smoothing`` is added to all sums and class counts."""
     cells = examples.select("label", F.posexplode(F.array_append("features", 1.0)))
+    return _from_sums(cells, width, smoothing)
+
+
+def fit_flag_bayes(examples: DataFrame, n_flags: int, smoothing: float = 1.0) -> LinearModel:
+    """The same model for 1-of-k flags alone, of which the column ``flag`` names the one that is set."""
+    cells = examples.select("label", F.explode(F.array("flag", F.lit(n_flags))).alias("pos"), F.lit(1.0).alias("col"))
+    return _from_sums(cells, n_flags, smoothing)
+
+
+def _from_sums(cells: DataFrame, width: int, smoothing: float) -> LinearModel:
     sums = np.full((2, width + 1), float(smoothing))
     for label, position, total in cells.groupBy("label", "pos").sum("col").collect():
         sums[label, position] += total

@@ -14,6 +14,9 @@ from millrace.operators.materialize import cached
 # The sums of up to this many tasks are fetched as they are. More are first added up by this many tasks.
 MAX_FETCHED_SUMS = 64
 
+# A pass does little work per row, so a task takes up to this many input partitions, as long as no core is idle.
+PARTITIONS_PER_TASK = 8
+
 
 class ExampleBlocks:
     """Binary examples as matrices of signed rows: the features, negated where the label is 0.
@@ -22,8 +25,8 @@ class ExampleBlocks:
     """
 
     def __init__(self, blocks: DataFrame, width: int):
-        # A pass does little work per row, so it is given one wave of tasks and no more.
-        self._blocks = blocks.coalesce(blocks.sparkSession.sparkContext.defaultParallelism)
+        cores = blocks.sparkSession.sparkContext.defaultParallelism
+        self._blocks = blocks.coalesce(max(cores, blocks.rdd.getNumPartitions() // PARTITIONS_PER_TASK))
         self._tasks, self._width = self._blocks.rdd.getNumPartitions(), width
 
     def mean(self, block_sum: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:

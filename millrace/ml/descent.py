@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from millrace.ml.blocks import ExampleBlocks, packed
 from millrace.ml.linear import LinearModel
@@ -37,25 +38,46 @@ class Descent:
             raise ValueError(f"The loss must be one of {LOSSES}, not {self.loss!r}")
 
 
-def fit_by_descent(examples: DataFrame, scaler: Scaler, settings: Sequence[Descent]) -> list[LinearModel]:
-    """Fit one model per entry of ``settings`` to the scaled examples. The models take raw features."""
-    width = len(scaler.means)
+def fit_by_descent(
+    examples: DataFrame, scaler: Scaler, settings: Sequence[Descent], flags: Scaler = Scaler.identity(0)
+) -> list[LinearModel]:
+    """Fit one model per entry of ``settings`` to the scaled examples. The models take raw features.
+
+    ``flags`` may scale 1-of-k flags that come before the features. They are never spelled out: the column
+    ``flag`` gives the position of the one that is set, so an example costs the same however many there are.
+    """
+    whole = flags + scaler
+    width = len(whole.means)
     weights = np.zeros((len(settings), width))
     free = np.array([[s.positions is None or i in s.positions for i in range(width)] for s in settings])
     hinge = np.array([s.loss == "hinge" for s in settings])
+    if flags.means:
+        examples = examples.withColumn("features", F.concat("features", F.array(F.lit(1.0), "flag")))
+        scaler += Scaler.identity(2)
     with packed(examples, scaler) as blocks:
         for t in range(1, max(s.iterations for s in settings) + 1):
             running = [i for i, s in enumerate(settings) if t <= s.iterations]
-            for i, gradient in zip(running, _loss_gradients(blocks, weights[running], hinge[running])):
+            for i, gradient in zip(running, _loss_gradients(blocks, weights[running], hinge[running], flags)):
                 weights[i] -= settings[i].step / math.sqrt(t) * (gradient + settings[i].l2 * weights[i]) * free[i]
-    return [LinearModel.from_scaled(row, scaler) for row in weights]
+    return [LinearModel.from_scaled(row, whole) for row in weights]
 
 
-def _loss_gradients(blocks: ExampleBlocks, weights: np.ndarray, hinge: np.ndarray) -> np.ndarray:
+def _loss_gradients(blocks: ExampleBlocks, weights: np.ndarray, hinge: np.ndarray, flags: Scaler) -> np.ndarray:
     """The gradient of the mean loss for each row of ``weights``."""
+    means, factors = np.array(flags.means), flags.factors
+    of_flags, of_features = weights[:, : len(means)] * factors, weights[:, len(means) :]
+
+    def slopes(margins: np.ndarray) -> np.ndarray:
+        return -np.where(hinge[:, None], margins < 1, (1 - np.tanh(margins / 2)) / 2)
 
     def block_sum(signed: np.ndarray) -> np.ndarray:
-        margins = weights @ signed.T
-        return -np.where(hinge[:, None], margins < 1, (1 - np.tanh(margins / 2)) / 2) @ signed
+        return slopes(weights @ signed.T) @ signed
+
+    def block_sum_with_flags(rows: np.ndarray) -> np.ndarray:
+        signed, signs, positions = rows[:, :-2], rows[:, -2], np.abs(rows[:, -1]).astype(int)
+        # Centring takes the same from every example, so it is applied once to the margins and once to the sums.
+        slope = slopes(of_features @ signed.T + signs * (of_flags[:, positions] - (of_flags @ means)[:, None]))
+        per_flag = np.array([np.bincount(positions, row, len(means)) for row in slope * signs])
+        return np.hstack([(per_flag - per_flag.sum(axis=1, keepdims=True) * means) * factors, slope @ signed])
 
-    return blocks.mean(block_sum)
+    return blocks.mean(block_sum_with_flags if len(means) else block_sum)

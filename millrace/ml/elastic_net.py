@@ -5,8 +5,9 @@ gathers the loss, gradient and curvature of every candidate, and each then takes
 (Friedman, Hastie and Tibshirani, 2010). The curvature is a square matrix, so this suits narrow examples.
 """
 
+import warnings
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from millrace.ml.blocks import ExampleBlocks, packed
 from millrace.ml.linear import LinearModel, score_with_each
 from millrace.ml.scaling import Scaler
 
-MAX_PASSES = 30
+# Within a pass, the search for a step ends after this many sweeps. The next pass carries on from there.
 MAX_SWEEPS = 2000
 
 # A fit ends when no candidate's next step promises to lower its objective by more than this.
@@ -36,8 +37,13 @@ class ElasticNet:
     elastic_net: float
 
 
-def fit_elastic_nets(examples: DataFrame, width: int, candidates: Sequence[ElasticNet]) -> list[LinearModel]:
-    """One model per candidate. Its margin is the log odds of label 1."""
+def fit_elastic_nets(
+    examples: DataFrame, width: int, candidates: Sequence[ElasticNet], max_passes: int = 100
+) -> list[LinearModel]:
+    """One model per candidate. Its margin is the log odds of label 1.
+
+    A candidate that has not converged within ``max_passes`` raises a warning, and its model says so.
+    """
     scaler = Scaler((0.0,) * width, Scaler.fit(examples, width).deviations)
     # The intercept is the weight of one more feature, which is always 1 and never penalised.
     extended = examples.withColumn("features", F.array_append("features", 1.0))
@@ -46,8 +52,11 @@ def fit_elastic_nets(examples: DataFrame, width: int, candidates: Sequence[Elast
     l2 = np.outer([c.reg_param * (1 - c.elastic_net) for c in candidates], penalised)
     free = np.array([[*(scaler.factors > 0), c.fit_intercept] for c in candidates])
     with packed(extended, scaler + Scaler.identity(1)) as blocks:
-        weights = _minimise(blocks, l1, l2, free)
-    return [LinearModel.from_scaled(row[:-1], scaler, intercept=row[-1]) for row in weights]
+        weights, converged = _minimise(blocks, l1, l2, free, max_passes)
+    if not converged.all():
+        warnings.warn(f"{(~converged).sum()} elastic nets did not converge in {max_passes} passes", stacklevel=2)
+    models = [LinearModel.from_scaled(row[:-1], scaler, intercept=row[-1]) for row in weights]
+    return [replace(model, converged=done) for model, done in zip(models, converged.tolist())]
 
 
 def most_accurate(models: Sequence[LinearModel], examples: DataFrame) -> int:
@@ -57,11 +66,13 @@ def most_accurate(models: Sequence[LinearModel], examples: DataFrame) -> int:
     return max(range(len(models)), key=lambda model: correct.get(model, 0))
 
 
-def _minimise(blocks: ExampleBlocks, l1: np.ndarray, l2: np.ndarray, free: np.ndarray) -> np.ndarray:
-    """Newton steps for all candidates. A step that raises a candidate's objective is halved in the next pass."""
+def _minimise(
+    blocks: ExampleBlocks, l1: np.ndarray, l2: np.ndarray, free: np.ndarray, max_passes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each candidate's weights, and whether they converged. A Newton step that does harm is halved in the next pass."""
     best, trial = np.zeros(free.shape), np.zeros(free.shape)
-    lowest = np.full(len(free), np.inf)
-    for _ in range(MAX_PASSES):
+    lowest, converged = np.full(len(free), np.inf), np.zeros(len(free), bool)
+    for _ in range(max_passes):
         loss, gradient, curvature = _loss_expansion(blocks, trial)
         objective = loss + (l1 * np.abs(trial) + l2 / 2 * trial**2).sum(axis=1)
         improved = objective <= lowest + TOLERANCE
@@ -69,9 +80,10 @@ def _minimise(blocks: ExampleBlocks, l1: np.ndarray, l2: np.ndarray, free: np.nd
         curvature = curvature + l2[:, :, None] * np.eye(free.shape[1])
         step = _newton_step(trial, gradient + l2 * trial, curvature, l1, free)
         trial = np.where(improved[:, None], trial + step, (best + trial) / 2)
-        if improved.all() and np.einsum("ci,cij,cj->c", step, curvature, step).max() < TOLERANCE:
-            return trial
-    return best
+        converged = improved & (np.einsum("ci,cij,cj->c", step, curvature, step) < TOLERANCE)
+        if converged.all():
+            return trial, converged
+    return best, converged
 
 
 def _loss_expansion(blocks: ExampleBlocks, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,5 +1,8 @@
 """Fit ``pyspark.ml`` estimators to examples, and read their output as plain columns."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -17,11 +20,18 @@ def with_vectors(examples: DataFrame) -> DataFrame:
     return examples.withColumn("features", array_to_vector(F.col("features")))
 
 
-def fit(estimator: Estimator, examples: DataFrame) -> Model | None:
-    """Fit an estimator, preparing the examples only once for all its passes. ``None`` without examples."""
+@contextmanager
+def prepared(examples: DataFrame) -> Iterator[DataFrame | None]:
+    """Keep the examples ready for all passes of the estimators fitted within the block. ``None`` without any."""
     with cached(with_vectors(examples.select("label", "features"))) as training:
         rows = training.count()
-        return estimator.fit(training.coalesce(max(MIN_TASKS, rows // MIN_ROWS_PER_TASK))) if rows else None
+        yield training.coalesce(max(MIN_TASKS, rows // MIN_ROWS_PER_TASK)) if rows else None
+
+
+def fit(estimator: Estimator, examples: DataFrame) -> Model | None:
+    """Fit an estimator. ``None`` without examples."""
+    with prepared(examples) as training:
+        return None if training is None else estimator.fit(training)
 
 
 def predict(model: Model | None, examples: DataFrame) -> DataFrame:

@@ -15,10 +15,14 @@ from millrace.ml.scaling import Scaler
 
 @dataclass(frozen=True)
 class LinearModel:
-    """An example's margin is the intercept plus the weighted sum of its features. Positive predicts 1."""
+    """An example's margin is the intercept plus the weighted sum of its features. Positive predicts 1.
+
+    ``converged`` is false if a solver that seeks an optimum ran out of passes first.
+    """
 
     weights: tuple[float, ...]
     intercept: float = 0.0
+    converged: bool = True
 
     @classmethod
     def from_scaled(cls, weights: np.ndarray, scaler: Scaler, intercept: float = 0.0) -> "LinearModel":
@@ -45,15 +49,21 @@ class LinearModel:
         return scored.withColumn("prediction", (F.col("score") > 0.5).cast("int"))
 
 
-def score_with_each(examples: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
-    """One row per example and model, with the model's position in ``model`` and its margin in ``score``."""
+def score_with_each(examples: DataFrame, models: Sequence[LinearModel], n_flags: int = 0) -> DataFrame:
+    """One row per example and model, with the model's position in ``model`` and its margin in ``score``.
+
+    The first ``n_flags`` weights belong to 1-of-k flags, of which the column ``flag`` names the one that is set.
+    """
     weights, intercepts = np.array([m.weights for m in models]), np.array([m.intercept for m in models])
+    offsets = intercepts + (weights[:, :n_flags].T if n_flags else np.zeros((1, len(models))))
 
     @F.arrow_udf("array<double>")
-    def margins(features: pa.Array) -> pa.Array:
-        rows = features.flatten().to_numpy().reshape(len(features), weights.shape[1])
+    def margins(features: pa.Array, flags: pa.Array) -> pa.Array:
+        rows = features.flatten().to_numpy().reshape(len(features), weights.shape[1] - n_flags)
         # A matrix product may add up equal rows in different orders, and they would then no longer tie.
-        scores = np.column_stack([(rows * model).sum(axis=1) for model in weights]) + intercepts
+        sums = np.column_stack([(rows * model).sum(axis=1) for model in weights[:, n_flags:]])
+        scores = sums + offsets[flags.to_numpy()]
         return pa.FixedSizeListArray.from_arrays(scores.ravel(), len(weights)).cast(pa.list_(pa.float64()))
 
-    return examples.select("*", F.posexplode_outer(margins("features")).alias("model", "score"))
+    flag = F.col("flag") if n_flags else F.lit(0)
+    return examples.select("*", F.posexplode_outer(margins("features", flag)).alias("model", "score"))

@@ -89,7 +89,7 @@ def _regression_figures(label: Column, prediction: Column) -> list[Column]:
         F.count("*").alias("n_rows"),
         mse.alias("mse"),
         F.sqrt(mse).alias("rmse"),
-        (1 - F.try_divide(mse, F.var_pop(label))).alias("r2"),
+        F.when(F.min(label) < F.max(label), 1 - F.try_divide(mse, F.var_pop(label))).alias("r2"),
         (F.var_pop(prediction) + bias * bias).alias("explained_variance"),
     ]
 

@@ -1,5 +1,6 @@
 """Summarise feature vectors and scale them to unit variance."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,13 +10,12 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import ColumnOrName, array_literal
 from millrace.operators.materialize import local_frame
 
-# A scaler, like the models fitted with it, holds a few numbers per feature and is sent to every task.
-MAX_WIDTH = 100_000
-
 
 def feature_statistics(df: DataFrame, features: ColumnOrName = "features") -> DataFrame:
     """Per vector ``position``, from 0: mean, minimum, maximum, sample variance and non-zero count."""
     value = F.col("value")
+    # Merging partial variances leaves a rounding error even for a constant, which scaling would blow up.
+    variance = F.when(F.min(value) < F.max(value), F.var_samp(value)).otherwise(0.0)
     # A plain explode would make Spark compute the vectors twice, first only to filter out the empty ones.
     return (
         df.select(F.posexplode_outer(features).alias("position", "value"))
@@ -25,7 +25,7 @@ def feature_statistics(df: DataFrame, features: ColumnOrName = "features") -> Da
             F.avg(value).alias("mean_value"),
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),
-            F.coalesce(F.var_samp(value), F.lit(0.0)).alias("variance_value"),
+            variance.alias("variance_value"),
             F.count_if(value != 0).alias("n_nonzero"),
         )
     )
@@ -46,11 +46,16 @@ class Scaler:
     @classmethod
     def fit(cls, df: DataFrame, width: int, features: ColumnOrName = "features") -> "Scaler":
         """Measure a table's vectors of ``width`` features in one pass. Without vectors, nothing is scaled."""
-        if width > MAX_WIDTH:
-            raise ValueError(f"A dense model cannot have {width} features; the most is {MAX_WIDTH}")
         fitted = cls.from_table(feature_statistics(df, features).withColumn("deviation", F.sqrt("variance_value")))
         return fitted if fitted.means else cls.identity(width)
 
+    @classmethod
+    def of_flags(cls, counts: Sequence[int]) -> "Scaler":
+        """The scaler of 1-of-k flags, from how many rows have each of them."""
+        rows = sum(counts)
+        deviations = ((count * (rows - count) / (rows * max(rows - 1, 1))) ** 0.5 for count in counts)
+        return cls(tuple(count / rows for count in counts), tuple(deviations))
+
     @classmethod
     def from_table(cls, figures: DataFrame) -> "Scaler":
         """Restore a scaler from the rows that ``to_table`` gave."""

@@ -1,40 +1,45 @@
-"""Decision trees, and the shallower trees that a fitted one contains."""
+"""Decision trees of several depths, summarised by the examples in their leaves."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import array_literal
-from millrace.ml.estimators import fit, with_vectors
+from millrace.ml.estimators import prepared, with_vectors
 from millrace.operators.materialize import local_frame
 
 MAX_BINS = 32
 
 
-def leaf_counts(examples: DataFrame, impurity: str, depths: Sequence[int], seed: int = 0) -> DataFrame:
-    """For a ``gini`` or ``entropy`` tree of each ``max_depth``, the ``positives`` and ``negatives`` per ``leaf``.
+def leaf_counts(examples: DataFrame, impurities: Sequence[str], depths: Sequence[int], seed: int = 0) -> DataFrame:
+    """For a tree of each ``impurity`` and ``max_depth``, the ``positives`` and ``negatives`` per ``leaf``.
 
-    A tree grows greedily from its root, so its upper levels are the tree of a smaller depth. Only the
-    deepest tree is therefore fitted, and cut off at each of the other depths.
+    The trees are fitted side by side to one cached copy of the examples, and applied in a single pass.
     """
-    estimator = DecisionTreeClassifier(maxDepth=max(depths), maxBins=MAX_BINS, impurity=impurity, seed=seed)
-    tree = fit(estimator.setLeafCol("leaf_no"), examples)
-    if tree is None:
-        return local_frame(examples.sparkSession, [], "max_depth int, leaf bigint, positives bigint, negatives bigint")
-    by_leaf = (
-        tree.transform(with_vectors(examples))
-        .groupBy(F.col("leaf_no").cast("int").alias("leaf_no"))
-        .agg(F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") == 0).alias("negatives"))
-    )
-    path = F.get(array_literal(_leaf_paths(tree), "bigint"), "leaf_no")
-    levels_cut = F.greatest(tree.depth - F.col("max_depth"), F.lit(0))
+    spark = examples.sparkSession
+    settings = [(impurity, depth) for depth in sorted(depths, reverse=True) for impurity in impurities]
+    with prepared(examples) as training, ThreadPoolExecutor(len(settings)) as pool:
+        if training is None:
+            schema = "impurity string, max_depth int, leaf bigint, positives bigint, negatives bigint"
+            return local_frame(spark, [], schema)
+
+        def grow(impurity: str, depth: int) -> DecisionTreeClassificationModel:
+            estimator = DecisionTreeClassifier(maxDepth=depth, maxBins=MAX_BINS, impurity=impurity, seed=seed)
+            estimator.setParams(leafCol=f"{impurity}_{depth}", rawPredictionCol="", probabilityCol="")
+            return estimator.fit(training)
+
+        trees = list(pool.map(inheritable_thread_target(spark)(grow), *zip(*settings)))
+    placed = with_vectors(examples)
+    for tree in trees:
+        placed = tree.transform(placed).drop("prediction")
+    leaves = ", ".join(f"'{impurity}', {depth}, bigint({impurity}_{depth})" for impurity, depth in settings)
     return (
-        by_leaf.withColumn("max_depth", F.explode(array_literal(depths, "int")))
-        .groupBy("max_depth", F.call_function("shiftright", path, levels_cut).alias("leaf"))
-        .agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
+        placed.selectExpr("label", f"stack({len(settings)}, {leaves}) AS (impurity, max_depth, leaf)")
+        .groupBy("impurity", "max_depth", "leaf")
+        .agg(F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") == 0).alias("negatives"))
     )
 
 
@@ -44,15 +49,3 @@ def leaf_score_counts(leaves: DataFrame, by: Sequence[str]) -> DataFrame:
     return leaves.groupBy(*by, share.alias("score")).agg(
         F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives")
     )
-
-
-def _leaf_paths(tree: DecisionTreeClassificationModel) -> list[int]:
-    """The left and right turns that lead to each leaf, as bits padded to the tree's depth.
-
-    The tree's description lists the leaves from left to right, indented by their depth, and a leaf
-    covers all the padded paths that start with its own.
-    """
-    nodes = tree.toDebugString.splitlines()[1:]
-    indents = np.array([len(node) - len(node.lstrip()) for node in nodes if node.lstrip().startswith("Predict")])
-    covered = 2 ** (indents.max() - indents)
-    return (np.cumsum(covered) - covered).tolist()

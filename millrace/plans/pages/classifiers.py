@@ -37,6 +37,7 @@ class Classification:
 
     scored: DataFrame
     chosen: dict[str, object] = field(default_factory=dict)
+    converged: bool = True
     training_seconds: float = 0.0
 
 
@@ -101,9 +102,11 @@ def _tuned_logistic(pages: DataFrame, seed: int) -> Classification:
     examples = _hold_out(pages, 0.2, seed)
     with cached(examples.where(~F.col("is_test"))) as training:
         fitting, validation = random_split(training, ["urlid"], [0.8, 0.2], seed + 1)
-        winner = LOGISTIC_GRID[most_accurate(fit_elastic_nets(fitting, width, LOGISTIC_GRID), validation)]
+        candidates = fit_elastic_nets(fitting, width, LOGISTIC_GRID)
+        winner = LOGISTIC_GRID[most_accurate(candidates, validation)]
         (model,) = fit_elastic_nets(training, width, [winner])
-    return Classification(model.score_as_probability(examples), asdict(winner))
+    converged = all(fitted.converged for fitted in (*candidates, model))
+    return Classification(model.score_as_probability(examples), asdict(winner), converged)
 
 
 def _naive_bayes(pages: DataFrame, seed: int) -> Classification:

@@ -4,13 +4,11 @@ The models of an experiment are fitted in shared passes over the pages, and meas
 """
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.ml.bayes import category_score_counts, fit_naive_bayes, without_negatives
+from millrace.ml.bayes import category_score_counts, fit_flag_bayes, fit_naive_bayes, without_negatives
 from millrace.ml.descent import Descent, fit_by_descent
 from millrace.ml.linear import LinearModel, score_with_each
 from millrace.ml.metrics import ranking_metrics, score_counts
@@ -19,7 +17,7 @@ from millrace.ml.trees import leaf_counts, leaf_score_counts
 from millrace.operators.materialize import cached, checkpoint, local_frame
 from millrace.operators.sampling import is_drawn
 from millrace.operators.sets import unite
-from millrace.plans.pages.features import WIDTH, to_examples, with_category_flags
+from millrace.plans.pages.features import WIDTH, to_examples, with_category_flag
 
 # The values that the sweeps try.
 MAGNITUDES = (0.001, 0.01, 0.1, 1.0, 10.0)
@@ -40,7 +38,7 @@ def compare_classifiers(pages: DataFrame) -> DataFrame:
     with cached(to_examples(pages)) as examples:
         descended = fit_by_descent(examples, Scaler.identity(WIDTH), [Descent("logistic"), Descent("hinge", l2=0.01)])
         counted = without_negatives(examples)
-        tree = leaf_score_counts(leaf_counts(examples, "entropy", [5]), by=[])
+        tree = leaf_score_counts(leaf_counts(examples, ["entropy"], [5]), by=[])
         counts = unite(
             score_counts(score_with_each(examples, descended), by=["model"]),
             score_counts(fit_naive_bayes(counted, WIDTH).score(counted)).withColumn("model", F.lit(2)),
@@ -56,20 +54,20 @@ def compare_classifiers(pages: DataFrame) -> DataFrame:
 def compare_feature_sets(pages: DataFrame) -> DataFrame:
     """Accuracy and both curve areas with raw features, scaled ones, added category flags, and the flags alone."""
     with cached(to_examples(pages)) as examples:
-        flagged, n_flags = with_category_flags(examples)
-        # One vector holds every set: flags, features, scaled flags, scaled features. Each model uses its part.
-        half = n_flags + WIDTH
+        flagged, flags = with_category_flag(examples)
+        # One vector holds every set: scaled flags, scaled features, raw features. Each model uses its part.
+        n_flags = len(flags.means)
         combined = flagged.withColumn("features", F.concat("features", "features"))
-        scaler = Scaler.identity(half) + Scaler.fit(flagged, half)
+        scaler = Scaler.fit(examples, WIDTH) + Scaler.identity(WIDTH)
         parts = {
-            "raw": range(n_flags, half),
-            "scaled": range(half + n_flags, 2 * half),
-            "scaled_category": range(half, 2 * half),
+            "raw": range(n_flags + WIDTH, n_flags + 2 * WIDTH),
+            "scaled": range(n_flags, n_flags + WIDTH),
+            "scaled_category": range(n_flags + WIDTH),
         }
-        models = fit_by_descent(combined, scaler, [Descent(positions=part) for part in parts.values()])
-        bayes = fit_naive_bayes(flagged.withColumn("features", F.slice("features", 1, n_flags)), n_flags)
-        models.append(LinearModel(bayes.weights + (0.0,) * (2 * half - n_flags), bayes.intercept))
-        counts = score_counts(score_with_each(combined, models), by=["model"])
+        models = fit_by_descent(combined, scaler, [Descent(positions=part) for part in parts.values()], flags)
+        bayes = fit_flag_bayes(flagged, n_flags)
+        models.append(LinearModel(bayes.weights + (0.0,) * (2 * WIDTH), bayes.intercept))
+        counts = score_counts(score_with_each(combined, models, n_flags), by=["model"])
         measured = ranking_metrics(counts, cutoff=0, by=["model"])
     names = [(name,) for name in (*parts, "category_only")]
     return _describe_models(measured, names, "feature_set string").drop("model", "n_rows")
@@ -79,10 +77,10 @@ def sweep_descent(pages: DataFrame) -> DataFrame:
     """The ROC area of logistic regression as one setting at a time departs from its default."""
     variants = [(name, value) for name, values in DESCENT_VARIANTS.items() for value in values]
     with cached(to_examples(pages)) as raw:
-        examples, n_flags = with_category_flags(raw)
-        scaler = Scaler.fit(examples, n_flags + WIDTH)
-        models = fit_by_descent(examples, scaler, [Descent(**{name: value}) for name, value in variants])
-        counts = score_counts(score_with_each(examples, models), by=["model"])
+        examples, flags = with_category_flag(raw)
+        settings = [Descent(**{name: value}) for name, value in variants]
+        models = fit_by_descent(examples, Scaler.fit(raw, WIDTH), settings, flags)
+        counts = score_counts(score_with_each(examples, models, len(flags.means)), by=["model"])
         measured = ranking_metrics(counts, cutoff=0, by=["model"])
     described = _describe_models(measured, variants, "param_name string, param_value double")
     return described.select("param_name", "param_value", "area_roc")
@@ -91,12 +89,13 @@ def sweep_descent(pages: DataFrame) -> DataFrame:
 def sweep_penalty_with_holdout(pages: DataFrame, test_fraction: float = 0.4, seed: int = 123) -> DataFrame:
     """The ROC area on training and on held-out pages for each L2 penalty. A gap between them shows overfitting."""
     with cached(to_examples(pages)) as raw:
-        flagged, n_flags = with_category_flags(raw)
+        flagged, flags = with_category_flag(raw)
         examples = flagged.withColumn("is_test", is_drawn(["urlid"], test_fraction, seed))
-        scaler, settings = Scaler.fit(flagged, n_flags + WIDTH), [Descent(l2=l2) for l2 in HOLDOUT_PENALTIES]
-        models = fit_by_descent(examples.where(~F.col("is_test")), scaler, settings)
+        settings = [Descent(l2=l2) for l2 in HOLDOUT_PENALTIES]
+        models = fit_by_descent(examples.where(~F.col("is_test")), Scaler.fit(raw, WIDTH), settings, flags)
         by = ["model", "is_test"]
-        sides = ranking_metrics(score_counts(score_with_each(examples, models), by=by), cutoff=0, by=by)
+        counts = score_counts(score_with_each(examples, models, len(flags.means)), by=by)
+        sides = ranking_metrics(counts, cutoff=0, by=by)
     is_test, n_rows, area = F.col("is_test"), F.col("n_rows"), F.col("area_roc")
     measured = sides.groupBy("model").agg(
         F.sum(n_rows).alias("n_pages"),
@@ -112,12 +111,8 @@ def sweep_penalty_with_holdout(pages: DataFrame, test_fraction: float = 0.4, see
 def sweep_tree_depth(pages: DataFrame) -> DataFrame:
     """The leaves and the ROC area of a decision tree for each impurity measure and depth."""
     spark = pages.sparkSession
-    with cached(to_examples(pages)) as examples, ThreadPoolExecutor(len(IMPURITIES)) as pool:
-
-        def grow(impurity: str) -> DataFrame:
-            return leaf_counts(examples, impurity, TREE_DEPTHS).withColumn("impurity", F.lit(impurity))
-
-        leaves = checkpoint(unite(*pool.map(inheritable_thread_target(spark)(grow), IMPURITIES)))
+    with cached(to_examples(pages)) as examples:
+        leaves = checkpoint(leaf_counts(examples, IMPURITIES, TREE_DEPTHS))
     by = ["impurity", "max_depth"]
     settings = [(impurity, depth) for impurity in IMPURITIES for depth in TREE_DEPTHS]
     return (

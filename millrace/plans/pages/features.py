@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import array_literal
 from millrace.functions.parsing import to_number, to_numbers
 from millrace.functions.text import strip_quotes
-from millrace.ml.scaling import feature_statistics
+from millrace.ml.scaling import Scaler, feature_statistics
 from millrace.operators.encoding import Dictionary
 
 # The numeric columns of a page file, in order. All but the first describe the page's own content.
@@ -71,8 +71,8 @@ def statistics(pages: DataFrame) -> DataFrame:
     return feature_statistics(to_examples(pages)).select(name, "*").drop("position")
 
 
-def with_category_flags(examples: DataFrame) -> tuple[DataFrame, int]:
-    """Put one 0/1 flag per category, in code point order, before the features. Also gives their number."""
+def with_category_flag(examples: DataFrame) -> tuple[DataFrame, Scaler]:
+    """Add ``flag``, the category's position in code point order, and give the scaler of all categories' 0/1 flags."""
     categories = Dictionary(examples, "category")
-    flagged = categories.one_hot(examples, "flags", "double").withColumn("features", F.concat("flags", "features"))
-    return flagged.select(*examples.columns), categories.size
+    counts = [count for _, count in sorted(categories.entries.drop("category").collect())]
+    return categories.encode(examples).withColumnRenamed(categories.index, "flag"), Scaler.of_flags(counts)

@@ -8,13 +8,12 @@ from millrace.functions.text import strip_quotes
 from millrace.ml import metrics
 from millrace.ml.descent import Descent
 from millrace.operators.materialize import checkpoint
-from millrace.plans.pages import experiments, features
+from millrace.operators.reshape import parse_fields
+from millrace.plans.pages import experiments, exports, features
 from millrace.plans.pages.classifiers import DEFAULT_SEED, StandardizedModel, classify
 from millrace.plans.reports import Report, one_row
-from millrace.sources.delimited import write_delimited
 from millrace.sources.filesystem import FileSystem
-from millrace.sources.layout import as_single_file
-from millrace.sources.text_files import read_split_lines, write_lines
+from millrace.sources.text_files import read_lines, write_lines
 
 FILE_COLUMNS = ("url", "urlid", "boilerplate", "alchemy_category", *features.NUMERIC_COLUMNS, "label")
 
@@ -28,40 +27,62 @@ EXPERIMENTS = {
 }
 
 
-def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Raw pages from files with or without a header, which is told from a page by its lack of a numeric id."""
-    rows = read_split_lines(spark, path, ", ".join(f"{name} string" for name in FILE_COLUMNS), "\t")
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """The fields and the whole ``line`` of all lines that are neither blank nor a header."""
+    lines = read_lines(spark, path).where(F.col("line") != "").withColumn("fields", F.col("line"))
+    rows = parse_fields(lines, "fields", "\t", ", ".join(f"{name} string" for name in FILE_COLUMNS))
     numbers = {"urlid": to_integer(strip_quotes("urlid"), "bigint"), "label": to_integer(strip_quotes("label"))}
-    return rows.withColumns(numbers).where(F.col("urlid").isNotNull())
+    return rows.where(~strip_quotes("urlid").eqNullSafe("urlid")).withColumns(numbers)
+
+
+def read_pages(spark: SparkSession, path: str) -> DataFrame:
+    """Raw pages from files with or without a header. See ``set_aside_unreadable`` for lines without a numeric id."""
+    return _records(spark, path).where(F.col("urlid").isNotNull()).drop("line")
+
+
+def set_aside_unreadable(spark: SparkSession, path: str, output: str | None = None) -> Report:
+    """Count the lines without a numeric page id, and write any to a new folder ``<output>-unreadable``."""
+    lines = _records(spark, path).where(F.col("urlid").isNull())
+    if (count := lines.count()) and output:
+        write_lines(lines, "line", f"{output.rstrip('/')}-unreadable")
+    return {"n_unreadable": count}
 
 
-def clean_pages(spark: SparkSession, pages: str, output: str) -> None:
+def clean_pages(spark: SparkSession, pages: str, output: str) -> Report:
     """Write the pages' numeric features, by name and as one vector, and offer them as the SQL view clean_pages."""
     table = features.clean_table(read_pages(spark, pages))
     table.withColumn("features", F.array(*features.NUMERIC_COLUMNS)).write.parquet(output)
     spark.read.parquet(output).createOrReplaceTempView("clean_pages")
+    return set_aside_unreadable(spark, pages, output)
 
 
-def classify_pages(spark: SparkSession, algorithm: str, pages: str, output: str, *, seed: int = DEFAULT_SEED) -> Report:
+def classify_pages(
+    spark: SparkSession, algorithm: str, pages: str, output: str, *, seed: int = DEFAULT_SEED, files: int = 1
+) -> Report:
     """Fit a page classifier (LR, DT, RF, GBT, NB or SVM), write its predictions and report its quality.
 
-    The output holds all scores as a Parquet table, predictions with labels as one comma-separated
-    file, and predictions and labels as one text file each, all in the order of the page ids.
+    The output holds all scores as a Parquet table, predictions with labels as one comma-separated file, and
+    predictions and labels as one text file each, in the order of the page ids. For large data, ask for more files.
     """
     FileSystem(spark).require_absent(output)
     result = classify(read_pages(spark, pages), algorithm, seed)
     result.scored.write.parquet(f"{output}/scores")
     scored = spark.read.parquet(f"{output}/scores")
-
-    exported = checkpoint(as_single_file(scored, ["urlid"]).select("prediction", "label"))
-    write_delimited(exported, f"{output}/predictions_with_labels", header=True)
-    write_lines(exported, "prediction", f"{output}/predictions")
-    write_lines(exported, "label", f"{output}/labels")
+    exports.write_predictions(scored, output, files)
 
     held_out = scored.where("is_test")
     measured_on, rows = ("all pages", scored) if held_out.isEmpty() else ("held-out pages", held_out)
     quality = one_row(metrics.classification_metrics(rows))
-    return {"measured_on": measured_on, **quality, **result.chosen, "training_seconds": result.training_seconds}
+    fitting = {**result.chosen, "converged": result.converged, "training_seconds": result.training_seconds}
+    return {"measured_on": measured_on, **quality, **fitting, **set_aside_unreadable(spark, pages, output)}
+
+
+def export_page_predictions(spark: SparkSession, pages: str, output: str, *, files: int = 1) -> Report:
+    """Fit logistic regression to all pages, and write predictions, labels and their pairs as one file each."""
+    FileSystem(spark).require_absent(output)
+    rows = read_pages(spark, pages)
+    exports.write_predictions(StandardizedModel.fit(rows, Descent()).score(rows), output, files)
+    return set_aside_unreadable(spark, pages, output)
 
 
 def fit_page_weights(
@@ -72,14 +93,15 @@ def fit_page_weights(
     rows = read_pages(spark, pages)
     model = StandardizedModel.fit(rows, Descent("logistic", iterations, step, l2))
     model.score(rows).write.parquet(output)
-    return model.weights()
+    return model.weights() | set_aside_unreadable(spark, pages, output)
 
 
 def run_page_experiment(spark: SparkSession, experiment: str, pages: str) -> Report:
     """Report one experiment: classifiers, feature-sets, descent, holdout, tree-depth or smoothing."""
     if experiment not in EXPERIMENTS:
         raise ValueError(f"The experiment must be one of {', '.join(EXPERIMENTS)}, not {experiment!r}")
-    return {experiment: [row.asDict() for row in EXPERIMENTS[experiment](read_pages(spark, pages)).collect()]}
+    rows = EXPERIMENTS[experiment](read_pages(spark, pages)).collect()
+    return {experiment: [row.asDict() for row in rows], **set_aside_unreadable(spark, pages)}
 
 
 def measure_scores(

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.vectors import one_hot
 from millrace.ml import metrics
 from millrace.ml.descent import Descent
 from millrace.ml.scaling import Scaler
 from millrace.operators.encoding import Dictionary
 from millrace.operators.materialize import local_frame, with_computed_once, with_overall
-from millrace.plans.pages import experiments, features
+from millrace.plans.pages import experiments, exports, features
 from millrace.plans.pages.classifiers import StandardizedModel, classify
+from millrace.session import scratch_folder
 from millrace.sources.tables import load_table, spread
 
 
@@ -39,9 +41,10 @@ def page_feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_category_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's category flags and features, raw and standardized, one row per position."""
-    flagged, n_flags = features.with_category_flags(features.to_examples(_pages(spark, data_dir)))
-    cells = flagged.select("urlid", F.posexplode_outer("features").alias("feature_index", "raw_value"))
-    scaler = Scaler.fit(flagged, n_flags + features.WIDTH)
+    flagged, flags = features.with_category_flag(features.to_examples(_pages(spark, data_dir)))
+    vector = F.concat(one_hot("flag", len(flags.means), "double"), "features")
+    cells = flagged.select("urlid", F.posexplode_outer(vector).alias("feature_index", "raw_value"))
+    scaler = flags + Scaler.fit(flagged, features.WIDTH)
     return cells.withColumn("scaled_value", scaler.scale_value(F.col("raw_value"), F.col("feature_index")))
 
 
@@ -90,6 +93,13 @@ def page_logistic_descent(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, weights.items(), "feature string, weight double")
 
 
+def page_prediction_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the three files that hand over a logistic classifier's predictions and the true labels."""
+    pages, folder = _pages(spark, data_dir), scratch_folder(spark, "predictions")
+    exports.write_predictions(StandardizedModel.fit(pages, Descent()).score(pages), folder)
+    return exports.read_predictions(spark, folder)
+
+
 def page_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How logistic regression, an SVM, naive Bayes and a tree fare on the raw features."""
     return experiments.compare_classifiers(_pages(spark, data_dir))

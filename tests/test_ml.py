@@ -6,7 +6,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvalu
 
 from millrace.ml import metrics
 from millrace.ml.blocks import packed
-from millrace.ml.descent import Descent
+from millrace.ml.descent import Descent, fit_by_descent
 from millrace.ml.elastic_net import ElasticNet, fit_elastic_nets, most_accurate
 from millrace.ml.linear import LinearModel, score_with_each
 from millrace.ml.scaling import Scaler
@@ -81,7 +81,29 @@ def test_a_single_vector_scales_to_zero(table):
     assert list(Scaler.fit(table([(1, [3.0, -1.0])], SCHEMA), 2).factors) == [0, 0]
 
 
-def test_a_deep_tree_is_cut_into_its_upper_levels(table):
+@pytest.mark.parametrize("constant", [1.0, 0.1, 0.9])
+@pytest.mark.parametrize("rows", [12, 196, 2811])
+def test_a_constant_in_several_partitions_has_no_variance(spark, constant, rows):
+    examples = spark.range(rows, numPartitions=4).selectExpr("id", f"{constant}D AS y", "array(y, id) AS features")
+    assert Scaler.fit(examples, 2).deviations[0] == 0
+    assert metrics.regression_metrics(examples, "y", "id").first()["r2"] is None
+
+
+def test_a_fit_that_runs_out_of_passes_says_so(table):
+    examples = table([(int(i > 3), [i + i % 2 * 2.0]) for i in range(8)], SCHEMA)
+    with pytest.warns(UserWarning, match="did not converge"):
+        (cut_short,) = fit_elastic_nets(examples, 1, [ElasticNet(0.01, True, 0.0)], max_passes=1)
+    assert not cut_short.converged and fit_elastic_nets(examples, 1, [ElasticNet(0.01, True, 0.0)])[0].converged
+
+
+def test_very_many_flags_are_never_spelled_out(spark):
+    n_flags = 150_000
+    examples = spark.range(n_flags).selectExpr("int(id % 2) AS label", "array(1D) AS features", "id AS flag")
+    (model,) = fit_by_descent(examples, Scaler.identity(1), [Descent(iterations=2)], Scaler.of_flags([1] * n_flags))
+    assert score_with_each(examples, [model], n_flags).where("(score > 0) != (label = 1)").isEmpty()
+
+
+def test_each_depth_gets_its_own_tree(table):
     rows = [(0, [0.0, 0.0])] * 8 + [(0, [0.0, 1.0])] * 8 + [(1, [1.0, 0.0])] * 5 + [(0, [1.0, 1.0])] * 2
-    leaves = leaf_counts(table(rows, SCHEMA), "gini", [0, 1, 5]).drop("leaf")
+    leaves = leaf_counts(table(rows, SCHEMA), ["gini"], [0, 1, 5]).drop("impurity", "leaf")
     assert_rows(leaves, [(0, 5, 18), (1, 0, 16), (1, 5, 2), (5, 0, 16), (5, 5, 0), (5, 0, 2)])

@@ -5,13 +5,15 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 
 from millrace.ml.elastic_net import ElasticNet, fit_elastic_nets
 from millrace.ml.estimators import fit
+from millrace.operators.sampling import uniform_draw
 from millrace.plans.pages import queries, sql
-from millrace.plans.pages.classifiers import LOGISTIC_GRID
-from millrace.plans.pages.features import NUMERIC_COLUMNS
+from millrace.plans.pages.classifiers import DEFAULT_SEED, LOGISTIC_GRID
+from millrace.plans.pages.features import NUMERIC_COLUMNS, to_examples
+from millrace.sources.tables import load_table
 from tests import brute_force
 from tests.brute_force import descend, margins, quality, standardize
 from tests.support import assert_rows, open_tables
@@ -71,14 +73,29 @@ def test_a_tree_scores_by_the_training_labels_in_each_leaf(spark, training_dir,
 
 @pytest.mark.parametrize("query", [queries.page_random_forest, queries.page_boosted_trees])
 def test_tree_ensembles_learn(spark, training_dir, pages, query):
-    assert_learned(in_page_order(query(spark, training_dir), pages, 0.1))
+    frame = in_page_order(query(spark, training_dir), pages, 0.1)
+    assert_learned(frame)
+    assert frame["score"].nunique() > 10 * 32
+
+
+def draws(spark, training_dir, seed):
+    """The numbers that decide the pages' sides in a split with that seed."""
+    ordered = load_table(spark, training_dir, "page_features").orderBy("urlid")
+    return np.array(ordered.select(uniform_draw(["urlid"], seed)).collect()).ravel()
 
 
-def test_the_grid_picks_one_of_its_candidates(spark, training_dir, pages):
+def test_the_grid_picks_the_candidate_that_validates_best(spark, table, training_dir, pages):
     frame = in_page_order(queries.page_logistic_grid(spark, training_dir), pages, 0.2)
     assert_learned(frame)
     (winner,) = set(frame[["reg_param", "fit_intercept", "elastic_net"]].itertuples(index=False))
-    assert ElasticNet(*winner) in LOGISTIC_GRID and len(set(LOGISTIC_GRID)) == 20
+
+    x, trains = pages.x[:, 1:], ~frame["is_test"].to_numpy()
+    validates = trains & (draws(spark, training_dir, DEFAULT_SEED + 1) >= 0.8)
+    fits = trains & ~validates
+    examples = table(zip(pages.y[fits].tolist(), x[fits].tolist()), "label int, features array<double>")
+    models = fit_elastic_nets(examples, x.shape[1], LOGISTIC_GRID)
+    correct = [((x @ model.weights + model.intercept > 0) == pages.y)[validates].sum() for model in models]
+    assert ElasticNet(*winner) == LOGISTIC_GRID[np.argmax(correct)] and len(set(LOGISTIC_GRID)) == 20
 
 
 def test_elastic_nets_reach_the_optimum_of_sparks_own_solver(table, pages):
@@ -134,14 +151,25 @@ def test_descent_sweep(spark, training_dir, pages):
 
 
 def test_holdout_sweep(spark, training_dir, pages):
-    rows = sorted(queries.page_holdout_sweep(spark, training_dir).collect())
-    assert [row.l2 for row in rows] == [0, 0.001, 0.0025, 0.005, 0.01]
-    for row in rows:
-        overall = brute_force.area_roc(margins(pages.full, descend(pages.full, pages.y, l2=row.l2)), pages.y)
-        assert row.n_train + row.n_test == row.n_pages == len(pages.y)
-        assert abs(row.n_test - 0.4 * row.n_pages) < 5 * math.sqrt(0.24 * row.n_pages)
-        assert abs(row.roc_train - overall) < 2 / math.sqrt(row.n_train)
-        assert abs(row.roc_test - overall) < 2 / math.sqrt(row.n_test)
+    tests = draws(spark, training_dir, 123) < 0.4
+    assert abs(tests.mean() - 0.4) < 5 * math.sqrt(0.24 / len(tests))
+    expected = []
+    for l2 in (0.0, 0.001, 0.0025, 0.005, 0.01):
+        scores = margins(pages.full, descend(pages.full[~tests], pages.y[~tests], l2=l2))
+        areas = [brute_force.area_roc(scores[side], pages.y[side]) for side in (~tests, tests)]
+        expected.append((l2, len(tests), int((~tests).sum()), int(tests.sum()), *areas))
+    assert_rows(queries.page_holdout_sweep(spark, training_dir), expected)
+
+
+def test_exported_files_hold_predictions_and_labels_in_page_order(spark, training_dir, pages):
+    scaled = standardize(pages.x)
+    predictions, labels = [
+        [f"{value:.1f}" for value in values.tolist()] for values in (scaled @ descend(scaled, pages.y) > 0, pages.y)
+    ]
+    pairs = ["prediction,label", *map(",".join, zip(predictions, labels))]
+    files = {"predictions": predictions, "labels": labels, "pairs": pairs}
+    expected = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
+    assert_rows(queries.page_prediction_export(spark, training_dir), expected)
 
 
 def test_tree_depth_sweep(spark, training_dir, pages):
@@ -151,6 +179,10 @@ def test_tree_depth_sweep(spark, training_dir, pages):
         assert list(areas) == [1, 2, 3, 4, 5, 10, 20]
         assert list(areas.values()) == sorted(areas.values()) and areas[1] >= 0.5 and areas[5] >= 0.75
     assert all(row.n_pages == len(pages.y) and 2 <= row.n_leaves <= 2**row.max_depth for row in rows)
+    examples = to_examples(load_table(spark, training_dir, "page_features"))
+    for row in rows:
+        if row.impurity == "gini" and row.max_depth in (3, 5):
+            assert 2 * row.n_leaves - 1 == fit(DecisionTreeClassifier(maxDepth=row.max_depth), examples).numNodes
 
 
 @pytest.mark.parametrize(
@@ -158,6 +190,7 @@ def test_tree_depth_sweep(spark, training_dir, pages):
     [
         (queries.page_logistic_descent, 0),
         (queries.page_logistic_grid, 0),
+        (queries.page_prediction_export, 1),
         (queries.page_boosted_trees, 0),
         (queries.page_classifier_comparison, 4),
         (queries.page_feature_set_comparison, 4),
