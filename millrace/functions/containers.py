@@ -46,16 +46,6 @@ def count_entries(values: ColumnOrName) -> Column:
     return evaluate_once(F.sort_array(values), runs)
 
 
-def merge_maps(older: ColumnOrName, newer: ColumnOrName) -> Column:
-    """The entries of both maps. On a shared key the newer value wins, even a null one."""
-    return F.map_concat(F.map_filter(older, lambda key, _: ~F.map_contains_key(newer, key)), newer)
-
-
-def value_or_default(entries: ColumnOrName, key: object, default: object) -> Column:
-    """A map's value for a key, even a null one, or ``default`` if the key is absent."""
-    return F.when(F.map_contains_key(entries, key), as_column(entries)[key]).otherwise(default)
-
-
 def recode(value: ColumnOrName, spellings: Mapping[str, Iterable[str]], default: str | None = None) -> Column:
     """The name under which ``spellings`` lists the value, or ``default`` if it lists it nowhere."""
     value = as_column(value)

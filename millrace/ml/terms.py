@@ -6,26 +6,48 @@ from pyspark.sql import functions as F
 
 from millrace.functions.containers import count_entries
 from millrace.operators.encoding import Dictionary
-from millrace.operators.joins import join_lookup
-from millrace.operators.materialize import local_frame, snapshot
+from millrace.operators.joins import can_broadcast, join_lookup
+from millrace.operators.materialize import Snapshot, local_frame, snapshot
+from millrace.session import broadcast_limit
 
 HASH_SLOTS = 2**20
 
+# What a term and its count take in memory, besides the term's own bytes.
+_ENTRY_BYTES = 32
+
 
 def tf_idf_by_term(documents: DataFrame, key: str, terms: Column) -> DataFrame:
     """Per document and distinct ``term``: its count ``tf``, its documents ``df`` and its ``weight``.
 
     The weight is ``tf * ln((N + 1) / (df + 1))`` for ``N`` documents. Terms are counted within their
-    document's row, so they are shuffled at most once, and not at all if the vocabulary can be broadcast.
+    document's row. As many of the most frequent terms as the session allows are broadcast, and only the
+    rows of the others are shuffled. A term of a single document needs no lookup at all.
     """
     # A null term is added to every document, so that the same scan counts the documents.
     everywhere = F.lit(None).cast("string")
     occurrences = documents.select(F.explode(F.array_append(F.array_distinct(terms), everywhere)).alias("term"))
-    frequencies = snapshot(occurrences.groupBy("term").agg(F.count("*").alias("df")), documents=F.max("df"))
+    frequencies = occurrences.groupBy("term").agg(F.count("*").alias("df"))
+    shared = snapshot(frequencies.where(F.col("df") > 1), documents=F.max("df"))
     counts = documents.select(key, F.inline(count_entries(terms)).alias("term", "tf"))
     counts = counts.withColumn("tf", F.col("tf").cast("bigint"))
-    weight = F.col("tf") * F.ln(((frequencies.totals["documents"] or 0) + 1) / (F.col("df") + 1))
-    return join_lookup(counts, frequencies, "term", weight="df").withColumn("weight", weight)
+    weight = F.col("tf") * F.ln(((shared.totals["documents"] or 1) + 1) / (F.col("df") + 1))
+    return _with_frequencies(counts, shared).fillna(1, "df").withColumn("weight", weight)
+
+
+def _with_frequencies(counts: DataFrame, frequencies: Snapshot) -> DataFrame:
+    if can_broadcast(frequencies):
+        return join_lookup(counts, frequencies, "term", "left")
+    grade = F.floor(4 * F.log2("df"))
+    sizes = frequencies.frame.groupBy(grade).agg(F.sum(F.octet_length("term") + _ENTRY_BYTES)).dropna().collect()
+    room, fitting = broadcast_limit(counts.sparkSession) - _ENTRY_BYTES, []
+    for number, size in sorted(sizes, reverse=True):
+        if (room := room - size) >= 0:
+            fitting.append(number)
+    if not fitting:
+        return join_lookup(counts, frequencies, "term", "left", weight="df")
+    frequent, rare = snapshot(frequencies.frame.where(grade.isin(fitting))), frequencies.where(~grade.isin(fitting))
+    others = join_lookup(join_lookup(counts, frequent, "term", "anti"), rare, "term", "left", weight="df")
+    return join_lookup(counts, frequent, "term").union(others)
 
 
 def tf_idf_hashed(documents: DataFrame, key: str, terms: Column, slots: int = HASH_SLOTS) -> DataFrame:

@@ -6,7 +6,9 @@ These are for logic that Spark's functions cannot express; a column expression i
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -15,54 +17,72 @@ from pyspark.sql.types import StructType
 BATCH_ROWS = 10_000
 
 # A task passes its partial results on once it holds this many keys.
-MAX_OPEN_KEYS = 200_000
+MAX_OPEN_KEYS = 10_000
 
 
-def column_function(function: Callable, return_type: str) -> Callable[..., Column]:
-    """Turn a function of plain values into one of columns. ``spark.udf.register`` offers it to SQL."""
-    return F.udf(function, return_type, useArrow=True)
+def column_function(function: Callable, return_type: str, on_batches: bool = False) -> Callable[..., Column]:
+    """Turn a function of plain values into one of columns. ``spark.udf.register`` offers it to SQL.
+
+    With ``on_batches`` the function takes and gives pandas series instead, which is far faster.
+    """
+    return F.pandas_udf(function, return_type) if on_batches else F.udf(function, return_type, useArrow=True)
 
 
 def flat_map_records(
-    df: DataFrame, function: Callable[[dict], Iterable[Sequence]], schema: StructType | str
+    df: DataFrame, function: Callable[[dict], Iterable[Sequence]], schema: StructType | str, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Replace each record, given as a dict, by the zero or more tuples that ``function`` yields for it."""
+    """Replace each record, given as a dict, by the zero or more tuples that ``function`` yields for it.
+
+    The record's columns ``keep`` are put before each tuple. For a function of whole batches, use ``df.mapInArrow``.
+    """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    schema = StructType([*[df.schema[name] for name in keep], *schema])
     arrow_schema = to_arrow_schema(schema)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for record in batch.to_pylist() for row in function(record))
+        records = (record for batch in batches for record in batch.to_pylist())
+        rows = ((*map(record.get, keep), *row) for record in records for row in function(record))
         while chunk := list(islice(rows, BATCH_ROWS)):
             yield pa.record_batch(list(map(list, zip(*chunk, strict=True))), schema=arrow_schema)
 
     return df.mapInArrow(expand, schema)
 
 
-def reduce_by_key(df: DataFrame, keys: Sequence[str], column: str, reducer: Callable) -> DataFrame:
+def reduce_by_key(
+    df: DataFrame, keys: Sequence[str], column: str, reducer: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> DataFrame:
     """Reduce each key's non-null values with an associative, commutative function; null if it has none.
 
-    Every task first reduces its own rows, so a hot key crosses the network as a few values per task.
-    Those arrive sorted by key and are folded as they stream by: no group is ever held whole.
+    The function combines two arrays entry by entry, like ``numpy.gcd``; ``numpy.vectorize`` makes one from a
+    function of two values. Each call halves the values of all keys at once. Every task first reduces its own rows,
+    so a hot key crosses the network as few values. Those arrive sorted by key and are folded as they stream by.
     """
-    values = df.select(*keys, column)
+    values, open_keys = df.select(*keys, column), MAX_OPEN_KEYS
+
+    def reduced(rows: pa.Table) -> pa.Table:
+        numbered = rows.append_column("_row", pa.array(np.arange(len(rows))))
+        groups = numbered.group_by(keys, use_threads=False).aggregate([(column, "list"), ("_row", "max")])
+        groups = groups.sort_by("_row_max")
+        lists = groups[f"{column}_list"].combine_chunks()
+        owners = pc.list_parent_indices(lists).filter(lists.flatten().is_valid()).to_numpy()
+        entries = lists.flatten().drop_null().to_numpy(zero_copy_only=False, writable=True)
+        while (has_next := np.append(owners[:-1] == owners[1:], False)).any():
+            stays = (np.arange(len(owners)) - np.searchsorted(owners, owners)) % 2 == 0
+            firsts = np.flatnonzero(stays & has_next)
+            entries[firsts] = reducer(entries[firsts], entries[firsts + 1])
+            owners, entries = owners[stays], entries[stays]
+        results = pa.array(entries, rows[column].type).take(pc.index_in(np.arange(len(groups)), pa.array(owners)))
+        return pa.table([*groups.select(keys).columns, results], schema=rows.schema)
 
     def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def as_batch(reduced: dict) -> pa.RecordBatch:
-            return pa.record_batch([*map(list, zip(*reduced)), list(reduced.values())], schema=batch.schema)
-
-        reduced = {}
+        held = []
         for batch in batches:
-            for *parts, value in zip(*[array.to_pylist() for array in batch.columns]):
-                key = tuple(parts)
-                if key not in reduced and len(reduced) >= MAX_OPEN_KEYS:
-                    yield as_batch(reduced)
-                    reduced = {}
-                if reduced.get(key) is None:
-                    reduced[key] = value
-                elif value is not None:
-                    reduced[key] = reducer(reduced[key], value)
-        if reduced:
-            yield as_batch(reduced)
+            so_far = reduced(pa.Table.from_batches([*held, batch]))
+            # The latest key may go on in the next batch, so it is always held back.
+            passed_on = len(so_far) - 1 if len(so_far) > open_keys else 0
+            yield from so_far[:passed_on].to_batches()
+            held = so_far[passed_on:].to_batches()
+        yield from held
 
     partial = values.mapInArrow(reduce_batches, values.schema)
     return partial.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(reduce_batches, values.schema)

@@ -10,7 +10,6 @@ from millrace.functions.columns import is_among
 from millrace.operators.materialize import Snapshot, snapshot
 from millrace.session import broadcast_limit, shuffle_partitions, task_slots
 
-MAX_HOT_KEYS = 1000
 HOT_KEY_SAMPLE = 0.01
 
 # Salts are hashed to tasks, so it takes several per task to load them evenly.
@@ -28,7 +27,7 @@ def can_broadcast(table: Snapshot) -> bool:
 
 
 def hot_keys(df: DataFrame, key: str, weight: str | None = None) -> list:
-    """The values of ``key`` that would each fill half a task of a shuffle; at most ``MAX_HOT_KEYS``.
+    """The values of ``key`` that would each fill half a task of a shuffle; so at most two per task.
 
     They are found in a sample of the rows, unless ``df`` already has one row per key and its number
     of rows in the column ``weight``. The choice only affects the balance of a join, never its result.
@@ -37,7 +36,7 @@ def hot_keys(df: DataFrame, key: str, weight: str | None = None) -> list:
         counts = df.select(key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(key).agg(F.count("*").alias("_n"))
     else:
         counts = df.select(key, F.col(weight).alias("_n"))
-    most = min(2 * task_slots(df.sparkSession), MAX_HOT_KEYS)
+    most = 2 * task_slots(df.sparkSession)
     hot = counts.where(F.col("_n") > counts.agg(F.sum("_n") / most).scalar())
     return [row[key] for row in hot.select(key).collect()]
 

@@ -1,7 +1,6 @@
 """Orders together with their items."""
 
-import math
-
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +45,7 @@ def pack_sizes(items: DataFrame) -> DataFrame:
     """Per order, the largest ``pack_size`` in which all its whole quantities could be shipped; null without any."""
     quantity = F.col("l_quantity").try_cast("int")
     whole = F.when(quantity == F.col("l_quantity"), F.abs(quantity.cast("bigint")))
-    return reduce_by_key(items.select("l_orderkey", whole.alias("pack_size")), ["l_orderkey"], "pack_size", math.gcd)
+    return reduce_by_key(items.select("l_orderkey", whole.alias("pack_size")), ["l_orderkey"], "pack_size", np.gcd)
 
 
 def charges(items: DataFrame) -> DataFrame:

@@ -96,13 +96,6 @@ def test_entries_are_counted_within_a_list(check):
     check(containers.count_entries, "array<string>", cases)
 
 
-def test_the_newer_map_wins_even_with_a_null(table):
-    maps = table([({"a": 1, "b": 2}, {"b": None, "c": 3})], "old map<string,int>, new map<string,int>")
-    merged = maps.select(containers.merge_maps("old", "new").alias("m"))
-    looked_up = merged.select("m", *[containers.value_or_default("m", key, 0) for key in "abz"])
-    assert tuple(looked_up.first()) == ({"a": 1, "b": None, "c": 3}, 1, None, 0)
-
-
 def test_vectors(check, table):
     check(vectors.norm, "array<float>", [([3, -4], 5.0), ([], 0.0)])
     check(lambda value: vectors.norm(value, 1), "array<double>", [([3, -4], 7.0)])

@@ -4,6 +4,7 @@ import math
 import operator
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark import StorageLevel
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from millrace.operators.constraints import ForeignKey, NotNull, Table, Unique, f
 from millrace.operators.encoding import Dictionary
 from millrace.operators.materialize import cached, snapshot
 from millrace.operators.reshape import repeat_rows, to_cells
+from millrace.session import changed_setting
 from tests.support import assert_rows
 
 
@@ -109,6 +111,19 @@ def test_a_reducer_gives_one_row_per_key_even_when_tasks_flush_early(spark, monk
     assert_rows(custom.reduce_by_key(rows, ["k"], "v", operator.add), rows.groupBy("k").sum("v").collect())
 
 
+def test_a_reducer_of_plain_values_folds_keys_that_span_batches(spark, monkeypatch):
+    monkeypatch.setattr(custom, "MAX_OPEN_KEYS", 2)
+    rows = spark.range(300).selectExpr("least(id % 30, 20) AS k", "string(id) AS v")
+    with changed_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 3):
+        reduced = custom.reduce_by_key(rows, ["k"], "v", np.vectorize(max, otypes=[object]))
+        assert_rows(reduced, rows.groupBy("k").agg(F.max("v")).collect())
+
+
+def test_a_column_function_may_take_whole_batches(spark):
+    scaled = custom.column_function(lambda values, factor: values * factor, "bigint", on_batches=True)
+    assert_rows(spark.range(3).select(scaled("id", F.lit(2))), [(0,), (2,), (4,)])
+
+
 def test_a_table_function_yields_any_number_of_rows(table):
     def letters(record):
         for letter in record["word"] or "":

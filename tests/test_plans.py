@@ -5,6 +5,7 @@ import re
 import pytest
 
 from millrace.plans.corpus import queries as corpus
+from millrace.plans.corpus.sql import TF_IDF_TERMS
 from millrace.plans.flights import queries as flights
 from millrace.plans.logs import queries as logs
 from millrace.plans.orders import queries as orders
@@ -12,7 +13,8 @@ from millrace.plans.ratings import queries as ratings
 from millrace.plans.sales import queries as sales
 from millrace.plans.staff import queries as staff
 from millrace.plans.vectors import queries as vectors
-from tests.support import plan_of
+from millrace.session import changed_setting
+from tests.support import assert_matches_sql, plan_of
 
 
 @pytest.mark.parametrize(
@@ -55,3 +57,11 @@ def test_rows_are_shuffled_no_more_than_needed_and_stay_in_the_jvm(spark, data_d
     plan = plan_of(query(spark, data_dir))
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == shuffles
     assert not re.search("EvalPython|MapInArrow|CartesianProduct|NestedLoopJoin", plan)
+
+
+def test_of_a_large_vocabulary_only_the_rare_terms_are_shuffled(spark, data_dir):
+    with changed_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "20k"):
+        weights = corpus.tf_idf_terms(spark, data_dir)
+        joins = re.findall(r"\w+Join (?:Inner|Left\w+)", plan_of(weights))
+        assert_matches_sql(weights, TF_IDF_TERMS, data_dir)
+    assert sorted(joins) == ["BroadcastHashJoin Inner", "BroadcastHashJoin LeftAnti", "ShuffledHashJoin LeftOuter"]
