@@ -39,6 +39,7 @@ JOBS: tuple[Callable, ...] = (
     airports.list_country_airports,
     airports.list_state_airports,
     logs.merge_logs,
+    logs.compact_logs,
     logs.sample_logs,
     logs.intersect_logs,
     logs.subtract_logs,
@@ -52,6 +53,7 @@ JOBS: tuple[Callable, ...] = (
     corpus.sum_numbers,
     corpus.weigh_terms,
     corpus.learn_word_vectors,
+    corpus.list_text_files,
     movies.profile_movies,
     movies.encode_titles,
     movies.find_similar_words,
@@ -59,16 +61,19 @@ JOBS: tuple[Callable, ...] = (
     movies.count_addresses,
     ratings.profile_ratings,
     ratings.fold_ratings,
+    ratings.cross_validate_ratings,
     ratings.hold_out_ratings,
     orders.find_empty_orders,
     orders.find_yearly_highs,
     orders.average_listings,
     sales.load_delimited,
+    sales.load_headerless,
     sales.profile_sales,
     sales.prepare_sales,
     sales.predict_sales,
     pages.clean_pages,
     pages.classify_pages,
+    pages.export_page_predictions,
     pages.fit_page_weights,
     pages.run_page_experiment,
     pages.measure_scores,
@@ -78,9 +83,11 @@ JOBS: tuple[Callable, ...] = (
     vectors.fit_vector_network,
     staff.load_dump,
     staff.check_dump,
+    staff.report_pay,
     staff.find_current_departments,
     ingest.list_tables,
     ingest.import_table,
+    ingest.import_database,
     ingest.import_new_rows,
     ingest.import_cells,
     ingest.ingest_documents,

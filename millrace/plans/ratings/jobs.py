@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from millrace.functions.text import join_fields
 from millrace.operators.materialize import checkpoint
 from millrace.operators.reshape import parse_fields
-from millrace.plans.ratings import activity, splits
+from millrace.plans.ratings import activity, splits, validation
+from millrace.plans.reports import Report
 from millrace.sources.delimited import write_delimited
 from millrace.sources.filesystem import FileSystem
 from millrace.sources.text_files import read_numbered_lines, read_split_lines, write_lines
@@ -46,6 +47,12 @@ def fold_ratings(spark: SparkSession, ratings: str, output: str, *, folds: int =
         _write_split(ordered, F.col("test_fold") == fold, f"{output}/fold-{fold}")
 
 
+def cross_validate_ratings(spark: SparkSession, ratings: str, *, folds: int = splits.FOLDS) -> Report:
+    """Report the error of a predictor with movie and user offsets on each of several contiguous folds."""
+    results = validation.cross_validate(read_ordered_ratings(spark, ratings), folds)
+    return {"folds": [row.asDict() for row in results.collect()]}
+
+
 def hold_out_ratings(
     spark: SparkSession, ratings: str, output: str, name: str, first: int, last: int, *, cap: int = 0
 ) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.reshape import flatten_fields
 from millrace.operators.sampling import take_sample
-from millrace.plans.ratings import activity, splits
+from millrace.plans.ratings import activity, genres, splits, validation
 from millrace.sources.tables import load_table
 
 
@@ -73,3 +73,19 @@ def rating_user_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     numbered = splits.with_user_row(_ratings(spark, data_dir).select("line_id", "user_id"))
     flags = {f"in_test_{name}": splits.is_held_out(numbered, *span) for name, span in splits.HOLDOUTS.items()}
     return numbered.withColumns(flags)
+
+
+def rating_capped_holdout(spark: SparkSession, data_dir: str, cap: int = 100_000) -> DataFrame:
+    """The same two hold-outs, each of which takes its candidates in file order until its test set is full."""
+    return splits.with_capped_holdouts(_ratings(spark, data_dir).select("line_id", "user_id"), cap)
+
+
+def rating_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error of a predictor with movie and user offsets on each of five folds, and its mean."""
+    return validation.cross_validate(_ratings(spark, data_dir))
+
+
+def genre_rating_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movies, ratings and mean rating of each genre."""
+    movies = load_table(spark, data_dir, "movies").select("movie_id", "genre_flags")
+    return genres.genre_report(movies, _ratings(spark, data_dir), genres.flagged_genres)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.materialize import checkpoint
 from millrace.operators.ordering import with_row_index
 from millrace.operators.splits import among_first, with_contiguous_folds
 
@@ -29,3 +30,16 @@ def is_held_out(numbered: DataFrame, first: int, last: int, cap: int = 0) -> Col
     """
     in_span = F.col("user_row").between(first, last)
     return among_first(numbered, in_span, ["line_id"], cap) if cap > 0 else in_span
+
+
+def with_capped_holdouts(ratings: DataFrame, cap: int) -> DataFrame:
+    """Add the standard hold-out that a rating is a ``candidate_for``, its ``candidate_no`` there, and ``is_test``.
+
+    Candidates are numbered from 1 in file order, and the first ``cap`` are tested; all of them if it is 0 or less.
+    """
+    holdout = F.coalesce(*[F.when(F.col("user_row").between(*span), name) for name, span in HOLDOUTS.items()])
+    marked = checkpoint(with_user_row(ratings).withColumn("candidate_for", holdout).drop("user_row"))
+    is_candidate = F.col("candidate_for").isNotNull()
+    numbered = with_row_index(marked.where(is_candidate), ["line_id"], "candidate_no", by=["candidate_for"], start=1)
+    everything = numbered.unionByName(marked.where(~is_candidate), allowMissingColumns=True)
+    return everything.withColumn("is_test", is_candidate & (F.col("candidate_no") <= cap) if cap > 0 else is_candidate)

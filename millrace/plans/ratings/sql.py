@@ -60,3 +60,49 @@ RATING_USER_HOLDOUT = """
 SELECT *, user_row <= 10 AS in_test_a, user_row BETWEEN 11 AND 20 AS in_test_b
 FROM (SELECT line_id, user_id, row_number() OVER (PARTITION BY user_id ORDER BY line_id) AS user_row
       FROM movie_ratings)"""
+
+RATING_CAPPED_HOLDOUT = """
+WITH marked AS (
+    SELECT line_id, user_id,
+           CASE (row_number() OVER (PARTITION BY user_id ORDER BY line_id) - 1) // 10
+               WHEN 0 THEN 'a' WHEN 1 THEN 'b' END AS candidate_for
+    FROM movie_ratings
+), numbered AS (
+    SELECT *, CASE WHEN candidate_for NOTNULL
+                   THEN row_number() OVER (PARTITION BY candidate_for ORDER BY line_id) END AS candidate_no
+    FROM marked
+)
+SELECT *, coalesce(candidate_no <= 100000, false) AS is_test FROM numbered"""
+
+RATING_CROSS_VALIDATION = """
+WITH folded AS (
+    SELECT *, 5 * (row_number() OVER (ORDER BY line_id) - 1) // count(*) OVER () + 1 AS fold FROM movie_ratings
+), folds AS (
+    SELECT unnest([1, 2, 3, 4, 5]) AS test_fold
+), runs AS (
+    SELECT *, fold <> test_fold AS trains FROM folded, folds
+    WHERE user_id NOTNULL AND movie_id NOTNULL AND rating BETWEEN 1 AND 5
+), centred AS (
+    SELECT *, rating - avg(rating) FILTER (trains) OVER (PARTITION BY test_fold) AS a FROM runs
+), by_movie AS (
+    SELECT *, a - coalesce(avg(a) FILTER (trains) OVER (PARTITION BY test_fold, movie_id), 0) AS b FROM centred
+), by_user AS (
+    SELECT *, b - coalesce(avg(b) FILTER (trains) OVER (PARTITION BY test_fold, user_id), 0) AS c FROM by_movie
+), errors AS (
+    SELECT test_fold, count(*) FILTER (trains) AS n_train, count(*) FILTER (NOT trains) AS n_test,
+           sqrt(avg(c * c) FILTER (NOT trains)) AS rmse
+    FROM folds LEFT JOIN by_user USING (test_fold) GROUP BY test_fold
+)
+SELECT *, avg(rmse) OVER () AS mean_rmse FROM errors"""
+
+GENRE_RATING_REPORT = """
+WITH genres AS (
+    SELECT unnest(range(19))::INTEGER AS genre_id, unnest(string_split(
+        'unknown Action Adventure Animation Children''s Comedy Crime Documentary Drama Fantasy '
+        || 'Film-Noir Horror Musical Mystery Romance Sci-Fi Thriller War Western', ' ')) AS genre_name
+)
+SELECT genre_id, genre_name, count(DISTINCT movie_id) AS n_movies, count(rating) AS n_ratings,
+       avg(rating) AS mean_rating
+FROM movies JOIN genres ON genre_flags[genre_id + 1] = 1
+LEFT JOIN (FROM movie_ratings WHERE rating BETWEEN 1 AND 5) USING (movie_id)
+GROUP BY ALL"""

@@ -11,6 +11,7 @@ from millrace.plans.sales import forecast, preparation, profile
 from millrace.plans.sales.preparation import TARGET
 from millrace.sources.delimited import read_inferred, write_delimited
 from millrace.sources.filesystem import FileSystem
+from millrace.sources.inference import profile_fields, read_headerless, with_inferred_types
 
 # Inference picks the narrowest type that fits, and text for a column without values. These are widened.
 _WIDE_TYPES = {
@@ -32,12 +33,36 @@ def read_sales(spark: SparkSession, sets: list[str], line_end: str | None = None
     return rows.withColumns({name: F.col(name).try_cast(wide) for name, wide in _WIDE_TYPES.items()})
 
 
+def load_headerless(
+    spark: SparkSession, uri: str, output: str, *, separator: str = ",", copy_first: bool = False
+) -> Report:
+    """Load a headerless file or folder as a typed Parquet table, and report each column's kind, nulls and range.
+
+    A source that the executors cannot reach, such as a file on this machine, must be copied first.
+    """
+    FileSystem(spark).require_absent(output)
+    fields = read_headerless(spark, uri, separator, copy_first)
+    profiled = checkpoint(profile_fields(fields))
+    with_inferred_types(fields, profiled).write.parquet(output)
+    table, columns = spark.read.parquet(output), [row.asDict() for row in sorted(profiled.collect())]
+    return {"schema": dict(table.dtypes), "n_rows": table.count(), "columns": columns}
+
+
 def load_delimited(
-    spark: SparkSession, sets: list[str], output: str, *, separator: str = ",", no_header: bool = False
+    spark: SparkSession,
+    sets: list[str],
+    output: str,
+    *,
+    separator: str = ",",
+    no_header: bool = False,
+    splittable: bool = False,
 ) -> Report:
-    """Unite sets of delimited files, named by path or URI, in a Parquet table, and report the inferred schema."""
+    """Unite sets of delimited files, named by path or URI, in a Parquet table, and report the inferred schema.
+
+    Files are splittable, and then read by many tasks each, if no field holds a line break.
+    """
     FileSystem(spark).require_absent(output)
-    read_inferred(spark, sets, separator, header=not no_header).write.parquet(output)
+    read_inferred(spark, sets, separator, header=not no_header, splittable=splittable).write.parquet(output)
     table = spark.read.parquet(output)
     return {"schema": dict(table.dtypes), "n_rows": table.count()}
 

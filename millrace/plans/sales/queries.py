@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.ml import metrics
 from millrace.operators.cleaning import fill_with_group_mode
 from millrace.plans.sales import assortment, forecast, preparation, profile
+from millrace.plans.sales.recoding import ColumnRule, recode_report
 from millrace.sources.tables import load_table
 
 
@@ -71,3 +72,25 @@ def outlet_type_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlet_price_map_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each outlet's latest price per product type, the test file overriding the training file."""
     return assortment.merged_prices(_sales(spark, data_dir), old_file="train", new_file="test")
+
+
+def sales_recode_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and outlet ages per item family and fat class, all three derived by plain Python rules."""
+    families = {prefix: name for name, prefixes in preparation.FAMILY_PREFIXES.items() for prefix in prefixes}
+    fat_classes = {spelling: name for name, spellings in preparation.FAT_SPELLINGS.items() for spelling in spellings}
+
+    def item_family(identifier: str | None) -> str | None:
+        return families.get((identifier or "")[:2])
+
+    def fat_class(spelling: str | None) -> str | None:
+        return fat_classes.get(spelling)
+
+    def years(founded: int | None, now: int) -> int | None:
+        return None if founded is None else now - founded
+
+    return recode_report(
+        _sales(spark, data_dir),
+        ColumnRule(item_family, "string", ["item_identifier"]),
+        ColumnRule(fat_class, "string", ["item_fat_content"]),
+        ColumnRule(years, "bigint", ["outlet_establishment_year"], [preparation.SALES_YEAR]),
+    )

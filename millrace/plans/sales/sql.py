@@ -110,3 +110,11 @@ SELECT outlet_identifier, item_type,
            AND o.item_mrp IS NOT DISTINCT FROM n.item_mrp AS is_unchanged
 FROM (FROM latest WHERE file_name = 'train') o
 FULL JOIN (FROM latest WHERE file_name = 'test') n USING (outlet_identifier, item_type)"""
+
+SALES_RECODE_REPORT = """
+SELECT CASE item_identifier[:2] WHEN 'FD' THEN 'Food' WHEN 'NC' THEN 'Non-Consumable' WHEN 'DR' THEN 'Drinks'
+       END AS item_family,
+       CASE WHEN item_fat_content IN ('LF', 'Low Fat', 'low fat') THEN 'Low Fat'
+            WHEN item_fat_content IN ('reg', 'Regular') THEN 'Regular' END AS fat_class,
+       count(*) AS n_rows, avg(age) AS mean_years, min(age) AS min_years, max(age) AS max_years
+FROM (SELECT *, 2013 - outlet_establishment_year::BIGINT AS age FROM outlet_sales) GROUP BY ALL"""

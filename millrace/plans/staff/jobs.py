@@ -11,7 +11,9 @@ from millrace.operators.constraints import Table, find_violations, tables_from_j
 from millrace.operators.joins import join_lookup
 from millrace.plans.reports import Report
 from millrace.plans.staff.assignments import create_views
+from millrace.plans.staff.pay import pay_report
 from millrace.plans.staff.schema import TABLES
+from millrace.sources.delimited import write_delimited
 from millrace.sources.filesystem import FileSystem
 from millrace.sources.sql_dump import REJECTED, dump_tuples, read_stored, store_dump
 from millrace.sources.text_files import read_numbered_lines
@@ -37,6 +39,13 @@ def check_dump(spark: SparkSession, dumps: str, output: str, *, declarations: st
     return dict(spark.read.parquet(output).groupBy("rule_name").count().collect())
 
 
+def report_pay(spark: SparkSession, dumps: str, output: str) -> None:
+    """Go from dump files to a comma-separated report of the current salaries per title and gender."""
+    FileSystem(spark).require_absent(output)
+    report = pay_report(dump_tuples(read_numbered_lines(spark, dumps)))
+    write_delimited(report.orderBy("title", "gender"), output, header=True)
+
+
 def find_current_departments(spark: SparkSession, periods: str, output: str) -> None:
     """Write each employee's current department from a Parquet table of assignment periods, and offer SQL views."""
     FileSystem(spark).require_absent(output)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.constraints import find_violations
 from millrace.plans.staff import assignments
+from millrace.plans.staff.pay import pay_report
 from millrace.plans.staff.schema import TABLES
 from millrace.sources.sql_dump import dump_tuples, vet_tuples
 from millrace.sources.tables import load_table
@@ -25,6 +26,11 @@ def staff_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_violations(sql_dump_load(spark, data_dir), TABLES)
 
 
+def staff_pay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current salaries in the dump, per title and gender."""
+    return pay_report(sql_dump_load(spark, data_dir))
+
+
 def latest_assignment_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest start and the latest end among each employee's assignments."""
     return assignments.latest_dates(load_table(spark, data_dir, "dept_emp"))

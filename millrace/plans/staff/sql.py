@@ -66,3 +66,17 @@ SELECT emp_no, max(from_date) AS from_date, max(to_date) AS to_date FROM dept_em
 CURRENT_DEPARTMENT = """
 SELECT * FROM dept_emp
 QUALIFY from_date = max(from_date) OVER (PARTITION BY emp_no) AND to_date = max(to_date) OVER (PARTITION BY emp_no)"""
+
+STAFF_PAY_REPORT = f"""{_TUPLES}, firsts AS (
+    SELECT table_name, f[1] AS emp_no, f FROM tuples
+    WHERE f[1] NOTNULL AND CASE table_name
+        WHEN 'employees' THEN len(f) = 6
+        WHEN 'titles' THEN len(f) = 4 AND f[4] = '9999-01-01'
+        WHEN 'salaries' THEN len(f) = 4 AND f[4] = '9999-01-01' AND regexp_full_match(f[2], '[0-9]{{1,9}}') END
+    QUALIFY row_number() OVER (PARTITION BY table_name, f[1] ORDER BY line_id) = 1
+)
+SELECT title, gender, count(*) AS n_employees, sum(salary)::BIGINT AS total_salary, avg(salary) AS mean_salary
+FROM (SELECT emp_no, f[5] AS gender FROM firsts WHERE table_name = 'employees')
+JOIN (SELECT emp_no, f[2] AS title FROM firsts WHERE table_name = 'titles') USING (emp_no)
+JOIN (SELECT emp_no, f[2]::BIGINT AS salary FROM firsts WHERE table_name = 'salaries') USING (emp_no)
+GROUP BY ALL"""

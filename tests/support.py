@@ -28,6 +28,8 @@ def start_session() -> SparkSession:
 
 def data_folder(name: str) -> str:
     """One of the folders of test tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the table sets sf0.001 and sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 

@@ -1,6 +1,7 @@
 """The commands, run from raw files to their outputs. All file contents are made up for the tests."""
 
 import json
+import math
 from datetime import date
 from decimal import Decimal
 
@@ -146,7 +147,9 @@ def test_text_jobs(spark, run, file, out, tmp_path):
     run("search-texts", texts, "a -", out / "found")
     assert lines_in(out / "found") == ["a -2"]
     run("weigh-terms", texts, out / "weights")
-    assert_rows(parquet(spark, out / "weights").where("term = 'a'").select("tf", "df", "weight"), [(1, 2, 0.0)] * 2)
+    weights = parquet(spark, out / "weights").where("term = 'a'").select("tf", "df", "weight")
+    assert_rows(weights, [(1, 2, math.log(4 / 3))] * 2)
+    assert run("list-text-files", texts, out / "files") == {"n_files": 3}
     run("weigh-terms", texts, out / "hashed", "--hashed", "--by-line")
     assert_rows(parquet(spark, out / "hashed").select("line_id", "n_terms"), enumerate([4, 0, 1, 2]))
     run("learn-word-vectors", file("c.txt", "x y\n" * 5 + "z"), out / "vectors")
@@ -217,20 +220,73 @@ def test_sales_jobs(spark, run, file, out):
     assert loaded == {"schema": {"_c0": "double", "_c1": "string"}, "n_rows": 2}
 
 
-def test_page_jobs(spark, run, file, out):
+@pytest.fixture
+def pages(file):
+    """A page file with a header, in which one feature gives the label away."""
+
     def page(i):
-        fields = ["http://page.example", i, '{"a": 1}', "?", "?", i % 2, *[0] * 20, i % 2]
+        fields = ["http://page.example", i, '{"a": 1}', "?", "?", i % 2, 1, *[0] * 19, i % 2]
         return "\t".join(f'"{field}"' for field in fields) + "\n"
 
-    pages = file("pages.tsv", "url\turlid\tboilerplate\n" + "".join(map(page, range(60, 0, -1))))
-    run("clean-pages", pages, out / "clean")
+    return file("pages.tsv", "url\turlid\tboilerplate\n" + "".join(map(page, range(60, 0, -1))))
+
+
+@pytest.mark.parametrize("algorithm", ["LR", "RF", "GBT", "NB", "SVM"])
+def test_every_classifier_runs_as_a_command(run, pages, out, algorithm):
+    report = run("classify-pages", algorithm, pages, out, "--files", 2)
+    assert (report["accuracy"], report["converged"], len(data_files(out / "labels"))) == (1, True, 2)
+
+
+def test_pages_without_a_readable_id_are_reported_and_set_aside(run, pages, file, out, tmp_path):
+    file("more.tsv", "http://page.example\tseven\nno tabs\n")
+    assert run("export-page-predictions", tmp_path / "in", out / "export") == {"n_unreadable": 2}
+    assert lines_in(out / "export-unreadable") == ["http://page.example\tseven", "no tabs"]
+    assert lines_in(out / "export" / "predictions") == ["1.0", "0.0"] * 30
+
+
+def test_a_headerless_file_is_copied_typed_and_imported(run, file, out):
+    uri = "file://" + str(file("rows.csv", f"1,NaN,2020-02-29,2021-02-29,,{2**70}\n-2,1e3,,x,,1\n"))
+    report = run("load-headerless", uri, out / "db" / "rows.parquet", "--copy-first")
+    assert list(report["schema"].values()) == ["bigint", "double", "date", "string", "string", "string"]
+    assert [column["max_value"] for column in report["columns"]] == [1, 1000, None, None, None, 2**70]
+    nulls = dict(zip(report["schema"], [0, 0, 1, 0, 2, 0]))
+    assert run("import-database", out / "db", out / "copy") == {"rows": {"n_rows": 2, "n_null": nulls}}
+    with pytest.raises(FileExistsError):
+        run("import-database", out / "db", out / "copy")
+
+
+def test_many_files_are_compacted(run, file, out, tmp_path):
+    for i in range(5):
+        file(f"{i}.log", "same\n" * 2 * 4**i)
+    assert run("compact-logs", tmp_path / "in", out, "--files", 2) == {"files_before": 5, "files_after": 2}
+    assert [path.read_text() for path in data_files(out)] == ["same\n" * 341] * 2
+
+
+def test_pay_is_reported_from_dump_files(run, file, out):
+    tuples = {
+        "employees": ["1,NULL,'A','B','F',NULL", "1,NULL,'A','B','M',NULL", "2,NULL,'C','D','F',NULL"],
+        "titles": ["1,'Old',NULL,'2001-01-01'", "1,'Boss',NULL,'9999-01-01'", "2,'Boss',NULL,'9999-01-01'"],
+        "salaries": ["1,-5,NULL,'9999-01-01'", "1,70,NULL,'9999-01-01'", "2,50,NULL,NULL"],
+    }
+    dump = "".join(f"INSERT INTO `{name}` VALUES ({values});\n" for name in tuples for values in tuples[name])
+    run("report-pay", file("staff.dump", dump), out)
+    assert lines_in(out) == ["title,gender,n_employees,total_salary,mean_salary", "Boss,F,1,70,70.0"]
+
+
+def test_ratings_are_cross_validated(run, file):
+    report = run("cross-validate-ratings", file("ratings.tsv", "1\t1\t5\t0\n2\t2\t2\t0\n"), "--folds", 2)
+    assert [(fold["n_train"], fold["rmse"], fold["mean_rmse"]) for fold in report["folds"]] == [(1, 3, 3)] * 2
+
+
+def test_page_jobs(spark, run, pages, out):
+    assert run("clean-pages", pages, out / "clean") == {"n_unreadable": 0}
     assert_rows(spark.sql("SELECT count(*), sum(avglinksize), sum(features[1]) FROM clean_pages"), [(60, 30.0, 30.0)])
 
     report = run("classify-pages", "DT", pages, out / "tree")
     assert (report["measured_on"], report["accuracy"], report["mse"]) == ("held-out pages", 1, 0)
-    assert len(data_files(out / "tree" / "predictions_with_labels")) == 1
-    assert lines_in(out / "tree" / "predictions_with_labels")[:3] == ["prediction,label", "1,1", "0,0"]
-    assert lines_in(out / "tree" / "predictions") == lines_in(out / "tree" / "labels") == ["1", "0"] * 30
+    assert len(data_files(out / "tree" / "pairs")) == 1
+    assert lines_in(out / "tree" / "pairs")[:3] == ["prediction,label", "1.0,1.0", "0.0,0.0"]
+    assert lines_in(out / "tree" / "predictions") == lines_in(out / "tree" / "labels") == ["1.0", "0.0"] * 30
     assert run("measure-scores", out / "tree" / "scores", out / "curves")["area_roc"] == 1
     with pytest.raises(ValueError, match="LR, DT, RF, GBT, NB, SVM"):
         run("classify-pages", "KNN", pages, out / "none")

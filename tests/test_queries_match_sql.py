@@ -7,6 +7,8 @@ import pytest
 from millrace.plans.catalog import all_queries
 from millrace.plans.flights import queries as flights
 from millrace.plans.flights.sql import FLIGHT_EDGES_WITHOUT_IDS
+from millrace.plans.ratings.queries import rating_capped_holdout
+from millrace.plans.ratings.sql import RATING_CAPPED_HOLDOUT
 from tests.support import assert_matches_sql
 
 
@@ -28,6 +30,8 @@ SIZE_DEPENDENT = [
     "current_department",
     "flight_row_index",
     "flights_with_origin_state",
+    "rating_capped_holdout",
+    "rating_cross_validation",
     "rating_leading_span",
     "rating_user_holdout",
     "regression_metrics",
@@ -41,6 +45,7 @@ SIZE_DEPENDENT = [
 # These return fixed rows, or fetch figures while they are built.
 SENSITIVE_TO_NO_ROWS = [
     "best_f1_threshold",
+    "db_catalog_import",
     "flight_delay_summary",
     "flight_row_index",
     "libsvm_standard_scale",
@@ -50,6 +55,7 @@ SENSITIVE_TO_NO_ROWS = [
     "orders_items_outer_join",
     "page_bayes_smoothing_sweep",
     "page_category_features",
+    "rating_cross_validation",
     "rating_five_folds",
     "regression_metrics",
     "sales_describe",
@@ -88,3 +94,9 @@ def test_flight_edges_have_ids_of_their_own(spark, data_dir):
     assert_matches_sql(edges.drop("edge_id"), FLIGHT_EDGES_WITHOUT_IDS, data_dir)
     ids = [row["edge_id"] for row in edges.collect()]
     assert None not in ids and len(set(ids)) == len(ids)
+
+
+def test_a_full_test_set_takes_no_more_candidates(spark, data_dir):
+    capped = rating_capped_holdout(spark, data_dir, cap=50)
+    assert_matches_sql(capped, RATING_CAPPED_HOLDOUT.replace("100000", "50"), data_dir)
+    assert capped.where("is_test").count() == 100
