@@ -26,7 +26,8 @@ PATTERNS = {
 def is_valid(kind, value):
     digits = [int(digit) for digit in re.findall("[0-9]", value)][::-1]
     if kind == "card":
-        return 14 <= len(digits) <= 19 and (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+        luhn_sum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
+        return 14 <= len(digits) <= 19 and luhn_sum % 10 == 0
     if kind == "ip":
         return all(int(part) <= 255 for part in value.split("."))
     return kind == "email" or 10 <= len(digits) <= 15
@@ -39,7 +40,8 @@ def base_spans(text):
 
 def test_base_spans_match_regular_expressions(corpus, span_model):
     rng = random.Random(0)
-    parts = [*"ab_%😀é@.+-() \n0", "x@y.z", "1.2", "255", "256", "0012", "10.0.0.1", "+1 (555) 010-", "4111 1111 1111 1111"]
+    numbers = ["1.2", "255", "256", "0012", "10.0.0.1", "+1 (555) 010-", "4111 1111 1111 1111"]
+    parts = [*"ab_%😀é@.+-() \n0", "x@y.z", *numbers]
     rows = [*odd_documents(), *[(i, "".join(rng.choices(parts, k=40))) for i in range(400)]]
     found = with_personal_data(corpus(rows), span_model).collect()
     assert len(found) == len(rows)

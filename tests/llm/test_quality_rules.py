@@ -53,7 +53,8 @@ def test_a_rule_that_disagrees_with_the_others_is_outvoted(corpus):
     rng = random.Random(0)
     rows = [(i, (prose if i < 150 else junk)(rng, 80 + i)) for i in range(200)]
     whim = Rule("whim", good="word_chars % 3 > 0", bad="word_chars % 3 = 0")
-    assert_rows(judge_by_rules(corpus(rows), [*RULES, whim]).select("doc_id", "kept"), [(i, i < 150) for i in range(200)])
+    judged = judge_by_rules(corpus(rows), [*RULES, whim])
+    assert_rows(judged.select("doc_id", "kept"), [(i, i < 150) for i in range(200)])
 
 
 def test_a_clean_corpus_is_kept_whole(corpus):
