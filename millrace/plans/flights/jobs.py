@@ -104,5 +104,5 @@ def track_routes(
     Each line is a record. In escaped files, as table imports write them, fields may also hold line breaks.
     """
     arriving = spooled_records(spark, spool, SCHEMA, header=True, files_per_batch=files_per_batch, escaped=escaped)
-    totals = route_totals(arriving.dropna(subset=["origin", "destination"])).drop("n_timed")
+    totals = route_totals(arriving.where("origin != '' AND destination != ''")).drop("n_timed")
     upsert_totals(totals, route_table(spark, table), progress, follow, state_partitions).awaitTermination()
