@@ -6,6 +6,7 @@ the sample is the word and step with the lowest score. Two documents agree in a
 their generalised Jaccard similarity: the sum of the smaller weights over the sum of the larger ones.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,9 +18,9 @@ from millrace.llm.words import words_of
 
 SAMPLE_DIGITS = 8
 
-# The lowest score of a document of n words is exponential with rate n. So it exceeds this many times 1/n only with
-# a chance of exp(-12), and a word whose score is certain to do so is not scored.
-SCORE_HORIZON = 12
+# This many of a document's most frequent words put a ceiling on each sample's lowest score. A word that is certain to
+# score above the ceiling cannot be the sample, so it is not scored. The number affects only the speed.
+CEILING_WORDS = 8
 
 
 def fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",), samples: int = 32, seed: int = 0) -> DataFrame:
@@ -35,41 +36,73 @@ def fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",), samples: in
     last_places = "filter(sequence(0, size(terms)), i -> NOT get(terms, i) <=> get(terms, i + 1))"
     weighted = (
         texts.withColumn("lasts", F.expr(last_places))
+        .withColumn("ceilings", _ceilings(F.col("terms"), F.col("lasts"), samples))
         .select("*", F.posexplode_outer("lasts").alias("run", "last"))
         .selectExpr(
             *names,
             "text_hash",
             "coalesce(get(terms, last), 0) AS term",
             "double(coalesce(last, 0) - coalesce(get(lasts, run - 1), -1)) AS weight",
-            "greatest(size(terms), 1) AS n_words",
+            "ceilings",
         )
     )
-    sample = F.col("sample")
-    lower_bound, score = _score(F.xxhash64(F.col("term").bitwiseXOR(sample)), F.col("weight"))
+    lower_bound, score = _score(F.col("term"), F.col("sample"), F.col("weight"))
     lowest = (
-        weighted.withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
-        .where(lower_bound * F.col("n_words") < SCORE_HORIZON)
+        weighted.select("*", F.posexplode_outer("ceilings").alias("sample", "ceiling"))
+        .where(lower_bound <= F.col("ceiling"))
         .groupBy(*names, "text_hash", "sample")
         .agg(F.min(score).alias("score"))
     )
     # A score is a function of word and step, so its hash can stand for them.
-    entry = F.struct("sample", F.lpad(F.hex(F.xxhash64("score")), SAMPLE_DIGITS, "0"))
-    signed = lowest.groupBy(*names, "text_hash").agg(F.map_from_entries(F.collect_list(entry)).alias("digits"))
-    digits = f"transform(sequence(0, {samples - 1}), k -> coalesce(digits[k], repeat('0', {SAMPLE_DIGITS})))"
-    return signed.select(*names, F.lower(F.array_join(F.expr(digits), ""))).toDF(*keys, "fingerprint")
+    entry = F.struct("sample", F.lpad(F.hex(F.xxhash64("score")), SAMPLE_DIGITS, "0").alias("digits"))
+    signed = lowest.groupBy(*names, "text_hash").agg(F.sort_array(F.collect_list(entry))["digits"].alias("digits"))
+    return signed.select(*names, F.lower(F.array_join("digits", ""))).toDF(*keys, "fingerprint")
 
 
-def _score(draw: Column, weight: Column) -> tuple[Column, Column]:
-    """A cheap lower bound on a word's score, and the score, from 64 random bits.
+def _ceilings(terms: Column, lasts: Column, samples: int) -> Column:
+    """Per sample, a value that the lowest score cannot exceed: a word of weight w scores at most c / w.
+
+    ``lasts`` lists where each run of equal ``terms`` ends.
+    """
+
+    def weight_and_place(last: Column, run: Column) -> Column:
+        return (last - F.coalesce(F.get(lasts, run - 1), F.lit(-1))) * 2**32 + last
+
+    def word_at(entry: Column) -> Column:
+        term = F.get(terms, (entry % 2**32).cast("int"))
+        return F.struct(term.alias("term"), F.shiftright(entry, 32).cast("double").alias("weight"))
+
+    def ceiling(words: Column, sample: Column) -> Column:
+        def upper_bound(word: Column) -> Column:
+            _, _, u3, u4 = _uniforms(word["term"], sample)
+            return -F.ln(u3 * u4) / word["weight"]
+
+        return F.coalesce(F.array_min(F.transform(words, upper_bound)), F.lit(math.inf))
+
+    heaviest = F.slice(F.sort_array(F.transform(lasts, weight_and_place), asc=False), 1, CEILING_WORDS)
+    each_sample = F.sequence(F.lit(0), F.lit(samples - 1))
+    return evaluate_once(
+        F.transform(heaviest, word_at), lambda words: F.transform(each_sample, lambda sample: ceiling(words, sample))
+    )
+
+
+def _uniforms(term: Column, sample: Column) -> list[Column]:
+    """Four independent numbers between 0 and 1, from the bits of one hash of a word and a sample's number."""
+    draw = F.xxhash64(term.bitwiseXOR(sample))
+    return [
+        (F.shiftright(draw, shift).bitwiseAND(2**bits - 1) + 0.5) * 2.0**-bits
+        for shift, bits in ((0, 24), (24, 14), (38, 13), (51, 13))
+    ]
+
+
+def _score(term: Column, sample: Column, weight: Column) -> tuple[Column, Column]:
+    """A cheap lower bound on a word's score, and the score.
 
     With uniform u1 to u4: r = -ln(u1 * u2), c = -ln(u3 * u4) and b = -ln(u2) / r, which is uniform and independent
     of r. The score is then c * u1 * (u1 * u2)**t, where t is the first step that brings w * u1 * (u1 * u2)**t
     down to 1.
     """
-    u1, u2, u3, u4 = (
-        (F.shiftright(draw, shift).bitwiseAND(2**bits - 1) + 0.5) * 2.0**-bits
-        for shift, bits in ((0, 24), (24, 14), (38, 13), (51, 13))
-    )
+    u1, u2, u3, u4 = _uniforms(term, sample)
     r, c = -F.ln(u1 * u2), -F.ln(u3 * u4)
     first_steps = F.when(weight * u1 <= 1, 1.0).when(weight * u1 * u1 * u2 <= 1, u1 * u2)
     lower_bound = (1 - u3 * u4) * u1 * first_steps.otherwise(u2 / weight)

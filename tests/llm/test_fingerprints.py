@@ -33,14 +33,19 @@ def test_samples_collide_at_the_weighted_jaccard_rate(corpus):
     assert rates == pytest.approx(expected, abs=0.015)
 
 
-def test_the_horizon_changes_no_sample(corpus, monkeypatch):
+def test_the_ceilings_change_no_sample(corpus, monkeypatch):
     rng = random.Random(0)
     docs = corpus([(i, prose(rng, 50 * i)) for i in range(40)])
     pruned = fingerprints(docs, samples=16).collect()
-    monkeypatch.setattr(module, "SCORE_HORIZON", 10**12)
+    monkeypatch.setattr(module, "CEILING_WORDS", 0)
     assert_rows(fingerprints(docs, samples=16), pruned)
 
 
+def test_some_word_stays_under_every_ceiling(spark):
+    docs = spark.range(40_000).selectExpr("id AS doc_id", "repeat(concat('a', id, ' b', id, ' '), 10) AS text")
+    assert_rows(fingerprints(docs).groupBy(F.length("fingerprint")).count(), [(256, 40_000)])
+
+
 def test_odd_rows_get_one_fingerprint_each(corpus):
     signed = fingerprints(corpus([*odd_documents(), (1, "b a\na"), (2, " a a b")]), samples=16)
     rows = signed.collect()
