@@ -13,6 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import ColumnOrName
+from millrace.operators.splits import among_first
+
+# An exact sample of up to this many rows is gathered by one task. For a larger one the draws are counted in bands.
+MAX_GATHERED_ROWS = 1000
+DRAW_BANDS = 4096
 
 _DOUBLE_BITS = 53
 
@@ -52,8 +57,20 @@ def _poisson_distribution(mean: float) -> list[float]:
 
 
 def take_sample(df: DataFrame, key: Sequence[ColumnOrName], n: int, seed: int) -> DataFrame:
-    """Exactly ``n`` different rows, or all if there are fewer; every row is equally likely."""
-    return df.orderBy(uniform_draw(key, seed), *key).limit(n)
+    """Exactly ``n`` different rows, or all if there are fewer; every row is equally likely.
+
+    They are the rows with the lowest draws. A large sample is a filter that leaves its rows where they are: only the
+    keys in the band of draws where it ends are ranked.
+    """
+    draw = uniform_draw(key, seed)
+    if n <= MAX_GATHERED_ROWS:
+        return df.orderBy(draw, *key).limit(n)
+    band, missing = F.floor(draw * DRAW_BANDS), n
+    for last, size in sorted(df.groupBy(band).count().collect()):
+        if size >= missing:
+            return df.where((band < last) | among_first(df, band == last, [draw, *key], missing))
+        missing -= size
+    return df
 
 
 def random_split(

@@ -99,6 +99,14 @@ def test_an_exact_sample_has_its_size_or_all_rows(spark):
     assert_rows(sampling.take_sample(spark.range(2), ["id"], 7, 1), [(0,), (1,)])
 
 
+@pytest.mark.parametrize("n", [12_345, 30_000, 30_001])
+def test_a_large_exact_sample_has_the_lowest_draws_and_stays_spread(spark, n):
+    rows = spark.range(30_000, numPartitions=5)
+    drawn = sampling.take_sample(rows, ["id"], n, 1)
+    assert_rows(drawn, rows.orderBy(sampling.uniform_draw(["id"], 1)).take(n))
+    assert drawn.select(F.spark_partition_id()).distinct().count() == 5
+
+
 def test_split_parts_are_disjoint_and_complete(spark):
     first, second = (part.collect() for part in sampling.random_split(spark.range(5000), ["id"], [3, 2], 1))
     assert sorted(first + second) == [(i,) for i in range(5000)]
