@@ -56,7 +56,7 @@ class Graph:
 
         ends = distances.frame.where(F.col("hops") > 0)
         if goal is not None:
-            ends = ends.join(self.vertices.where(goal), "id", "semi")
+            ends = checkpoint(ends.join(self.vertices.where(goal), "id", "semi"))
         if nearest:
             ends = ends.where(F.col("hops") == ends.agg(F.min("hops")).scalar())
         return _paths_to(ends, moves, distances)
@@ -88,20 +88,28 @@ def _distances(origins: DataFrame, moves: Snapshot, max_hops: int | None) -> Sna
 
 
 def _paths_to(ends: DataFrame, moves: Snapshot, distances: Snapshot) -> DataFrame:
-    """Lengthen paths at the front, by every link from a vertex one hop closer, until all begin at a start."""
+    """Lengthen paths at the front, by every link from a vertex one hop closer, until all begin at a start.
+
+    The furthest ends go first, and the others join in when the fronts come as close as they are. So all
+    paths finish together, and none is carried through a join that it does not need.
+    """
     located = join_roles(moves.frame, distances, "id", {"src": "_src", "dst": "_dst"})
     forward = located.where(F.col("hops_dst") == F.col("hops_src") + 1)
     steps_back = snapshot(forward.select(F.col("dst").alias("front"), "src", "n_edges"))
 
-    paths = ends.selectExpr("id AS dst", "id AS front", "array(id) AS path", "1D AS n_walks")
-    for hop in range(distances.totals["depth"]):
-        if hop and hop % HOPS_PER_CHECKPOINT == 0:
+    def ending_after(hops: int) -> DataFrame:
+        own = ends.where(F.col("hops") == hops)
+        return own.selectExpr("id AS dst", "id AS front", "array(id) AS path", "1D AS n_walks")
+
+    depth = distances.totals["depth"]
+    paths = ending_after(depth)
+    for done in range(depth):
+        if done:
+            paths = paths.union(ending_after(depth - done))
+        if done and done % HOPS_PER_CHECKPOINT == 0:
             # Paths multiply within the task that holds them, so they are evened out as well.
             paths = checkpoint(paths.hint("rebalance"))
-        paths = join_lookup(paths, steps_back, "front", "left").selectExpr(
-            "dst",
-            "coalesce(src, front) AS front",
-            "IF(src IS NULL, path, concat(array(src), path)) AS path",
-            "n_walks * coalesce(n_edges, 1) AS n_walks",
+        paths = join_lookup(paths, steps_back, "front").selectExpr(
+            "dst", "src AS front", "concat(array(src), path) AS path", "n_walks * n_edges AS n_walks"
         )
     return paths.drop("front")
