@@ -1,5 +1,6 @@
 """Examples packed into matrices that stay on the executors, for solvers that pass over them many times."""
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -14,25 +15,49 @@ from millrace.operators.materialize import cached
 # The sums of up to this many tasks are fetched as they are. More are first added up by this many tasks.
 MAX_FETCHED_SUMS = 64
 
-# A pass does little work per row, so a task takes up to this many input partitions, as long as no core is idle.
-PARTITIONS_PER_TASK = 8
+# A pass does little work per row, so a task takes between these many bytes: as few as keep all cores busy.
+MIN_TASK_BYTES = 4 * 2**20
+MAX_TASK_BYTES = 256 * 2**20
+
+_NUMBER_BYTES = 8
 
 
 class ExampleBlocks:
-    """Binary examples as matrices of signed rows: the features, negated where the label is 0.
+    """Binary examples as matrices of signed rows: the features as ``scaler`` scales them, negated for label 0.
 
-    Linear losses depend only on the margin times the sign of the label, so the rows need no labels.
+    Linear losses depend only on the margin times the sign of the label, so the rows need no labels. They are
+    stored raw, each followed by its sign, so one copy serves both to fit the scaler and to train.
     """
 
-    def __init__(self, blocks: DataFrame, width: int):
+    def __init__(self, blocks: DataFrame, width: int, scaler: Scaler | None):
+        some_row = F.min(F.substring("numbers", 1, _NUMBER_BYTES * width))
+        size, origin = blocks.agg(F.coalesce(F.sum(F.length("numbers")), F.lit(0)), some_row).first()
         cores = blocks.sparkSession.sparkContext.defaultParallelism
-        self._blocks = blocks.coalesce(max(cores, blocks.rdd.getNumPartitions() // PARTITIONS_PER_TASK))
-        self._tasks, self._width = self._blocks.rdd.getNumPartitions(), width
+        self._tasks = max(min(cores, size // MIN_TASK_BYTES), math.ceil(size / MAX_TASK_BYTES), 1)
+        self._blocks, self._width = blocks.coalesce(self._tasks), width
+        self.scaler = scaler or (self._fit_scaler(np.frombuffer(origin)) if size else Scaler.identity(width))
 
     def mean(self, block_sum: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """In one pass, add up what ``block_sum`` gives for each matrix, and divide by the number of examples."""
-        width = self._width
-        zero = block_sum(np.empty((0, width)))
+        means, factors = np.array(self.scaler.means), self.scaler.factors
+        total, count = self._sum(lambda raw: block_sum((raw[:, :-1] - means) * factors * raw[:, -1:]))
+        return total / max(count, 1)
+
+    def _fit_scaler(self, origin: np.ndarray) -> Scaler:
+        """Features are measured from one of the examples, which keeps the sums precise and a constant's at 0."""
+
+        def moments(raw: np.ndarray) -> np.ndarray:
+            shifted = raw[:, :-1] - origin
+            return np.stack([shifted.sum(axis=0), np.square(shifted).sum(axis=0)])
+
+        (sums, squares), count = self._sum(moments)
+        variances = np.maximum(squares - sums * (sums / count), 0) / max(count - 1, 1)
+        return Scaler(tuple((origin + sums / count).tolist()), tuple(np.sqrt(variances).tolist()))
+
+    def _sum(self, raw_sum: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, int]:
+        """The total of what ``raw_sum`` gives for each stored matrix, and the number of examples."""
+        columns = self._width + 1
+        zero = raw_sum(np.empty((0, columns)))
 
         def add_up(term: Callable[[np.ndarray], np.ndarray]) -> Callable:
             def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,26 +67,24 @@ class ExampleBlocks:
             return task
 
         def sum_and_count(block: np.ndarray) -> np.ndarray:
-            return np.append(block_sum(block.reshape(-1, width)), block.size // width)
+            return np.append(raw_sum(block.reshape(-1, columns)), block.size // columns)
 
         partial = self._blocks.mapInArrow(add_up(sum_and_count), self._blocks.schema)
         if self._tasks > MAX_FETCHED_SUMS:
             partial = partial.repartition(MAX_FETCHED_SUMS).mapInArrow(add_up(np.asarray), self._blocks.schema)
         total = sum((np.frombuffer(row["numbers"]) for row in partial.collect()), np.zeros(zero.size + 1))
-        return total[:-1].reshape(zero.shape) / max(total[-1], 1)
+        return total[:-1].reshape(zero.shape), int(total[-1])
 
 
 @contextmanager
-def packed(examples: DataFrame, scaler: Scaler) -> Iterator[ExampleBlocks]:
-    """Scale and pack examples, and keep the matrices on the executors within the block."""
-    means, factors = np.array(scaler.means), scaler.factors
+def packed(examples: DataFrame, width: int, scaler: Scaler | None = None) -> Iterator[ExampleBlocks]:
+    """Keep examples of ``width`` features on the executors within the block. By default they are standardized."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features = batch["features"].flatten().to_numpy().reshape(batch.num_rows, len(means))
-            signed = (features - means) * factors * batch["sign"].to_numpy()[:, None]
-            yield pa.record_batch({"numbers": [signed.tobytes()]})
+            features = batch["features"].flatten().to_numpy().reshape(batch.num_rows, width)
+            yield pa.record_batch({"numbers": [np.column_stack([features, batch["sign"].to_numpy()]).tobytes()]})
 
     sign = F.when(F.col("label") == 1, 1.0).otherwise(-1.0).alias("sign")
     with cached(examples.select("features", sign).mapInArrow(pack, "numbers binary")) as blocks:
-        yield ExampleBlocks(blocks, len(means))
+        yield ExampleBlocks(blocks, width, scaler)

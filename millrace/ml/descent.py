@@ -46,19 +46,30 @@ def fit_by_descent(
     ``flags`` may scale 1-of-k flags that come before the features. They are never spelled out: the column
     ``flag`` gives the position of the one that is set, so an example costs the same however many there are.
     """
+    if flags.means:
+        examples = examples.withColumn("features", F.concat("features", F.array(F.lit(1.0), "flag")))
+    stored = scaler + Scaler.identity(2 if flags.means else 0)
+    with packed(examples, len(stored.means), stored) as blocks:
+        return _descend(blocks, scaler, settings, flags)
+
+
+def fit_standardized(examples: DataFrame, width: int, settings: Descent) -> tuple[LinearModel, Scaler]:
+    """Standardize examples of ``width`` features and fit one model to them. They are computed and cached once."""
+    with packed(examples, width) as blocks:
+        (model,) = _descend(blocks, blocks.scaler, [settings], Scaler.identity(0))
+    return model, blocks.scaler
+
+
+def _descend(blocks: ExampleBlocks, scaler: Scaler, settings: Sequence[Descent], flags: Scaler) -> list[LinearModel]:
     whole = flags + scaler
     width = len(whole.means)
     weights = np.zeros((len(settings), width))
     free = np.array([[s.positions is None or i in s.positions for i in range(width)] for s in settings])
     hinge = np.array([s.loss == "hinge" for s in settings])
-    if flags.means:
-        examples = examples.withColumn("features", F.concat("features", F.array(F.lit(1.0), "flag")))
-        scaler += Scaler.identity(2)
-    with packed(examples, scaler) as blocks:
-        for t in range(1, max(s.iterations for s in settings) + 1):
-            running = [i for i, s in enumerate(settings) if t <= s.iterations]
-            for i, gradient in zip(running, _loss_gradients(blocks, weights[running], hinge[running], flags)):
-                weights[i] -= settings[i].step / math.sqrt(t) * (gradient + settings[i].l2 * weights[i]) * free[i]
+    for t in range(1, max(s.iterations for s in settings) + 1):
+        running = [i for i, s in enumerate(settings) if t <= s.iterations]
+        for i, gradient in zip(running, _loss_gradients(blocks, weights[running], hinge[running], flags)):
+            weights[i] -= settings[i].step / math.sqrt(t) * (gradient + settings[i].l2 * weights[i]) * free[i]
     return [LinearModel.from_scaled(row, whole) for row in weights]
 
 

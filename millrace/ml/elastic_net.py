@@ -51,7 +51,7 @@ def fit_elastic_nets(
     l1 = np.outer([c.reg_param * c.elastic_net for c in candidates], penalised)
     l2 = np.outer([c.reg_param * (1 - c.elastic_net) for c in candidates], penalised)
     free = np.array([[*(scaler.factors > 0), c.fit_intercept] for c in candidates])
-    with packed(extended, scaler + Scaler.identity(1)) as blocks:
+    with packed(extended, width + 1, scaler + Scaler.identity(1)) as blocks:
         weights, converged = _minimise(blocks, l1, l2, free, max_passes)
     if not converged.all():
         warnings.warn(f"{(~converged).sum()} elastic nets did not converge in {max_passes} passes", stacklevel=2)

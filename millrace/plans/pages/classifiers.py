@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.ml.bayes import fit_naive_bayes, without_negatives
-from millrace.ml.descent import Descent, fit_by_descent
+from millrace.ml.descent import Descent, fit_standardized
 from millrace.ml.elastic_net import ElasticNet, fit_elastic_nets, most_accurate
 from millrace.ml.estimators import fit, predict_probability
 from millrace.ml.linear import LinearModel
@@ -51,9 +51,7 @@ class StandardizedModel:
     @classmethod
     def fit(cls, pages: DataFrame, settings: Descent) -> "StandardizedModel":
         """Fit to all raw pages."""
-        with cached(to_examples(pages)) as examples:
-            scaler = Scaler.fit(examples, WIDTH)
-            return cls(*fit_by_descent(examples, scaler, [settings]), scaler)
+        return cls(*fit_standardized(to_examples(pages), WIDTH, settings))
 
     def weights(self) -> dict[str, float]:
         """The weight of each standardized feature, by name."""

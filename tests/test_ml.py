@@ -49,13 +49,24 @@ def test_regression_metrics_equal_those_of_sparks_evaluator(scored):
 
 def test_block_sums_survive_lost_partitions_and_a_second_level(spark, monkeypatch):
     monkeypatch.setattr("millrace.ml.blocks.MAX_FETCHED_SUMS", 2)
+    monkeypatch.setattr("millrace.ml.blocks.MAX_TASK_BYTES", 48)
     examples = spark.range(10, numPartitions=5).selectExpr("int(id > 1) AS label", "array(double(id), 1D) AS features")
-    with packed(examples, Scaler.identity(2)) as blocks:
+    with packed(examples, 2, Scaler.identity(2)) as blocks:
         before = blocks.mean(lambda signed: signed.sum(axis=0))
         spark.catalog.clearCache()
         assert list(blocks.mean(lambda signed: signed.sum(axis=0))) == list(before) == [4.3, 0.6]
 
 
+@pytest.mark.parametrize("rows", [0, 1, 197])
+def test_packed_examples_measure_their_own_scaler(spark, rows):
+    features = "array(0.1D, 1e9 + id % 7, id * 1e-12) AS features"
+    examples = spark.range(rows, numPartitions=4).selectExpr("int(id % 2) AS label", features)
+    expected = Scaler.fit(examples, 3)
+    with packed(examples, 3) as blocks:
+        assert blocks.scaler.means == pytest.approx(expected.means, rel=1e-12, abs=0)
+        assert blocks.scaler.deviations == pytest.approx(expected.deviations, rel=1e-6, abs=0)
+
+
 def test_an_unknown_loss_is_refused():
     with pytest.raises(ValueError, match="squared"):
         Descent("squared")
