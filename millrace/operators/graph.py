@@ -4,7 +4,9 @@ Parallel edges are counted into one link before any graph work, so a busy connec
 a quiet one.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,69 +49,59 @@ class Graph:
         ``nearest``, only the goals closest to the start count. A row has the vertex ids in ``path``, the
         last of them in ``dst``, and in ``n_walks`` the number of ways to follow them over parallel edges.
 
-        A breadth-first search first finds each vertex's distance. The paths then grow backwards from
-        the goals, so none is spelled out that is not part of the result.
+        A breadth-first search first finds the links of each hop, and with ``nearest`` ends at the first goal.
+        The paths then grow backwards from the goals, so none is spelled out that is not part of the result.
         """
-        stays = self.vertices.selectExpr("id AS src", "id AS dst", "0L AS n_edges", "0 AS length")
-        moves = snapshot(self.links.select("src", "dst", "n_edges", F.lit(1).alias("length")).union(stays))
-        distances = _distances(self.vertices.where(start).select("id"), moves, max_hops)
-
-        ends = distances.frame.where(F.col("hops") > 0)
-        if goal is not None:
-            ends = checkpoint(ends.join(self.vertices.where(goal), "id", "semi"))
-        if nearest:
-            ends = ends.where(F.col("hops") == ends.agg(F.min("hops")).scalar())
-        return _paths_to(ends, moves, distances)
-
-
-def _distances(origins: DataFrame, moves: Snapshot, max_hops: int | None) -> Snapshot:
-    """The fewest ``hops`` to each vertex ``id`` within reach, and the largest of them as the total ``depth``.
-
-    ``moves`` holds the links and a move of length 0 from each vertex to itself. In a hop, every vertex
-    reached so far stays, and the newly reached ones also follow their links. A hop thus reads the hop
-    before it only once, which lets several hops run as one plan.
+        links = checkpoint(self.links.select("src", "dst", "n_edges"))
+        goals = None if goal is None else snapshot(self.vertices.where(goal).select(F.col("id").alias("dst")))
+        layers, arrivals = [], []
+        for layer in islice(_layers(self.vertices.where(start).select("id"), links), max_hops):
+            layers.append(layer)
+            arrivals.append(layer.frame if goals is None else join_lookup(layer.frame, goals, "dst", "semi"))
+            if nearest and not arrivals[-1].isEmpty():
+                break
+        paths = _paths_through(layers, arrivals) if layers else _as_paths(links.limit(0))
+        return paths.drop("front")
+
+
+def _layers(origins: DataFrame, links: DataFrame) -> Iterator[Snapshot]:
+    """Hop by hop, the links from the newly reached vertices to those that no earlier hop has reached.
+
+    Only the frontier follows its links. The vertices behind it are merely looked up, and as long as they can be
+    broadcast, a hop shuffles nothing.
     """
-    reached, hops = origins.withColumns({"hops": F.lit(0), "is_new": F.lit(True)}), 0
-    while True:
-        last = hops + HOPS_PER_CHECKPOINT if max_hops is None else min(hops + HOPS_PER_CHECKPOINT, max_hops)
-        for _ in range(hops, last):
-            at = reached.withColumnRenamed("id", "src")
-            # Links that are too many to broadcast become the large side, whose hubs are then split.
-            joined = join_lookup(at, moves, "src") if can_broadcast(moves) else join_lookup(moves.frame, at, "src")
-            reached = (
-                joined.where((F.col("length") == 0) | F.col("is_new"))
-                .groupBy(F.col("dst").alias("id"))
-                .agg(F.min(F.col("hops") + F.col("length")).alias("hops"), (F.min("length") > 0).alias("is_new"))
-            )
-        stored = snapshot(reached, depth=F.coalesce(F.max("hops"), F.lit(0)))
-        if stored.totals["depth"] < last or last == max_hops:
-            return stored
-        reached, hops = stored.frame, last
-
-
-def _paths_to(ends: DataFrame, moves: Snapshot, distances: Snapshot) -> DataFrame:
-    """Lengthen paths at the front, by every link from a vertex one hop closer, until all begin at a start.
-
-    The furthest ends go first, and the others join in when the fronts come as close as they are. So all
+    frontier = reached = snapshot(origins)
+    for hop in count(1):
+        leaving = join_lookup(links, frontier.renamed(["src"]), "src", "semi")
+        layer = snapshot(join_lookup(leaving, reached.renamed(["dst"]), "dst", "anti"))
+        if not layer.rows:
+            return
+        yield layer
+        # Repeated vertices do no harm in a lookup, so only a large layer is worth a shuffle to remove them.
+        ends = layer.frame.select("dst")
+        frontier = replace(layer, frame=ends) if can_broadcast(layer) else snapshot(ends.distinct())
+        reached = reached.union(frontier)
+        if hop % HOPS_PER_CHECKPOINT == 0:
+            reached = snapshot(reached.frame.distinct())
+
+
+def _paths_through(layers: Sequence[Snapshot], arrivals: Sequence[DataFrame]) -> DataFrame:
+    """Lengthen paths at the front, layer by layer. ``arrivals`` has each layer's links that end at a goal.
+
+    The furthest goals go first, and the others join in when the fronts come as close as they are. So all
     paths finish together, and none is carried through a join that it does not need.
     """
-    located = join_roles(moves.frame, distances, "id", {"src": "_src", "dst": "_dst"})
-    forward = located.where(F.col("hops_dst") == F.col("hops_src") + 1)
-    steps_back = snapshot(forward.select(F.col("dst").alias("front"), "src", "n_edges"))
-
-    def ending_after(hops: int) -> DataFrame:
-        own = ends.where(F.col("hops") == hops)
-        return own.selectExpr("id AS dst", "id AS front", "array(id) AS path", "1D AS n_walks")
-
-    depth = distances.totals["depth"]
-    paths = ending_after(depth)
-    for done in range(depth):
-        if done:
-            paths = paths.union(ending_after(depth - done))
-        if done and done % HOPS_PER_CHECKPOINT == 0:
+    paths = _as_paths(arrivals[-1])
+    for done, (layer, arriving) in enumerate(zip(layers[-2::-1], arrivals[-2::-1]), 1):
+        if done % HOPS_PER_CHECKPOINT == 0:
             # Paths multiply within the task that holds them, so they are evened out as well.
             paths = checkpoint(paths.hint("rebalance"))
-        paths = join_lookup(paths, steps_back, "front").selectExpr(
+        longer = join_lookup(paths, layer.renamed(["src", "front", "n_edges"]), "front").selectExpr(
             "dst", "src AS front", "concat(array(src), path) AS path", "n_walks * n_edges AS n_walks"
         )
-    return paths.drop("front")
+        paths = longer.union(_as_paths(arriving))
+    return paths
+
+
+def _as_paths(links: DataFrame) -> DataFrame:
+    return links.selectExpr("dst", "src AS front", "array(src, dst) AS path", "double(n_edges) AS n_walks")

@@ -33,6 +33,10 @@ class Snapshot:
         """Some of the rows. The measured figures stay, as upper bounds."""
         return replace(self, frame=self.frame.where(condition))
 
+    def union(self, other: "Snapshot") -> "Snapshot":
+        """The rows of both, with their summed sizes and without totals. Nothing is written again."""
+        return Snapshot(self.frame.union(other.frame), self.rows + other.rows, self.size_bytes + other.size_bytes, {})
+
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute a table once and store it in the shared folder, where it survives the loss of any executor."""

@@ -1,5 +1,8 @@
 """Shortest paths on a small graph with parallel edges, a cycle, a loop and an island."""
 
+import random
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,3 +40,32 @@ def test_paths_begin_at_the_closest_start(graph):
 
 def test_an_unknown_or_isolated_start_has_no_paths(graph):
     assert paths(graph, "q") == paths(graph, "y") == []
+
+
+def test_no_path_has_zero_hops(graph):
+    assert paths(graph, "a", max_hops=0) == []
+
+
+def test_a_random_graph_gives_the_paths_of_a_plain_search(table):
+    chance, names = random.Random(3), "abcdefghijklmnopqrstuvwxyz"
+    edges = Counter(names[i] + names[(i + chance.randint(-2, 5)) % 26] for i in range(26) for _ in range(4))
+    expected, layer, reached = [], [("a", 1)], {"a"}
+    while layer:
+        steps = [(src, dst, n) for (src, dst), n in edges.items() if dst not in reached]
+        layer = [(path + dst, walks * n) for path, walks in layer for src, dst, n in steps if src == path[-1]]
+        reached |= {path[-1] for path, _ in layer}
+        expected += layer
+    ring = Graph.from_edges(table(names, "id string"), table(edges.elements(), "src string, dst string"))
+    assert len(expected[-1][0]) > 6 and paths(ring, "a") == sorted(expected)
+
+
+def test_the_search_ends_at_the_nearest_goal(spark):
+    def jobs_on_chain(length):
+        chain = Graph.from_edges(spark.range(length + 1), spark.range(length).selectExpr("id AS src", "id + 1 AS dst"))
+        scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+        before = scheduler.numTotalJobs()
+        (found,) = chain.shortest_paths(F.col("id") == 0, F.col("id") >= 2, nearest=True).collect()
+        assert found["path"] == [0, 1, 2]
+        return scheduler.numTotalJobs() - before
+
+    assert jobs_on_chain(40) <= jobs_on_chain(3)
