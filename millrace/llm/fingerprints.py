@@ -30,6 +30,8 @@ def fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",), samples: in
     included, have the same fingerprint. Null keys are kept, and rows with equal keys and texts give one row. Tasks
     reduce each text to its samples before the only shuffle, which an input partitioned by any of the keys saves too.
     """
+    if samples < 1:
+        raise ValueError("A fingerprint has at least one sample")
     names = [f"key_{i}" for i in range(len(keys))]
     terms = F.sort_array(F.transform(words_of(whole_text()), lambda word: F.xxhash64(F.lit(seed), word)))
     texts = docs.select(*keys, content_hash(), terms).toDF(*names, "text_hash", "terms")

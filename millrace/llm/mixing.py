@@ -60,6 +60,8 @@ def mix_sources(docs: DataFrame, weight: Column, share: float = 1.0, max_copies:
 
 
 def _plan(docs: DataFrame, weight: Column, share: float, max_copies: int, seed: int, fan_in: int) -> DataFrame:
+    if fan_in < 2:
+        raise ValueError("A node of the reduction tree joins at least two branches")
     source = F.col("source").cast("string")
     sized = docs.select(
         ranked_id().alias("doc_id"),

@@ -70,13 +70,16 @@ def encode_texts(
 
 
 def decode_ids(ids: Column, model_path: str | None = None) -> Column:
-    """The text of a list of ids, as the sentencepiece library decodes it. A null list gives the empty text."""
+    """The text of a list of ids, as the sentencepiece library decodes it.
+
+    A null list gives the empty text, and nulls within a list are skipped.
+    """
     model = _read_model(model_path)
 
     def decode(lists: pa.Array) -> pa.Array:
         return _decode(model, lists)
 
-    return F.arrow_udf(decode, "string")(ids)
+    return F.arrow_udf(decode, "string")(F.array_compact(ids))
 
 
 def marked_words(texts: pa.Array) -> Words:
