@@ -8,10 +8,13 @@ Unrelated texts are all at distance 1 from each other, so no pivot can divide a
 therefore islands, between which no link is possible: two linked sets must share one of their rarest shingles
 (Chaudhuri and others, 2006). Equal sets enter the join once.
 
-Very many different texts that are all near each other cannot be divided by pivots either. They are compared in tiles
-of bounded size, which spreads the work but leaves it quadratic in their number, as their links are.
+In a large corpus, phrases shared by chance tie unrelated groups into one island, and a group may hold very many texts
+that are all near each other. Pivots divide neither, so they are compared in tiles of bounded size. A set is repeated
+only in the tiles where it may have a partner, and the tiles are shuffled in waves, so that few of these repeats are on
+disk at once. The work on one group of near copies is spread, but stays quadratic in their number, as their links are.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -34,8 +37,14 @@ from millrace.operators.materialize import Snapshot, checkpoint, snapshot
 REGION_BYTES = 16 * 2**20
 MEMBER_BYTES = 2048
 
+# Groups of related sets that fill less than this share of a region are pooled in tiles with other groups.
+POOLED_SHARE = 1 / 8
+
+# A wave of cells is as large as all sets together, or else large enough to give each core this many full regions.
+REGIONS_PER_CORE = 2
+
 _ROW = ["doc_id", "content_hash"]
-_MEMBER = ["region", "side", "digest", "doc_id", "copies", "shingles"]
+_MEMBER = ["region", "side", "digest", "doc_id", "copies", "shingles", "anchors"]
 
 
 def with_similar_groups(
@@ -78,10 +87,14 @@ def _similar_groups(docs: DataFrame, width: int, percent: int, region_bytes: int
     sets = settle(_island_sets(texts, profiles, width))
 
     distinct = sets.groupBy("region", "digest").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("shingles").alias("shingles")
+        F.min("doc_id").alias("doc_id"),
+        F.count("*").alias("copies"),
+        F.first("shingles").alias("shingles"),
+        F.first("anchors").alias("anchors"),
     )
     members = settle(distinct.withColumn("side", F.lit(BOTH)).select(*_MEMBER))
-    found = settle(_join_regions(_divide_to_fit(members, percent, region_bytes), percent))
+    waves = _divide_to_fit(members, percent, region_bytes)
+    found = reduce(DataFrame.union, [settle(_join_regions(wave, percent)) for wave in waves])
 
     among_copies = members.selectExpr("digest", "doc_id", "doc_id AS root_id", "copies - 1 AS n_links", "copies")
     per_set = (
@@ -133,49 +146,104 @@ def _anchors(percent: int, block: CountedBlock) -> pa.Table:
 
 
 def _island_sets(texts: DataFrame, profiles: DataFrame, width: int) -> DataFrame:
-    """The rows that may have a link, with their island as ``region``, their ``shingles`` and a ``digest`` of those."""
+    """The rows with ``anchors``, with their island as ``region``, their ``shingles`` and a ``digest`` of those."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             shingles = binary_column(*shingle_sets(width, block["text"]))
-            yield block.select([*_ROW, "region"]).append_column("shingles", shingles)
+            yield block.select([*_ROW, "anchors", "region"]).append_column("shingles", shingles)
 
     islands = connected_components(profiles.select("doc_id", F.explode("anchors")))
     anchored = profiles.where(F.size("anchors") > 0).join(islands, "doc_id", "left")
-    placed = texts.join(anchored.select(*_ROW, F.coalesce("component_id", "doc_id").alias("region")), _ROW)
-    sets = placed.mapInArrow(shingle, "doc_id bigint, content_hash bigint, region bigint, shingles binary")
+    placed = texts.join(anchored.select(*_ROW, "anchors", F.coalesce("component_id", "doc_id").alias("region")), _ROW)
+    schema = "doc_id bigint, content_hash bigint, anchors array<bigint>, region bigint, shingles binary"
+    sets = placed.mapInArrow(shingle, schema)
     return sets.withColumns({"region": F.col("region").cast("string"), "digest": F.unhex(F.md5("shingles"))})
 
 
-def _divide_to_fit(members: DataFrame, percent: int, region_bytes: int) -> DataFrame:
-    """Divide regions, level by level, until each fits in a task. A region's name is the path of its cells."""
-    finished = []
+def _divide_to_fit(members: DataFrame, percent: int, region_bytes: int) -> Iterator[DataFrame]:
+    """Divide regions, level by level, until each fits in a task, and give them in waves of whole regions.
+
+    A region's name is the path of its cells. Pivots repeat sets, and each level is stored, so the cells of a level
+    may be no larger than a wave. A region whose cells would exceed its share of that is tiled instead.
+    """
+    finished, wave_bytes = [], None
     while True:
-        lanes = F.ceil(F.sum(F.octet_length("shingles") + MEMBER_BYTES) / region_bytes).cast("int")
-        sizes = members.groupBy("region").agg(lanes.alias("lanes"), F.count("*").alias("n"), _pairs().alias("pairs"))
-        large = snapshot(sizes.where(F.col("lanes") > 1))
+        size = F.sum(_member_bytes()).alias("bytes")
+        sizes = members.groupBy("region").agg(size, F.count("*").alias("n"), _pairs().alias("pairs"))
+        sizes = sizes.withColumn("lanes", F.ceil(F.col("bytes") / region_bytes).cast("int"))
+        large = snapshot(sizes.where(F.col("lanes") > 1), bytes=F.sum("bytes"))
         if not large.rows:
-            return reduce(DataFrame.union, finished, members)
+            yield reduce(DataFrame.union, finished, members)
+            return
+        wave_bytes = wave_bytes or _wave_bytes(members)
         finished.append(join_lookup(members, large, "region", "anti", weight="n"))
         placed = settle(_place_among_pivots(members, large.where(F.col("pairs") > 0), percent))
 
-        remaining = _cells(placed).groupBy("parent", "region").agg(_pairs().alias("pairs"))
-        remaining = remaining.groupBy(F.col("parent").alias("region")).agg(F.sum("pairs").alias("remaining"))
+        remaining = _cells(placed).groupBy("parent", "region").agg(_pairs().alias("pairs"), size)
+        remaining = remaining.groupBy(F.col("parent").alias("region")).agg(
+            F.sum("pairs").alias("remaining"), F.sum("bytes").alias("cell_bytes")
+        )
         judged = join_lookup(placed, remaining, "region")
-        is_divided = F.col("remaining") <= MAX_REMAINING_SHARE * F.col("pairs")
+        fits = F.col("cell_bytes") / wave_bytes <= F.col("bytes") / large.totals["bytes"]
+        is_divided = fits & (F.col("remaining") <= MAX_REMAINING_SHARE * F.col("pairs"))
 
-        # Tiles are the cells of homes drawn at random, whose windows hold everything.
-        homes = F.least(2 * F.col("lanes"), "n").cast("int")
-        tiles = {"home": F.pmod(F.xxhash64("digest", "region"), homes), "windows": F.sequence(F.lit(0), homes - 1)}
-        finished.append(_cells(judged.where(~is_divided).withColumns(tiles)).select(*_MEMBER))
+        yield from _tiles(judged.where(~is_divided).select(*_MEMBER, "lanes"), region_bytes, wave_bytes)
         members = _cells(judged.where(is_divided)).select(*_MEMBER)
 
 
+def _member_bytes() -> Column:
+    return F.octet_length("shingles").cast("bigint") + MEMBER_BYTES
+
+
+def _wave_bytes(members: DataFrame) -> int:
+    cores = members.sparkSession.sparkContext.defaultParallelism
+    return max(members.agg(F.sum(_member_bytes())).first()[0], REGIONS_PER_CORE * cores * REGION_BYTES)
+
+
+def _tiles(members: DataFrame, region_bytes: int, wave_bytes: int) -> Iterator[DataFrame]:
+    """The cells of regions that pivots do not divide, in waves of about ``wave_bytes``."""
+    outlines = snapshot(members.select("region", "digest", "anchors", "lanes", _member_bytes().alias("bytes")))
+    if not outlines.rows:
+        return
+    places = snapshot(_place_by_anchors(outlines.frame, region_bytes), bytes=F.sum(F.col("bytes") * F.size("windows")))
+    cells = _cells(members.join(places.frame, ["region", "digest"])).select(*_MEMBER)
+    waves = math.ceil(places.totals["bytes"] / wave_bytes)
+    for wave in range(waves):
+        yield cells.where(F.pmod(F.xxhash64("region"), waves) == wave)
+
+
+def _place_by_anchors(outlines: DataFrame, region_bytes: int) -> DataFrame:
+    """Give each member a ``home`` of about half a region, and as ``windows`` the homes that hold one of its anchors.
+
+    Linked members share an anchor, so each is in a window of the other's home, whatever the homes are. To keep the
+    windows few, members with the same commonest anchor form a group, which gets no more homes than it fills.
+    """
+    member = ["region", "digest", "lanes", "bytes"]
+    held = outlines.select(*member, F.explode("anchors").alias("anchor"))
+    held = held.withColumn("anchor", F.concat_ws(":", "region", "anchor"))
+    holders = held.groupBy("anchor").agg(F.count("*").alias("n"))
+    commonest = F.max_by("anchor", F.struct("n", "anchor")).alias("group")
+    grouped = checkpoint(join_lookup(held, holders, "anchor", weight="n").groupBy(*member).agg(commonest))
+
+    groups = grouped.groupBy("group").agg((F.sum("bytes") / region_bytes).alias("share"), F.count("*").alias("n"))
+    pooled = F.pmod(F.xxhash64("group"), 2 * F.col("lanes"))
+    own = F.xxhash64("group", F.pmod(F.xxhash64("digest", "region"), F.ceil(2 * F.col("share"))))
+    home = F.when(F.col("share") < POOLED_SHARE, pooled).otherwise(own).alias("home")
+    homes = join_lookup(grouped, groups, "group", weight="n").select("region", "digest", home)
+
+    housed = checkpoint(held.join(homes, ["region", "digest"]))
+    reach = housed.groupBy("anchor").agg(F.collect_set("home").alias("homes"), F.count("*").alias("n"))
+    windows = F.array_distinct(F.flatten(F.collect_list("homes"))).alias("windows")
+    return join_lookup(housed, reach, "anchor", weight="n").groupBy("region", "digest", "bytes", "home").agg(windows)
+
+
 def _join_regions(members: DataFrame, percent: int) -> DataFrame:
     def join(region: pa.Table) -> pa.Table:
         return join_region(region, percent)
 
-    return members.groupBy("region").applyInArrow(join, "digest binary, doc_id bigint, root_id bigint, n_links bigint")
+    regions = members.drop("anchors").groupBy("region")
+    return regions.applyInArrow(join, "digest binary, doc_id bigint, root_id bigint, n_links bigint")
 
 
 def _pairs() -> Column:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from millrace.llm import voronoi
+from millrace.llm import jaccard_join, voronoi
 from millrace.llm.arrays import binary_column
 from millrace.llm.components import connected_components
 from millrace.llm.jaccard_join import shingle_sets, with_similar_groups, without_near_duplicates
@@ -73,6 +73,39 @@ def test_regions_too_large_for_a_task_give_the_same_groups(corpus, many_shuffles
     assert_rows(grouped.select("doc_id", *RESULT), brute_force(rows, 4, 85))
 
 
+@pytest.fixture
+def shuffled_sets(monkeypatch):
+    """How many sets each shuffle brings to the tasks that compare them, with waves sized as for a huge corpus."""
+    counts, join_regions = [], jaccard_join._join_regions
+
+    def counted(members, percent):
+        counts.append(members.count())
+        return join_regions(members, percent)
+
+    monkeypatch.setattr(jaccard_join, "_join_regions", counted)
+    monkeypatch.setattr(jaccard_join, "REGION_BYTES", 1_000)
+    return counts
+
+
+def test_unrelated_texts_that_quote_one_source_are_not_all_compared(corpus, shuffled_sets):
+    source = [f"s{i}" for i in range(600)]
+    bodies = [[f"t{n}w{i}" for i in range(60)] for n in range(150)]
+    quoting = [[*body, *source[4 * n : 4 * n + 4]] for n, body in enumerate(bodies)]
+    revised = [[*body, f"end{n}"] for n, body in enumerate(bodies)]
+    rows = list(enumerate(" ".join(text) for text in [source, *bodies, *quoting, *revised]))
+    grouped = with_similar_groups(corpus(rows), width=4, percent=85, region_bytes=100_000)
+    assert_rows(grouped.select("doc_id", *RESULT), brute_force(rows, 4, 85))
+    assert sum(shuffled_sets) < 10 * len(rows)
+
+
+def test_a_crowd_of_near_copies_is_shuffled_a_part_at_a_time(corpus, shuffled_sets):
+    body = " ".join(f"w{i}" for i in range(60))
+    rows = [(n, f"{body} end{n}") for n in range(400)]
+    grouped = with_similar_groups(corpus(rows), width=4, percent=85, region_bytes=150_000)
+    assert_rows(grouped.select("doc_id", *RESULT), [(n, 58, 0, 399) for n in range(400)])
+    assert max(shuffled_sets) < 2 * len(rows)
+
+
 @pytest.mark.parametrize("percent", [50, 85, 95, 100])
 def test_recursion_finds_each_close_pair_once(monkeypatch, percent):
     monkeypatch.setattr(voronoi, "MATRIX_SIDE", 50)
