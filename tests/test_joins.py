@@ -58,6 +58,14 @@ def test_a_large_lookup_is_salted(facts, lookup, no_broadcasts, how, null_safe):
     assert largest_partition(joined) < joined.count() / 3
 
 
+@pytest.mark.parametrize("key", ["k", "id"], ids=["skewed", "even"])
+def test_a_large_lookup_is_joined_in_the_given_number_of_tasks(facts, lookup, no_broadcasts, key):
+    facts = facts.withColumn("k", F.col(key))
+    joined = join_lookup(facts, lookup, "k", tasks=19)
+    assert_rows(joined, plain_join(facts, lookup, "inner"))
+    assert joined.rdd.getNumPartitions() == 19
+
+
 def test_a_parent_with_many_children_gets_no_extra_rows(facts, lookup, no_broadcasts):
     # Equal children of one partition share a salt, so most copies of the hot parent find no child.
     children = facts.withColumn("id", F.lit(1))

@@ -23,8 +23,9 @@ from millrace.plans.sales.sql import SALES_FEATURES
 from millrace.plans.sql import integer_sql
 from millrace.plans.vectors import queries as vectors
 from millrace.plans.vectors.sql import LIBSVM_STANDARD_SCALE
+from millrace.session import changed_setting
 from tests.brute_force import sigmoid
-from tests.support import assert_rows, open_tables
+from tests.support import assert_rows, largest_partition, open_tables, plan_of
 
 
 def ask(data_dir, sql):
@@ -124,6 +125,16 @@ def test_shards_agree_on_which_words_belong_together_however_they_are_stored(tab
         assert {other[0] for other in sorted(unit, key=lambda other: -vector @ unit[other])[:25]} == {word[0]}
 
 
+def test_word_vector_tasks_follow_the_shards_and_not_the_shuffle_partitions(spark, table, no_broadcasts):
+    texts = table([(i, [f"w{(i + n) % 400}" for n in range(10)]) for i in range(800)], "id int, terms array<string>")
+    with changed_setting(spark, "spark.sql.shuffle.partitions", 1):
+        learned = embeddings.word_vectors(texts, "id", seed=1, shard_words=500)
+        assert learned.count() == 400 and largest_partition(learned) < 50
+        tasks = sorted(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\), [A-Z]", plan_of(learned))))
+    # There are 17 shards. Only the shuffle of the vocabulary's own hashes is left to the session's setting.
+    assert tasks[:2] == [1, 17]
+
+
 def test_title_words_are_nearest_to_those_they_appear_with(table):
     chance, themes = np.random.default_rng(0), [[f"{theme}{n}" for n in range(8)] for theme in "abcdef"]
     titles = [(i, " ".join(chance.choice(themes[i % 6], 3, replace=False)) + " (1990)") for i in range(1500)]
